@@ -389,26 +389,33 @@ def harvest_key_map(actions: DataFrame) -> DataFrame:
     return hashed.unionByName(seen).distinct()
 
 
-def entity_stitch(actions: DataFrame, key_map: DataFrame | None = None) -> DataFrame:
-    """Fill NULL entities of stops and collects from their harvest key; orphans stay NULL.
-
-    Keys naming several entities resolve to the numerically smallest one. The key map has one row
-    per entity (plus observed pairs), so it is joined by key after a shuffle; AQE turns it into a
-    broadcast when its measured size allows.
-    """
-    rows = stored_actions(actions)
-    km = key_map if key_map is not None else harvest_key_map(actions)
-    one = km.groupBy("harvest_id").agg(
+def resolve_keys(key_map: DataFrame) -> DataFrame:
+    """One entity per harvest key: the numerically smallest when a key names several."""
+    return key_map.groupBy("harvest_id").agg(
         F.min_by("entity_id", numeric_text_key(F.col("entity_id"))).alias("_found")
     )
+
+
+def stitch_entities(rows: DataFrame, key_map: DataFrame) -> DataFrame:
+    """Fill NULL entities of stops and collects from their harvest key; adds ``stitched``.
+
+    The key map has about one row per entity, so it is joined by key after a shuffle; AQE turns
+    the join into a broadcast when the map's measured size allows.
+    """
+    one = resolve_keys(key_map).withColumnRenamed("harvest_id", "_key")
     needs = F.col("entity_id").isNull() & F.col("action_type").isin("harvest_stop", "harvest_collect")
-    keyed = rows.withColumn("_key", F.when(needs, harvest_key()))
-    joined = keyed.join(one.withColumnRenamed("harvest_id", "_key"), "_key", "left")
+    joined = rows.withColumn("_key", F.when(needs, harvest_key())).join(one, "_key", "left")
     stitched = needs & F.col("_found").isNotNull()
-    return joined.select(
-        "id", "action_type", "harvest_id", F.when(stitched, F.col("_found")).otherwise(F.col("entity_id")).alias("entity_id"),
-        stitched.alias("stitched"),
-    )
+    return joined.withColumn("stitched", stitched).withColumn(
+        "entity_id", F.when(F.col("stitched"), F.col("_found")).otherwise(F.col("entity_id"))
+    ).drop("_key", "_found")
+
+
+def entity_stitch(actions: DataFrame, key_map: DataFrame | None = None) -> DataFrame:
+    """Stored actions with NULL entities of stops and collects filled; orphans stay NULL."""
+    rows = stored_actions(actions)
+    km = key_map if key_map is not None else harvest_key_map(actions)
+    return stitch_entities(rows, km).select("id", "action_type", "harvest_id", "entity_id", "stitched")
 
 
 def stale_entities(actions: DataFrame, entities: DataFrame, as_of: str = DIM_AS_OF, hours: int = 24) -> DataFrame:

@@ -165,6 +165,9 @@ class Tables:
     """Lazy accessor for the tables of one data folder: ``Tables(spark, root).actions``."""
 
     def __init__(self, spark: SparkSession, root: str):
+        from chainlens.session import ship_package
+
+        ship_package(spark)
         self.spark = spark
         self.root = root
 
