@@ -49,7 +49,7 @@ def read_latest(spark: SparkSession, base: str) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
 
-def write_version(df: DataFrame, base: str) -> str:
+def write_version(df: DataFrame, base: str, partition_by: str | None = None) -> str:
     """Write ``df`` as the next version of the table at ``base`` and return its folder."""
     spark = df.sparkSession
     fs, p = _fs(spark, base)
@@ -60,5 +60,8 @@ def write_version(df: DataFrame, base: str) -> str:
             if s.getPath().getName().startswith("v=") and s.getPath().getName()[2:].isdigit()
         ]
     path = f"{base.rstrip('/')}/v={max(taken, default=0) + 1}"
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
     return path
