@@ -30,36 +30,42 @@ def _with_date(df: DataFrame, ts_col: str = "block_timestamp") -> DataFrame:
 
 
 def append_if_absent(spark: SparkSession, base: str, batch: DataFrame, key: str = "id",
-                     order: str = "inserted_at") -> dict:
-    """Store each key once (earliest ``order`` wins); rewrite only the dates whose content changes.
+                     order: str = "inserted_at", date_col: str = DATE) -> dict:
+    """Store each key once (earliest ``order`` wins); rewrite only the partitions whose content changes.
 
-    Re-applying a batch, or any subset of it, rewrites nothing. Returns counts of the run.
+    ``date_col`` is the partition column (derived from ``block_timestamp`` when it is the block
+    date and missing). A key must always fall in the same partition. Re-applying a batch, or any
+    subset of it, rewrites nothing. Returns the run's counts and the list of rewritten partition
+    values (bounded by the calendar or the number of probes, never by rows).
     """
-    incoming = _with_date(first_delivery(batch, key, order))
+    incoming = first_delivery(batch, key, order)
+    if date_col == DATE:
+        incoming = _with_date(incoming)
     current = latest_path(spark, base)
     if current is None:
-        write_version(incoming.repartition(DATE), base, DATE)
-        return {"dates_rewritten": incoming.select(DATE).distinct().count(), "rows_added": incoming.count()}
+        parts = [r[0] for r in incoming.select(date_col).distinct().collect()]
+        added = incoming.count()
+        write_version(incoming.repartition(date_col), base, date_col)
+        return {"dates_rewritten": len(parts), "rows_added": added, "dates": parts}
     stored = spark.read.parquet(current)
     # A row changes the table when its key is new, or when it is an earlier delivery of a stored key.
     probe = incoming.join(
         stored.select(key, F.col(order).alias("_stored_at")), key, "left"
     ).filter(F.col("_stored_at").isNull() | (F.col(order) < F.col("_stored_at")))
-    changed_dates = probe.select(DATE).distinct()
-    if changed_dates.isEmpty():
-        return {"dates_rewritten": 0, "rows_added": 0}
-    # Dynamic partition pruning limits the stored scan to the changed dates.
-    old = stored.join(F.broadcast(changed_dates), DATE, "left_semi")
-    new = incoming.join(F.broadcast(changed_dates), DATE, "left_semi").select(*old.columns)
+    parts = [r[0] for r in probe.select(date_col).distinct().collect()]
+    if not parts:
+        return {"dates_rewritten": 0, "rows_added": 0, "dates": []}
+    added = probe.filter(F.col("_stored_at").isNull()).count()
+    # The literal partition list prunes the stored scan to the changed partitions.
+    touched = F.col(date_col).isin(parts)
+    old = stored.filter(touched)
+    new = incoming.filter(touched).select(*old.columns)
     merged = first_delivery(old.unionByName(new), key, order)
     stage = scratch_path(spark, "append-stage")
-    merged.write.partitionBy(DATE).parquet(stage)
-    staged = spark.read.parquet(stage)
-    # Count before the overwrite: afterwards the lazily planned inputs would point at replaced files.
-    report = {"dates_rewritten": changed_dates.count(), "rows_added": probe.filter(F.col("_stored_at").isNull()).count()}
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(DATE).parquet(current))
-    return report
+    merged.write.partitionBy(date_col).parquet(stage)
+    (spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(date_col).parquet(current))
+    return {"dates_rewritten": len(parts), "rows_added": added, "dates": parts}
 
 
 def read_facts(spark: SparkSession, base: str) -> DataFrame:
