@@ -19,6 +19,7 @@ from chainlens.operators import decode as dec
 from chainlens.operators import registry as reg
 from chainlens.operators.harvest import harvest_key_map, stitch_entities
 from chainlens.operators.payouts import attach_drains, drain_detect
+from chainlens.session import cut_lineage
 
 ACTION_COLUMNS = (
     "id", "tx_hash", "sub_index", "block_number", "block_timestamp", "tx_index", "action_type", "system_id",
@@ -39,9 +40,10 @@ class IngestResult:
 def decode_actions(raw_tx: DataFrame, abi: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Dispatch, decode, fan out and map raw transactions: (actions, dead letters, failures, dispatched)."""
     functions = reg.abi_function_table(abi)
-    dispatched = reg.selector_dispatch(raw_tx, functions)
+    small = reg.abi_is_small(abi)
+    dispatched = cut_lineage(reg.selector_dispatch(raw_tx, functions, small), "dispatched")
     dead = reg.decode_dead_letters(dispatched)
-    decoded = dec.calldata_decode(dispatched, functions)
+    decoded = dec.calldata_decode(dispatched, functions, small)
     failures = decoded.filter(F.col("decode_status") != "ok").select(
         "tx_hash", "to_addr", "system_id", "selector", F.col("decode_status").alias("reason")
     )
@@ -66,7 +68,7 @@ def ingest_batch(
     """
     raw = reg.raw_tx_build(blocks, receipts, probes)
     actions, dead, failures, dispatched = decode_actions(raw, abi)
-    actions = attach_drains(actions, drain_detect(receipts, world)).drop("patched")
+    actions = cut_lineage(attach_drains(actions, drain_detect(receipts, world)).drop("patched"), "decoded")
     pairs = actions.select("action_type", "entity_id", "harvest_id")
     if history is not None:
         pairs = pairs.unionByName(history.select("action_type", "entity_id", "harvest_id"))

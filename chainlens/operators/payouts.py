@@ -6,8 +6,7 @@ and pays nothing; no drain means the amount stays NULL, never 0.
 
 Values are 256-bit words. They are compared as 64-digit lower-case hex, whose text order is the
 numeric order, so the aggregates run natively; only the surviving words are rendered as decimal
-text, natively when they fit in 64 bits and through an Arrow-batched UDF on distinct words
-otherwise.
+text, natively when they fit in 64 bits and through an Arrow-batched UDF otherwise.
 """
 
 from __future__ import annotations
@@ -37,15 +36,12 @@ def _word_hex(col: Column) -> Column:
 def words_to_decimal(df: DataFrame, word: str, out: str) -> DataFrame:
     """Render a 64-hex-digit column as unsigned decimal text.
 
-    Words under 2^64 convert natively; wider words go through the Arrow UDF once per distinct
-    word, joined back on the word.
+    Words under 2^64 convert natively; the rest in the same Arrow-batched pass, so the input
+    plan is evaluated once. Only surviving rows (writes, drains) reach this step.
     """
     narrow = F.substring(F.col(word), 1, 48) == F.lit("0" * 48)
-    small = df.filter(narrow).withColumn(out, F.conv(F.substring(F.col(word), 49, 16), 16, 10))
-    wide = df.filter(~narrow | F.col(word).isNull())
-    words = wide.select(word).filter(F.col(word).isNotNull()).distinct()
-    rendered = words.select(word, hex_to_decimal(F.col(word)).alias(out))
-    return small.unionByName(wide.join(rendered, word, "left"))
+    native = F.conv(F.substring(F.col(word), 49, 16), 16, 10)
+    return df.withColumn(out, F.when(narrow, native).otherwise(hex_to_decimal(F.col(word))))
 
 
 def value_writes_hex(receipts: DataFrame, world: str, event: str = VALUE_SET_EVENT,

@@ -79,3 +79,16 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
+
+
+def cut_lineage(df, purpose: str = "stage"):
+    """Write ``df`` as Parquet under the shared checkpoint folder and continue from the written copy.
+
+    Used where one expensive intermediate result (decoding, for instance) feeds several consumers:
+    it is computed once (a reliable RDD checkpoint would compute it twice), and a lost executor
+    re-reads the written files instead of recomputing the lineage.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
