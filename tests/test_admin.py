@@ -37,13 +37,14 @@ def test_append_is_idempotent_and_first_write_wins(spark):
     base = scratch_path(spark, "test-append")
     first = _actions(spark, [("a", 0, 5), ("a", 0, 5), ("b", 1, 1)])
     assert facts.append_if_absent(spark, base, first)["rows_added"] == 2
-    assert facts.append_if_absent(spark, base, first) == {"dates_rewritten": 0, "rows_added": 0}
+    assert facts.append_if_absent(spark, base, first) == {"dates_rewritten": 0, "rows_added": 0, "dates": []}
     later = _actions(spark, [("a", 0, 9), ("c", 2, 1), ("b", 1, 0)])  # a: later copy; b: earlier copy; c: new
     report = facts.append_if_absent(spark, base, later)
     assert report["rows_added"] == 1 and report["dates_rewritten"] == 2
+    assert sorted(str(d) for d in report["dates"]) == ["2026-09-21", "2026-09-22"]
     stored = {r.id: r.inserted_at.minute for r in facts.read_facts(spark, base).collect()}
     assert stored == {"a": 5, "b": 0, "c": 1}
-    assert facts.append_if_absent(spark, base, later.limit(1)) == {"dates_rewritten": 0, "rows_added": 0}
+    assert facts.append_if_absent(spark, base, later.limit(1)) == {"dates_rewritten": 0, "rows_added": 0, "dates": []}
 
 
 def test_retention_dry_run_and_rerun(spark):
