@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from chainlens.operators import admin as op
 from chainlens.operators import catalogs as cat
@@ -13,7 +12,7 @@ from chainlens.operators import harvest
 from chainlens.session import scratch_path
 from chainlens.sinks import facts
 from chainlens.sinks.versions import write_version
-from chainlens.sources.tables import SCHEMAS, TABLES, Tables
+from chainlens.sources.tables import TABLES, Tables
 
 APPEND_COLUMNS = ("id", "tx_hash", "sub_index", "block_number", "block_timestamp", "action_type", "entity_id",
                   "amount", "harvest_id", "inserted_at")
@@ -51,20 +50,6 @@ def snapshot_export(spark: SparkSession, root: str) -> DataFrame:
     return facts.snapshot_export(spark, {name: getattr(t, name) for name in TABLES}, scratch_path(spark, "export"))
 
 
-def schema_evolve(spark: SparkSession, root: str) -> DataFrame:
-    """The entity table stored once under an older schema (before accounts, builds and modifiers) and
-    once under today's, read back together with today's schema; ``schema_version`` tells them apart."""
-    t = Tables(spark, root)
-    newer = {"account_index", "account_name", "skills", "equipment", "build_refreshed_ts", "body_affinity",
-             "hand_affinity", *dim.MODIFIERS}
-    old_cols = [c for c in SCHEMAS["entities"].fieldNames() if c not in newer]
-    base = scratch_path(spark, "entities-history")
-    t.entities.select(*old_cols).write.parquet(f"{base}/schema_version=1")
-    t.entities.write.parquet(f"{base}/schema_version=2")
-    schema = T.StructType(SCHEMAS["entities"].fields + [T.StructField("schema_version", T.IntegerType())])
-    return op.schema_evolve(spark, [base], schema)
-
-
 def _views(t: Tables) -> dict[str, DataFrame]:
     items, skills, nodes = cat.items_load(t.item_catalog), cat.skills_load(t.skill_catalog), cat.nodes_load(t.node_catalog)
     return {

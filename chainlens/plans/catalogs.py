@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from chainlens.operators import catalogs as cat
 from chainlens.operators import dimension as dim
-from chainlens.session import scratch_path
-from chainlens.sinks.versions import read_latest, write_version
 from chainlens.sources.tables import Tables
 
 
@@ -57,23 +55,6 @@ def node_room_check(spark: SparkSession, root: str) -> DataFrame:
     return cat.node_room_check(_nodes(t), rooms)
 
 
-def catalog_reload(spark: SparkSession, root: str, mode: str = "upsert") -> DataFrame:
-    """Store the first half of the item file as the current catalog, then reload from the whole file.
-
-    Each reload writes a new stored version stamped with ``loaded_ts`` and returns what is stored.
-    """
-    t = Tables(spark, root)
-    raw = cat.with_file_order(t.item_catalog)
-    half = raw.count() // 2
-    first_half = raw.orderBy(cat.FILE_ORDER).limit(half)
-    base = scratch_path(spark, "item-catalog")
-    write_version(cat.stamp_loaded(cat.items_load(first_half)), base)
-    current = read_latest(spark, base).drop("loaded_ts")
-    result = cat.catalog_reload(current, cat.items_load(raw), mode)
-    write_version(cat.stamp_loaded(result), base)
-    return read_latest(spark, base).select("item_index", "name", "slot_type", "effect")
-
-
 # ---------------------------------------------------------------- dimension
 
 

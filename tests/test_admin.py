@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 import oracle
 from chainlens.operators import admin as op
@@ -71,13 +72,16 @@ def test_export_round_trip(spark, sf001):
         assert manifest[name] == getattr(t, name).count()
 
 
-def test_schema_evolve_reads_nulls(spark, sf001):
-    df = plans.schema_evolve(spark, sf001)
-    n = Tables(spark, sf001).entities.count()
-    assert df.count() == 2 * n
-    old = df.filter(F.col("schema_version") == 1)
-    assert old.filter(F.col("account_name").isNotNull() | F.col("strain_boost").isNotNull()).count() == 0
-    assert old.filter(F.col("name").isNotNull()).count() > 0
+def test_schema_evolve_reads_older_files_with_nulls(spark):
+    base = scratch_path(spark, "test-evolve")
+    old = spark.createDataFrame([("e1", 1)], "entity_id string, level int")
+    new = spark.createDataFrame([("e2", 2, "n2")], "entity_id string, level int, name string")
+    old.write.parquet(f"{base}/schema_version=1")
+    new.write.parquet(f"{base}/schema_version=2")
+    schema = T.StructType([T.StructField("entity_id", T.StringType()), T.StructField("level", T.IntegerType()),
+                           T.StructField("name", T.StringType()), T.StructField("schema_version", T.IntegerType())])
+    got = op.schema_evolve(spark, [base], schema)
+    assert sorted(tuple(r) for r in got.collect()) == [("e1", 1, None, 1), ("e2", 2, "n2", 2)]
 
 
 def test_adhoc_sql_cap_and_refusal(spark, sf001):

@@ -9,6 +9,9 @@ import oracle
 from chainlens.operators import catalogs as cat
 from chainlens.operators import dimension as dim
 from chainlens.plans import catalogs as plans
+from chainlens.session import scratch_path
+from chainlens.sinks.catalogs import reload_stored_catalog
+from chainlens.sinks.versions import complete_versions
 from chainlens.sources.tables import Tables
 
 
@@ -113,11 +116,19 @@ def test_reload_modes(spark):
     assert names(cat.catalog_reload(current.limit(0), incoming, "load_if_empty")) == [(2, "B2"), (3, "C")]
 
 
-def test_catalog_reload_job_stores_a_version(spark, sf001):
-    t = Tables(spark, sf001)
-    got = plans.catalog_reload(spark, sf001, "upsert")
-    assert got.count() == cat.items_load(t.item_catalog).count()
-    assert got.columns == ["item_index", "name", "slot_type", "effect"]
+def test_reload_stored_catalog_writes_a_stamped_version(spark):
+    base = scratch_path(spark, "test-catalog")
+    first = cat.items_load(_raw_items(spark, [("1", "A"), ("2", "B")]))
+    stored = reload_stored_catalog(spark, base, first, "load_if_empty")
+    assert sorted((r.item_index, r.name) for r in stored.collect()) == [(1, "A"), (2, "B")]
+    assert "loaded_ts" in stored.columns
+    incoming = cat.items_load(_raw_items(spark, [("2", "B2"), ("3", "C")]))
+    stored = reload_stored_catalog(spark, base, incoming, "upsert")
+    assert sorted((r.item_index, r.name) for r in stored.collect()) == [(1, "A"), (2, "B2"), (3, "C")]
+    assert complete_versions(spark, base) == [1, 2]
+    with pytest.raises(cat.EmptyCatalogError):
+        reload_stored_catalog(spark, base, incoming.limit(0), "replace")
+    assert complete_versions(spark, base) == [1, 2]
 
 
 def test_skill_effect_rounding(spark):
