@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from chainlens.operators import catalogs as cat
 from chainlens.operators import dimension as dim
+from chainlens.session import scratch_path
+from chainlens.sinks.catalogs import store_catalog
 from chainlens.sources.tables import Tables
 
 
@@ -22,16 +24,21 @@ def _nodes(t: Tables) -> DataFrame:
     return cat.nodes_load(t.node_catalog)
 
 
+def _stored(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """Store a cleaned catalog as a new version stamped with ``loaded_ts``; return its rows."""
+    return store_catalog(spark, scratch_path(spark, name), rows).select(*rows.columns)
+
+
 def items_load(spark: SparkSession, root: str) -> DataFrame:
-    return _items(Tables(spark, root))
+    return _stored(spark, _items(Tables(spark, root)), "item-catalog")
 
 
 def skills_load(spark: SparkSession, root: str) -> DataFrame:
-    return _skills(Tables(spark, root))
+    return _stored(spark, _skills(Tables(spark, root)), "skill-catalog")
 
 
 def nodes_load(spark: SparkSession, root: str) -> DataFrame:
-    return _nodes(Tables(spark, root))
+    return _stored(spark, _nodes(Tables(spark, root)), "node-catalog")
 
 
 def skill_effect_table(spark: SparkSession, root: str) -> DataFrame:

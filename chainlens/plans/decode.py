@@ -10,6 +10,8 @@ from chainlens.operators import decode as dec
 from chainlens.operators import ingest
 from chainlens.operators import payouts as pay
 from chainlens.operators import registry as reg
+from chainlens.session import cut_lineage
+from chainlens.sinks import facts
 from chainlens.sources.tables import Tables
 
 # World contract of the deployment the landed receipts come from: the emitter of value-component writes.
@@ -86,8 +88,17 @@ def drain_detect(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payout_patch(spark: SparkSession, root: str) -> DataFrame:
+    """Back-fill missing payouts of the stored log from re-fetched receipts, rewriting touched dates.
+
+    Returns every payout-type row with ``patched``; the count of rows updated is in the report of
+    :func:`chainlens.sinks.facts.update_facts`, which only rewrites dates holding a patched row.
+    """
     t = Tables(spark, root)
-    return pay.payout_patch(t.actions, t.receipts, WORLD_ADDRESS).select("id", "action_type", "amount", "patched")
+    base = facts.store_actions(spark, t.actions)
+    patched = pay.payout_patch(facts.read_facts(spark, base), t.receipts, WORLD_ADDRESS)
+    result = cut_lineage(patched.select("id", "action_type", "amount", "patched"), "patched-payouts")
+    facts.update_facts(spark, base, result.filter("patched").select("id", "amount"), ["amount"])
+    return result
 
 
 def payout_reconcile(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainlens.operators import catalogs as cat
 from chainlens.operators import harvest as op
+from chainlens.session import cut_lineage
+from chainlens.sinks import facts
 from chainlens.sources.tables import Tables
 
 
@@ -60,7 +62,16 @@ def harvest_key_map(spark: SparkSession, root: str) -> DataFrame:
 
 
 def entity_stitch(spark: SparkSession, root: str) -> DataFrame:
-    return op.entity_stitch(Tables(spark, root).actions)
+    """Stitch the stored log and rewrite the date partitions of the rows it filled.
+
+    The log is stored first (one row per id, partitioned by block date). The stitched view is
+    written before the store is patched, so its ``stitched`` flags describe this run; a second
+    run over the patched store finds nothing to fill and rewrites nothing.
+    """
+    base = facts.store_actions(spark, Tables(spark, root).actions)
+    result = cut_lineage(op.entity_stitch(facts.read_facts(spark, base)), "stitched-actions")
+    facts.update_facts(spark, base, result.filter("stitched").select("id", "entity_id"), ["entity_id"])
+    return result
 
 
 def stale_entities(spark: SparkSession, root: str) -> DataFrame:

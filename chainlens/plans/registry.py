@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainlens.operators import registry as op
 from chainlens.session import scratch_path
+from chainlens.sinks import facts
 from chainlens.sinks.versions import read_latest, write_version
 from chainlens.sources.tables import Tables
 
@@ -65,8 +66,12 @@ def receipt_enrich(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_tx_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build raw transactions and store them partitioned by block date, inserting only new hashes."""
     t = Tables(spark, root)
-    return op.raw_tx_build(t.blocks, t.receipts, t.registry_probes)
+    raw = op.raw_tx_build(t.blocks, t.receipts, t.registry_probes)
+    base = scratch_path(spark, "raw-tx-store")
+    facts.append_if_absent(spark, base, raw, key="tx_hash", order="block_number")
+    return facts.read_facts(spark, base).select(*raw.columns)
 
 
 def abi_function_table(spark: SparkSession, root: str) -> DataFrame:
@@ -83,7 +88,17 @@ def selector_dispatch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_dead_letters(spark: SparkSession, root: str) -> DataFrame:
-    return op.decode_dead_letters(_dispatched(Tables(spark, root)))
+    """Append the transactions that cannot be dispatched to a dead-letter table and return it.
+
+    Dead letters are a side table: they never stop the ingest. The table is keyed by hash and
+    partitioned by block date, so re-running a batch appends nothing twice.
+    """
+    dispatched = _dispatched(Tables(spark, root))
+    letters = op.decode_dead_letters(dispatched)
+    dated = letters.join(dispatched.select("tx_hash", "block_timestamp").dropDuplicates(["tx_hash"]), "tx_hash")
+    base = scratch_path(spark, "dead-letters")
+    facts.append_if_absent(spark, base, dated, key="tx_hash", order="block_timestamp")
+    return facts.read_facts(spark, base).select(*letters.columns)
 
 
 def unknown_selector_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -21,3 +21,9 @@ def reload_stored_catalog(spark: SparkSession, base: str, incoming: DataFrame |
     kept = cat.catalog_reload(current, incoming, mode, key)
     write_version(cat.stamp_loaded(kept), base)
     return read_latest(spark, base)
+
+
+def store_catalog(spark: SparkSession, base: str, rows: DataFrame) -> DataFrame:
+    """Store a freshly loaded catalog as the next version, stamped with ``loaded_ts``; return it."""
+    write_version(cat.stamp_loaded(rows), base)
+    return read_latest(spark, base)

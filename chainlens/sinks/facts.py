@@ -68,6 +68,47 @@ def append_if_absent(spark: SparkSession, base: str, batch: DataFrame, key: str
     return {"dates_rewritten": len(parts), "rows_added": added, "dates": parts}
 
 
+def update_facts(spark: SparkSession, base: str, updates: DataFrame, columns: list[str], key: str = "id",
+                 date_col: str = DATE) -> dict:
+    """Overwrite ``columns`` of the stored rows named in ``updates``; rewrite only their partitions.
+
+    ``updates`` holds ``key`` and the new values (one row per key). Rows whose key is not stored
+    are ignored. The partition of each updated row is looked up in the stored table (two columns
+    are shuffled), so the caller need not know it. Only the touched partitions are rewritten,
+    staged first in the shared checkpoint folder; an empty update writes nothing. Returns the
+    number of rows updated and the rewritten partition values (bounded by the calendar).
+    """
+    current = latest_path(spark, base)
+    if current is None:
+        raise FileNotFoundError(f"no stored version under {base}")
+    stored = spark.read.parquet(current)
+    upd = updates.select(key, *[F.col(c).alias(f"_new_{c}") for c in columns])
+    located = upd.join(stored.select(key, date_col), key, "inner")
+    parts = [r[0] for r in located.select(date_col).distinct().collect()]
+    if not parts:
+        return {"rows_updated": 0, "dates_rewritten": 0, "dates": []}
+    updated = located.count()
+    touched = F.col(date_col).isin(parts)
+    old = stored.filter(touched)
+    merged = old.join(located.filter(touched).drop(date_col).withColumn("_hit", F.lit(True)), key, "left")
+    merged = merged.select(*[
+        F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in columns else F.col(c)
+        for c in old.columns
+    ])
+    stage = scratch_path(spark, "update-stage")
+    merged.write.partitionBy(date_col).parquet(stage)
+    (spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(date_col).parquet(current))
+    return {"rows_updated": updated, "dates_rewritten": len(parts), "dates": parts}
+
+
+def store_actions(spark: SparkSession, actions: DataFrame, purpose: str = "actions-store") -> str:
+    """Store an action log (first delivery of each id) in a fresh date-partitioned table; return its folder."""
+    base = scratch_path(spark, purpose)
+    append_if_absent(spark, base, actions)
+    return base
+
+
 def read_facts(spark: SparkSession, base: str) -> DataFrame:
     df = read_latest(spark, base)
     if df is None:

@@ -96,3 +96,24 @@ def test_adhoc_sql_cap_and_refusal(spark, sf001):
             op.adhoc_sql(spark, views, bad)
     with pytest.raises(ValueError):
         op.adhoc_sql(spark, views, "SELECT 1", row_cap=10_001)
+
+
+def _files(path):
+    import os
+    return {os.path.join(d, f) for d, _, fs in os.walk(path) for f in fs if f.endswith(".parquet")}
+
+
+def test_update_facts_rewrites_only_touched_dates(spark):
+    acts = _actions(spark, [("a", 0, 1), ("b", 1, 1), ("c", 2, 1)])
+    base = facts.store_actions(spark, acts, "test-update")
+    current = facts.latest_path(spark, base)
+    before = {f for f in _files(current) if "2026-09-20" in f or "2026-09-22" in f}
+    updates = spark.createDataFrame([("b", "e9"), ("zz", "e0")], "id string, entity_id string")
+    report = facts.update_facts(spark, base, updates, ["entity_id"])
+    assert report["rows_updated"] == 1 and [str(d) for d in report["dates"]] == ["2026-09-21"]
+    got = {r.id: r.entity_id for r in facts.read_facts(spark, base).collect()}
+    assert got == {"a": None, "b": "e9", "c": None}
+    after = {f for f in _files(current) if "2026-09-20" in f or "2026-09-22" in f}
+    assert before == after
+    none = facts.update_facts(spark, base, updates.filter("id = 'zz'"), ["entity_id"])
+    assert none == {"rows_updated": 0, "dates_rewritten": 0, "dates": []}
