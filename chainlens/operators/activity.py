@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from chainlens.functions.common import MONEY, days_before, money, pct_half_up, ts, ts_to_unix
 from chainlens.operators.actions import (
+    STORED_ACTIONS_SQL,
     in_window,
     latest_entities,
     most_active,
@@ -292,6 +293,17 @@ def entity_actions(actions: DataFrame, entity: str | None = None, as_of: str = L
     return _ranked(rows, _newest() + [F.desc("id")], limit, ["id", "action_type", "block_timestamp", "node_id", "amount"])
 
 
+ENTITY_ACTIONS_SQL = f"""
+WITH a AS ({STORED_ACTIONS_SQL}),
+p AS (SELECT entity_id FROM a WHERE entity_id IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, entity_id LIMIT 1)
+SELECT (row_number() OVER (ORDER BY block_number DESC, tx_index DESC, sub_index DESC, id DESC))::INT AS rank,
+       id, action_type, block_timestamp, node_id, amount
+FROM a WHERE entity_id = (SELECT entity_id FROM p)
+  AND block_timestamp >= TIMESTAMP '{LOG_AS_OF}' - INTERVAL 7 DAY AND block_timestamp <= TIMESTAMP '{LOG_AS_OF}'
+ORDER BY block_number DESC, tx_index DESC, sub_index DESC, id DESC LIMIT 500
+"""
+
+
 def recent_actions(actions: DataFrame, limit: int = 100) -> DataFrame:
     """The newest actions overall, with no time filter."""
     _check("limit", limit, 1, 2000)
@@ -319,6 +331,17 @@ def operator_timeline(actions: DataFrame, addr: str | None = None, as_of: str =
     return _ranked(rows, _newest() + [F.asc("id")], limit, ["id", "action_type", "entity_id", "block_timestamp"])
 
 
+OPERATOR_TIMELINE_SQL = f"""
+WITH a AS ({STORED_ACTIONS_SQL}),
+p AS (SELECT lower(from_addr) AS signer FROM a GROUP BY 1 ORDER BY count(*) DESC, signer LIMIT 1)
+SELECT (row_number() OVER (ORDER BY block_number DESC, tx_index DESC, sub_index DESC, id))::INT AS rank,
+       id, action_type, entity_id, block_timestamp
+FROM a WHERE lower(from_addr) = (SELECT signer FROM p)
+  AND block_timestamp >= TIMESTAMP '{LOG_AS_OF}' - INTERVAL 7 DAY AND block_timestamp <= TIMESTAMP '{LOG_AS_OF}'
+ORDER BY block_number DESC, tx_index DESC, sub_index DESC, id LIMIT 2000
+"""
+
+
 # ------------------------------------------------------------------ leaderboards
 
 

@@ -107,6 +107,18 @@ def column_coverage(entities: DataFrame) -> DataFrame:
     )
 
 
+def _column_coverage_sql() -> str:
+    from chainlens.sources.tables import SCHEMAS
+
+    pct = "(floor((count({c}) * 20000 + count(*)) / (2 * count(*))) / 100)::DECIMAL(5,2)"
+    parts = [f"SELECT '{c}' AS column_name, count({c}) AS non_null, {pct.format(c=c)} AS pct FROM e"
+             for c in SCHEMAS["entities"].fieldNames()]
+    return f"WITH e AS ({LATEST_ENTITIES_SQL})\n" + "\nUNION ALL\n".join(parts)
+
+
+COLUMN_COVERAGE_SQL = _column_coverage_sql()
+
+
 def affinity_crosstab(entities: DataFrame) -> DataFrame:
     """Body, hand and body-by-hand affinity counts, flagging values outside the expected four."""
     e = latest_entities(entities).select("body_affinity", "hand_affinity")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from chainlens.functions.codec import harvest_key as hash_harvest_key
 from chainlens.functions.common import MONEY, money, seconds_floor, ts, hours_before
 from chainlens.operators.actions import (
+    LATEST_ENTITIES_SQL,
     STORED_ACTIONS_SQL,
     harvest_key,
     latest_entities,
@@ -245,6 +246,25 @@ def resting_location(location: DataFrame, entities: DataFrame, account_reads: Da
     )
 
 
+def _resting_location_sql() -> str:
+    return f"""
+WITH c AS ({CURRENT_LOCATION_SQL}), e AS ({LATEST_ENTITIES_SQL}), a AS ({STORED_ACTIONS_SQL}),
+s AS (SELECT account_id, signer FROM account_reads
+      QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY block_number DESC, signer DESC) = 1),
+m AS (SELECT lower(from_addr) AS mover, TRY_CAST(node_id AS INTEGER) AS room_index, block_timestamp AS moved_at
+      FROM a WHERE action_type = 'move'
+      QUALIFY row_number() OVER (PARTITION BY lower(from_addr)
+                                 ORDER BY block_number DESC, tx_index DESC, sub_index DESC, id DESC) = 1)
+SELECT c.entity_id, s.signer, m.room_index, m.moved_at
+FROM c LEFT JOIN e ON e.entity_id = c.entity_id LEFT JOIN s ON s.account_id = e.account_id
+     LEFT JOIN m ON m.mover = lower(s.signer)
+WHERE NOT c.currently_harvesting
+"""
+
+
+RESTING_LOCATION_SQL = _resting_location_sql()
+
+
 # ---------------------------------------------------------------- as-of matches
 
 

@@ -17,6 +17,8 @@ CASES = {
     "action_gap_median": (lambda t: op.action_gap_median(t.actions), op.ACTION_GAP_MEDIAN_SQL),
     "examples_per_type": (lambda t: op.examples_per_type(t.actions), op.EXAMPLES_PER_TYPE_SQL),
     "recent_actions": (lambda t: op.recent_actions(t.actions), op.RECENT_ACTIONS_SQL),
+    "entity_actions": (lambda t: op.entity_actions(t.actions), op.ENTITY_ACTIONS_SQL),
+    "operator_timeline": (lambda t: op.operator_timeline(t.actions), op.OPERATOR_TIMELINE_SQL),
     "top_nodes": (lambda t: op.top_nodes(t.actions), op.TOP_NODES_SQL),
     "harvest_leaderboard": (lambda t: op.harvest_leaderboard(t.actions, t.entities), op.HARVEST_LEADERBOARD_SQL),
     "top_earners": (lambda t: op.top_earners(t.actions, t.entities), op.TOP_EARNERS_SQL),

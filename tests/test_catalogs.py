@@ -32,6 +32,7 @@ CASES = {
     "catalog_profile": (
         lambda t: cat.catalog_profile(_items(t), _skills(t), cat.nodes_load(t.node_catalog)), cat.CATALOG_PROFILE_SQL),
     "modifier_audit": (lambda t: dim.modifier_audit(t.entities), dim.MODIFIER_AUDIT_SQL),
+    "column_coverage": (lambda t: dim.column_coverage(t.entities), dim.COLUMN_COVERAGE_SQL),
     "build_audit": (lambda t: dim.build_audit(t.entities), dim.BUILD_AUDIT_SQL),
     "affinity_crosstab": (lambda t: dim.affinity_crosstab(t.entities), dim.AFFINITY_CROSSTAB_SQL),
     "trait_dependency_check": (lambda t: dim.trait_dependency_check(t.entities), dim.TRAIT_DEPENDENCY_CHECK_SQL),
