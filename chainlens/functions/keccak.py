@@ -106,7 +106,7 @@ def keccak256_many(messages: Iterable[bytes], pad: int = KECCAK_PAD) -> list[byt
     for blocks, idx in groups.items():
         for i, d in zip(idx, _hash_same_blocks([msgs[i] for i in idx], blocks, pad)):
             out[i] = d
-    return out  # type: ignore[return-value]
+    return out
 
 
 def keccak256(message: bytes) -> bytes:

@@ -157,9 +157,9 @@ def operator_profile(actions: DataFrame, addr: str | None = None, lo: int | None
     none_ts = F.lit(None).cast("timestamp_ntz")
     types = rows.groupBy(F.col("action_type").alias("label")).agg(F.count(F.lit(1)).alias("n"))
     nodes = (
-        rows.filter((F.col("action_type") == "harvest_start") & F.col("node_id").isNotNull())
+        rows.filter(F.col("action_type") == "harvest_start")
         .groupBy(F.col("node_id").alias("label")).agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.desc("n"), F.asc("label")).limit(10)
+        .orderBy(F.desc("n"), F.asc_nulls_last("label")).limit(10)
     )
     ents = (
         rows.filter(F.col("entity_id").isNotNull())
@@ -184,6 +184,21 @@ def operator_profile(actions: DataFrame, addr: str | None = None, lo: int | None
 # ------------------------------------------------------------------ per-entity windows
 
 
+
+OPERATOR_PROFILE_SQL = f"""
+WITH a AS ({STORED_ACTIONS_SQL}),
+p AS (SELECT lower(from_addr) AS signer FROM a GROUP BY 1 ORDER BY count(*) DESC, signer LIMIT 1),
+r AS (SELECT * FROM a WHERE lower(from_addr) = (SELECT signer FROM p))
+SELECT 'type' AS section, action_type AS label, count(*)::BIGINT AS n, NULL::TIMESTAMP AS first, NULL::TIMESTAMP AS last
+FROM r GROUP BY action_type
+UNION ALL SELECT * FROM (SELECT 'node', node_id, count(*)::BIGINT, NULL::TIMESTAMP, NULL::TIMESTAMP FROM r
+  WHERE action_type = 'harvest_start' GROUP BY node_id ORDER BY count(*) DESC, node_id NULLS LAST LIMIT 10)
+UNION ALL SELECT * FROM (SELECT 'entity', entity_id, count(*)::BIGINT, NULL::TIMESTAMP, NULL::TIMESTAMP FROM r
+  WHERE entity_id IS NOT NULL GROUP BY entity_id ORDER BY count(*) DESC, entity_id LIMIT 5)
+UNION ALL SELECT 'span', NULL, count(*)::BIGINT, min(block_timestamp), max(block_timestamp) FROM r
+"""
+
+
 def latest_per_entity(actions: DataFrame, types: tuple[str, ...] = HARVEST_TYPES) -> DataFrame:
     """Newest action per entity among the given types, in chain order with id as tie-breaker.
 

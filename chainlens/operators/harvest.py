@@ -265,6 +265,23 @@ WHERE NOT c.currently_harvesting
 RESTING_LOCATION_SQL = _resting_location_sql()
 
 
+def _entity_profile_sql() -> str:
+    from chainlens.operators.activity import ENTITY_SUMMARY_SQL
+
+    return f"""
+WITH a AS ({STORED_ACTIONS_SQL}),
+p AS (SELECT entity_id FROM a WHERE entity_id IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, entity_id LIMIT 1),
+s AS ({ENTITY_SUMMARY_SQL}), c AS ({CURRENT_LOCATION_SQL}), e AS ({LATEST_ENTITIES_SQL})
+SELECT p.entity_id, coalesce((SELECT max(total) FROM s WHERE s.entity_id = p.entity_id), 0)::BIGINT AS actions_28d,
+       c.currently_harvesting, c.current_node_id, len(e.skills)::INT AS n_skills, len(e.equipment)::INT AS n_items,
+       e.strain_boost
+FROM p LEFT JOIN c ON c.entity_id = p.entity_id LEFT JOIN e ON e.entity_id = p.entity_id
+"""
+
+
+ENTITY_PROFILE_SQL = _entity_profile_sql()
+
+
 # ---------------------------------------------------------------- as-of matches
 
 
@@ -372,6 +389,33 @@ def harvest_stays(actions: DataFrame) -> DataFrame:
     )
 
 
+_POS = "(block_number::HUGEINT * 1000000000000 + tx_index::HUGEINT * 1000000 + sub_index)"
+
+HARVEST_STAYS_SQL = f"""
+WITH a AS ({STORED_ACTIONS_SQL}),
+s AS (SELECT id AS start_id, entity_id, node_id, block_timestamp AS started_at, harvest_id AS k, {_POS} AS pos,
+             lead({_POS}) OVER (PARTITION BY harvest_id ORDER BY {_POS}) AS next_pos
+      FROM a WHERE action_type = 'harvest_start' AND harvest_id IS NOT NULL AND entity_id IS NOT NULL),
+e AS (SELECT action_type, amount, block_timestamp, {_POS} AS pos,
+             coalesce(harvest_id, CASE WHEN action_type = 'harvest_liquidate'
+                                       THEN json_extract_string(metadata_json, '$.victim_harvest_id')
+                                       ELSE json_extract_string(metadata_json, '$.harvest_id') END) AS k
+      FROM a WHERE action_type IN ('harvest_collect', 'harvest_stop', 'harvest_liquidate')),
+b AS (SELECT s.start_id, e.* FROM s JOIN e ON e.k = s.k AND e.pos > s.pos AND (s.next_pos IS NULL OR e.pos < s.next_pos)),
+g AS (SELECT start_id, count(*) FILTER (WHERE action_type = 'harvest_collect') AS collects,
+             sum(TRY_CAST(amount AS DECIMAL(38,0))) FILTER (WHERE action_type = 'harvest_collect') AS cp,
+             arg_min({{'t': action_type, 'ts': block_timestamp, 'amt': TRY_CAST(amount AS DECIMAL(38,0))}}, pos)
+               FILTER (WHERE action_type IN ('harvest_stop', 'harvest_liquidate')) AS en
+      FROM b GROUP BY start_id)
+SELECT s.start_id, s.entity_id, s.node_id, s.started_at, coalesce(g.collects, 0)::BIGINT AS collects,
+       (CASE WHEN g.cp IS NULL AND g.en.amt IS NULL THEN NULL
+             ELSE coalesce(g.cp, 0) + coalesce(g.en.amt, 0) END)::DECIMAL(38,0) AS payout,
+       CASE g.en.t WHEN 'harvest_stop' THEN 'stop' WHEN 'harvest_liquidate' THEN 'liquidated' END AS end_kind,
+       g.en.ts AS ended_at
+FROM s LEFT JOIN g ON g.start_id = s.start_id
+"""
+
+
 # ---------------------------------------------------------------- repair of keys and entities
 
 

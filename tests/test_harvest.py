@@ -31,6 +31,8 @@ CASES = {
     "net_of_tax": (lambda t: op.net_of_tax(t.actions), op.NET_OF_TAX_SQL),
     "metadata_promote": (lambda t: op.metadata_promote(t.actions), op.METADATA_PROMOTE_SQL),
     "stale_entities": (lambda t: op.stale_entities(t.actions, t.entities), op.STALE_ENTITIES_SQL),
+    "harvest_stays": (lambda t: op.harvest_stays(t.actions), op.HARVEST_STAYS_SQL),
+    "entity_profile": (lambda t: op.entity_profile(t.actions, t.entities, _nodes(t)), op.ENTITY_PROFILE_SQL),
     "resting_location": (
         lambda t: op.resting_location(op.current_location(t.actions, t.entities, _nodes(t)), t.entities,
                                       t.account_reads, t.actions),
