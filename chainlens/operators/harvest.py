@@ -389,6 +389,34 @@ def harvest_stays(actions: DataFrame) -> DataFrame:
     )
 
 
+def node_stay_stats(stays: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per node: stays, how many ended and how, typical stay length, and payout per hour of stay.
+
+    Built on :func:`harvest_stays`. Stay lengths use ``percentile_approx`` so a node holding a
+    large share of all stays keeps a bounded sketch per task instead of a list of its rows; the
+    counts and payouts are exact partial aggregates. ``payout_per_hour`` divides the payout of
+    ended stays by their total length in hours, rounded to 2 places (NULL when no ended stay
+    lasted a second).
+    """
+    ended = F.col("ended_at").isNotNull()
+    length = F.when(ended, seconds_floor(F.col("started_at"), F.col("ended_at")))
+    per = stays.groupBy("node_id").agg(
+        F.count(F.lit(1)).alias("stays"),
+        F.count_if(ended).alias("ended"),
+        F.count_if(F.col("end_kind") == "liquidated").alias("liquidated"),
+        F.percentile_approx(length, [0.5, 0.75], accuracy).alias("_q"),
+        F.sum(F.when(ended, F.col("payout"))).cast(MONEY).alias("ended_payout"),
+        F.sum(length).alias("_secs"),
+    )
+    per_hour = F.when(F.col("_secs") > 0, (F.col("ended_payout") * 3600 / F.col("_secs")).cast("decimal(38,2)"))
+    return per.select(
+        "node_id", "stays", "ended", "liquidated",
+        F.floor(F.col("_q")[0] / 60).cast("bigint").alias("median_minutes"),
+        F.floor(F.col("_q")[1] / 60).cast("bigint").alias("p75_minutes"),
+        "ended_payout", per_hour.alias("payout_per_hour"),
+    )
+
+
 _POS = "(block_number::HUGEINT * 1000000000000 + tx_index::HUGEINT * 1000000 + sub_index)"
 
 HARVEST_STAYS_SQL = f"""

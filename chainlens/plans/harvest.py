@@ -53,6 +53,10 @@ def harvest_stays(spark: SparkSession, root: str) -> DataFrame:
     return op.harvest_stays(Tables(spark, root).actions)
 
 
+def node_stay_stats(spark: SparkSession, root: str) -> DataFrame:
+    return op.node_stay_stats(op.harvest_stays(Tables(spark, root).actions))
+
+
 def metadata_promote(spark: SparkSession, root: str) -> DataFrame:
     return op.metadata_promote(Tables(spark, root).actions)
 

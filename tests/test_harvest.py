@@ -217,3 +217,33 @@ def test_harvest_stays_brute_force(spark, table_root):
         assert (g.entity_id, g.node_id, g.collects) == (s["entity"], s["node"], s["collects"]), sid
         assert (int(g.payout) if g.payout is not None else None) == s["pay"], sid
         assert (g.end_kind, g.ended_at) == (s["end"] or (None, None)), sid
+
+
+def test_node_stay_stats_brute_force(spark, table_root):
+    import math
+    from decimal import Decimal
+
+    stays = op.harvest_stays(Tables(spark, table_root).actions)
+    got = {r.node_id: r for r in op.node_stay_stats(stays).collect()}
+    by_node = {}
+    for r in stays.collect():
+        by_node.setdefault(r.node_id, []).append(r)
+    assert set(got) == set(by_node)
+    for node, rows in by_node.items():
+        g = got[node]
+        ended = [r for r in rows if r.ended_at is not None]
+        lengths = sorted(math.floor((r.ended_at - r.started_at).total_seconds()) for r in ended)
+        assert (g.stays, g.ended, g.liquidated) == (len(rows), len(ended), sum(r.end_kind == "liquidated" for r in rows))
+        pays = [r.payout for r in ended if r.payout is not None]
+        assert g.ended_payout == (sum(pays, Decimal(0)) if pays else None)
+        for q, minutes in ((0.5, g.median_minutes), (0.75, g.p75_minutes)):
+            if not lengths:
+                assert minutes is None
+                continue
+            valid = {v // 60 for v in lengths
+                     if sum(x < v for x in lengths) <= q * len(lengths) <= sum(x <= v for x in lengths)}
+            assert minutes in valid, (node, q, minutes, valid)
+        secs = sum(lengths)
+        if secs > 0 and pays:
+            want = (sum(pays, Decimal(0)) * 3600 / secs).quantize(Decimal("0.01"))
+            assert abs(g.payout_per_hour - want) <= Decimal("0.01")
