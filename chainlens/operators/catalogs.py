@@ -1,7 +1,9 @@
 """Game catalogs (items, skills, nodes): cleaning, effect tables, profiles and reloads.
 
 Catalog files are a few hundred rows and never grow with the action log, so every job here is
-cheap; they are broadcast into the fact-sized jobs that use them. The cleaning rules are the ones
+cheap. Joins to them carry no broadcast hint: Spark broadcasts them when their measured size is
+under the broadcast threshold (AQE re-checks at run time) and falls back to a shuffle join
+beyond it, so a catalog that grows unexpectedly cannot exhaust executor memory. The cleaning rules are the ones
 the catalog files need: cells padded with tabs and line breaks, blank cells, non-numeric indices,
 repeated indices (the later row in file order wins) and free text with quotes and Unicode.
 """
@@ -182,14 +184,14 @@ def node_room_check(nodes: DataFrame, rooms: DataFrame) -> DataFrame:
     """Nodes lacking a room of the same index and name, and rooms lacking such a node.
 
     ``rooms`` has ``room_index`` and ``name``; a room known only by its index (``name`` NULL)
-    matches a node of that index. Both sides are catalog-sized, so the anti joins are broadcast.
+    matches a node of that index. Both sides are catalog-sized, so Spark broadcasts them by measured size.
     """
     n = nodes.select(F.col("node_index").alias("n_idx"), F.col("name").alias("n_name"))
     r = rooms.select(F.col("room_index").alias("r_idx"), F.col("name").alias("r_name"))
     same = (F.col("n_idx") == F.col("r_idx")) & (F.col("r_name").isNull() | (F.col("n_name") == F.col("r_name")))
-    no_room = n.join(F.broadcast(r), same, "left_anti").select(
+    no_room = n.join(r, same, "left_anti").select(
         F.lit("node_without_room").alias("issue"), F.col("n_idx").alias("index"), F.col("n_name").alias("name"))
-    no_node = r.join(F.broadcast(n), same, "left_anti").select(
+    no_node = r.join(n, same, "left_anti").select(
         F.lit("room_without_node").alias("issue"), F.col("r_idx").alias("index"), F.col("r_name").alias("name"))
     return no_room.unionByName(no_node)
 

@@ -2,7 +2,8 @@
 
 The dimension holds one row per entity (plus the odd stale copy, resolved by
 :func:`~chainlens.operators.actions.latest_entities`). It grows with the number of entities, not
-with the action log; joins to the small catalogs are broadcast, and every aggregate is a plain
+with the action log; joins to the small catalogs are broadcast by Spark when their measured size
+allows (no hint, so a shuffle join takes over beyond the threshold), and every aggregate is a plain
 partial/final ``groupBy``.
 """
 
@@ -262,7 +263,7 @@ def equipment_view(entities: DataFrame, items: DataFrame, as_of: str = DIM_AS_OF
     )
     cat = items.select("item_index", "slot_type", F.col("name").alias("item_name"), F.col("effect").alias("item_effect"))
     fresh, stale = _freshness(as_of)
-    return worn.join(F.broadcast(cat), "item_index", "left").select(
+    return worn.join(cat, "item_index", "left").select(
         "entity_id", "entity_index", "name", "account_name", F.col("pos").cast("int").alias("pos"),
         "item_index", "slot_type", "item_name", "item_effect", fresh, stale, "account_id",
     )
@@ -285,7 +286,7 @@ def skills_view(entities: DataFrame, skills: DataFrame, as_of: str = DIM_AS_OF)
         "skill_index", F.col("name").alias("skill_name"), "tree", "tier", "effect", "value", "units"
     )
     fresh, stale = _freshness(as_of)
-    return inv.join(F.broadcast(cat), "skill_index", "left").select(
+    return inv.join(cat, "skill_index", "left").select(
         "entity_id", "pos", "skill_index", "points", "skill_name", "tree", "tier", "effect", "value", "units",
         fresh, stale,
     )
@@ -297,7 +298,7 @@ def top_equipped(entities: DataFrame, items: DataFrame, limit: int = 5) -> DataF
     counts = e.groupBy("item_index").agg(F.count(F.lit(1)).alias("equipped"))
     top = counts.orderBy(F.desc("equipped"), F.asc_nulls_last("item_index")).limit(limit)
     names = items.select("item_index", F.col("name").alias("item_name"))
-    return top.join(F.broadcast(names), "item_index", "left").select("item_index", "item_name", "equipped")
+    return top.join(names, "item_index", "left").select("item_index", "item_name", "equipped")
 
 
 def equipment_summary(view: DataFrame) -> DataFrame:

@@ -124,7 +124,7 @@ def current_location(actions: DataFrame, entities: DataFrame, nodes: DataFrame,
     harvesting = F.col("active").isNotNull() & (F.col("end").isNull() | (F.col("end") < F.col("active")))
     s = s.withColumn("currently_harvesting", harvesting)
     since = F.greatest("active", "end")
-    out = s.join(F.broadcast(rooms), F.col("start.node_id") == F.col("_node"), "left").select(
+    out = s.join(rooms, F.col("start.node_id") == F.col("_node"), "left").select(
         "entity_id",
         "currently_harvesting",
         F.when(harvesting, F.col("start.node_id")).alias("current_node_id"),
@@ -177,7 +177,7 @@ CURRENT_LOCATION_SQL = _current_location_sql()
 def location_summary(location: DataFrame, nodes: DataFrame) -> DataFrame:
     """Population counts by location state, plus age statistics over entities with history."""
     known = nodes.select(F.col("node_index").cast("string").alias("_node"), F.lit(True).alias("_known"))
-    loc = location.join(F.broadcast(known), F.col("current_node_id") == F.col("_node"), "left")
+    loc = location.join(known, F.col("current_node_id") == F.col("_node"), "left")
     h = F.col("currently_harvesting")
     has_since = F.col("since_ts").isNotNull()
     age = F.when(has_since, F.col("freshness_seconds"))

@@ -331,7 +331,7 @@ def abi_function_table(abi: DataFrame) -> DataFrame:
     rank = F.when(F.col("source") == "abi", 0).otherwise(1)
     w = Window.partitionBy("system_id", "selector").orderBy(rank, "signature")
     return (
-        fns.join(F.broadcast(hashed), "signature").withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
+        fns.join(hashed, "signature").withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
         .select("system_id", "selector", "signature", "fn_name", "arg_types", "source", "arg_names")
     )
 
