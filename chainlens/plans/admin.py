@@ -39,7 +39,7 @@ def retention_prune(spark: SparkSession, root: str, as_of: str = LOG_AS_OF, days
     """Store the fact tables, prune rows older than ``as_of - days``, and report what each lost and kept."""
     t = Tables(spark, root)
     actions_base, blocks_base = scratch_path(spark, "actions-store"), scratch_path(spark, "blocks-store")
-    write_version(t.actions.withColumn(facts.DATE, F.to_date("block_timestamp")).repartition(facts.DATE),
+    write_version(facts.spread_by_date(t.actions.withColumn(facts.DATE, F.to_date("block_timestamp"))),
                   actions_base, facts.DATE)
     write_version(t.blocks, blocks_base)
     return facts.retention_prune(spark, actions_base, blocks_base, as_of, days, dry_run)

@@ -43,29 +43,44 @@ def append_if_absent(spark: SparkSession, base: str, batch: DataFrame, key: str
         incoming = _with_date(incoming)
     current = latest_path(spark, base)
     if current is None:
-        parts = [r[0] for r in incoming.select(date_col).distinct().collect()]
-        added = incoming.count()
-        write_version(incoming.repartition(date_col), base, date_col)
-        return {"dates_rewritten": len(parts), "rows_added": added, "dates": parts}
+        path = write_version(spread_by_date(incoming, date_col, key), base, date_col)
+        per_date = spark.read.parquet(path).groupBy(date_col).count().collect()
+        return {"dates_rewritten": len(per_date), "rows_added": sum(r["count"] for r in per_date),
+                "dates": [r[0] for r in per_date]}
     stored = spark.read.parquet(current)
     # A row changes the table when its key is new, or when it is an earlier delivery of a stored key.
     probe = incoming.join(
         stored.select(key, F.col(order).alias("_stored_at")), key, "left"
     ).filter(F.col("_stored_at").isNull() | (F.col(order) < F.col("_stored_at")))
-    parts = [r[0] for r in probe.select(date_col).distinct().collect()]
+    # One small job: the changed dates (bounded by the calendar) with the new keys of each.
+    per_date = probe.groupBy(date_col).agg(F.count_if(F.col("_stored_at").isNull()).alias("added")).collect()
+    parts = [r[0] for r in per_date]
     if not parts:
         return {"dates_rewritten": 0, "rows_added": 0, "dates": []}
-    added = probe.filter(F.col("_stored_at").isNull()).count()
     # The literal partition list prunes the stored scan to the changed partitions.
     touched = F.col(date_col).isin(parts)
     old = stored.filter(touched)
     new = incoming.filter(touched).select(*old.columns)
     merged = first_delivery(old.unionByName(new), key, order)
-    stage = scratch_path(spark, "append-stage")
-    merged.write.partitionBy(date_col).parquet(stage)
+    _rewrite_partitions(spark, spread_by_date(merged, date_col, key), current, date_col)
+    return {"dates_rewritten": len(parts), "rows_added": sum(r["added"] for r in per_date), "dates": parts}
+
+
+def spread_by_date(df: DataFrame, date_col: str = DATE, key: str = "id") -> DataFrame:
+    """Arrange rows for a date-partitioned write: each date is spread over many tasks by a hash of
+    its key, so a busy day is written in parallel instead of by one task, and no task writes a
+    file for every date."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(F.col(date_col), F.pmod(F.xxhash64(F.col(key)), F.lit(n)))
+
+
+def _rewrite_partitions(spark: SparkSession, rows: DataFrame, current: str, date_col: str) -> None:
+    """Replace the partitions of ``current`` present in ``rows``, staging them first (the table is
+    read by the lineage of ``rows``, so it cannot be overwritten while they are computed)."""
+    stage = scratch_path(spark, "rewrite-stage")
+    rows.write.partitionBy(date_col).parquet(stage)
     (spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(date_col).parquet(current))
-    return {"dates_rewritten": len(parts), "rows_added": added, "dates": parts}
 
 
 def update_facts(spark: SparkSession, base: str, updates: DataFrame, columns: list[str], key: str = "id",
@@ -84,10 +99,10 @@ def update_facts(spark: SparkSession, base: str, updates: DataFrame, columns: li
     stored = spark.read.parquet(current)
     upd = updates.select(key, *[F.col(c).alias(f"_new_{c}") for c in columns])
     located = upd.join(stored.select(key, date_col), key, "inner")
-    parts = [r[0] for r in located.select(date_col).distinct().collect()]
+    per_date = located.groupBy(date_col).count().collect()
+    parts = [r[0] for r in per_date]
     if not parts:
         return {"rows_updated": 0, "dates_rewritten": 0, "dates": []}
-    updated = located.count()
     touched = F.col(date_col).isin(parts)
     old = stored.filter(touched)
     merged = old.join(located.filter(touched).drop(date_col).withColumn("_hit", F.lit(True)), key, "left")
@@ -95,11 +110,8 @@ def update_facts(spark: SparkSession, base: str, updates: DataFrame, columns: li
         F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in columns else F.col(c)
         for c in old.columns
     ])
-    stage = scratch_path(spark, "update-stage")
-    merged.write.partitionBy(date_col).parquet(stage)
-    (spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(date_col).parquet(current))
-    return {"rows_updated": updated, "dates_rewritten": len(parts), "dates": parts}
+    _rewrite_partitions(spark, spread_by_date(merged, date_col, key), current, date_col)
+    return {"rows_updated": sum(r["count"] for r in per_date), "dates_rewritten": len(parts), "dates": parts}
 
 
 def store_actions(spark: SparkSession, actions: DataFrame, purpose: str = "actions-store") -> str:
@@ -148,7 +160,8 @@ def retention_prune(spark: SparkSession, actions_base: str, blocks_base: str, as
         cutoff = _cutoff(as_of, days)
         if counts["actions"]:
             kept = actions.filter(~(F.col("block_timestamp") < cutoff) | F.col("block_timestamp").isNull())
-            write_version(kept.repartition(DATE), actions_base, DATE if DATE in actions.columns else None)
+            partitioned = DATE in actions.columns
+            write_version(spread_by_date(kept) if partitioned else kept, actions_base, DATE if partitioned else None)
         if counts["blocks"]:
             keep = ~(F.col("timestamp") < ts_to_unix(cutoff)) | F.col("timestamp").isNull()
             write_version(blocks.filter(keep), blocks_base)
