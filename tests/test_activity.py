@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 import oracle
 from chainlens.operators import activity as op
@@ -104,3 +105,27 @@ def test_approximate_counts_are_close(spark, sf001):
     for day, (e, s) in exact.items():
         ae, as_ = approx[day]
         assert abs(ae - e) <= max(1, 0.05 * e) and abs(as_ - s) <= max(1, 0.05 * s)
+
+
+def test_payout_quantiles_rank_error(spark, table_root):
+    from decimal import Decimal, InvalidOperation
+
+    actions = op.stored_actions(Tables(spark, table_root).actions)
+    amounts = {}
+    for r in actions.filter(F.col("action_type").isin("harvest_collect", "harvest_stop", "harvest_liquidate")).collect():
+        try:
+            v = Decimal(r.amount) if r.amount is not None else None
+        except InvalidOperation:
+            v = None
+        if v is not None and len(str(v)) <= 38:
+            amounts.setdefault(r.action_type, []).append(v)
+    got = op.payout_quantiles_approx(Tables(spark, table_root).actions).collect()
+    assert {(r.action_type, r.q) for r in got} == {(k, q) for k in amounts for q in (0.5, 0.9, 0.99)}
+    for r in got:
+        xs = sorted(amounts[r.action_type])
+        n = len(xs)
+        assert r.n == n
+        lo = sum(x < r.value for x in xs)
+        hi = sum(x <= r.value for x in xs)
+        assert hi > lo, "the value must be one of the amounts"
+        assert lo - 0.01 * n <= r.q * n <= hi + 0.01 * n, (r, lo, hi, n)
