@@ -357,6 +357,49 @@ ORDER BY block_number DESC, tx_index DESC, sub_index DESC, id LIMIT 2000
 """
 
 
+def operator_fleet(actions: DataFrame, as_of: str = LOG_AS_OF, days: int = 28) -> DataFrame:
+    """Per signer: entities it drives, its busiest entity and that entity's share, and harvest payout.
+
+    Actions in the window with an entity count. Work is two partial aggregations: per (signer,
+    entity), then per signer over those pair rows, so a signer driving a hot entity never sends
+    that entity's raw rows to one task. The busiest entity has the most actions, ties to the
+    smaller id; its share is rounded half up to 2 places. Payout sums paying collects and stops.
+    """
+    _check("days", days, 1, 28)
+    rows = _window(actions, as_of, days, extra=F.col("entity_id").isNotNull()).withColumn("signer", signer())
+    paying = F.col("action_type").isin(list(PAYOUT_TYPES))
+    pairs = rows.groupBy("signer", "entity_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.when(paying, money(F.col("amount")))).alias("pay")
+    )
+    per = pairs.groupBy("signer").agg(
+        F.count(F.lit(1)).alias("entities"),
+        F.sum("n").alias("actions"),
+        F.min_by(F.struct("entity_id", "n"), F.struct(-F.col("n"), F.col("entity_id"))).alias("top"),
+        F.sum("pay").cast(MONEY).alias("payout"),
+    )
+    return per.select(
+        "signer", "entities", F.col("actions").cast("bigint").alias("actions"),
+        F.col("top.entity_id").alias("top_entity_id"), pct_half_up(F.col("top.n"), F.col("actions")).alias("top_entity_pct"),
+        "payout",
+    )
+
+
+OPERATOR_FLEET_SQL = f"""
+WITH a AS ({STORED_ACTIONS_SQL}),
+w AS (SELECT lower(from_addr) AS signer, * FROM a WHERE entity_id IS NOT NULL
+      AND block_timestamp >= TIMESTAMP '{LOG_AS_OF}' - INTERVAL 28 DAY AND block_timestamp <= TIMESTAMP '{LOG_AS_OF}'),
+p AS (SELECT signer, entity_id, count(*) AS n,
+             sum(TRY_CAST(amount AS DECIMAL(38,0))) FILTER (WHERE action_type IN ('harvest_collect', 'harvest_stop')) AS pay
+      FROM w GROUP BY 1, 2),
+s AS (SELECT signer, count(*) AS entities, sum(n) AS actions, sum(pay)::DECIMAL(38,0) AS payout FROM p GROUP BY 1),
+t AS (SELECT signer, entity_id AS top_entity_id, n AS top_n FROM p
+      QUALIFY row_number() OVER (PARTITION BY signer ORDER BY n DESC, entity_id) = 1)
+SELECT s.signer, s.entities, s.actions::BIGINT AS actions, t.top_entity_id,
+       (floor((t.top_n * 20000 + s.actions) / (2 * s.actions)) / 100)::DECIMAL(5,2) AS top_entity_pct, s.payout
+FROM s JOIN t USING (signer)
+"""
+
+
 # ------------------------------------------------------------------ leaderboards
 
 

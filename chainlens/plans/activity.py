@@ -24,6 +24,10 @@ def action_mix_compare(spark: SparkSession, root: str) -> DataFrame:
     return op.action_mix_compare(Tables(spark, root).actions)
 
 
+def operator_fleet(spark: SparkSession, root: str) -> DataFrame:
+    return op.operator_fleet(Tables(spark, root).actions)
+
+
 def operator_profile(spark: SparkSession, root: str) -> DataFrame:
     return op.operator_profile(Tables(spark, root).actions)
 

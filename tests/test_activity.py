@@ -21,6 +21,7 @@ CASES = {
     "entity_actions": (lambda t: op.entity_actions(t.actions), op.ENTITY_ACTIONS_SQL),
     "operator_timeline": (lambda t: op.operator_timeline(t.actions), op.OPERATOR_TIMELINE_SQL),
     "operator_profile": (lambda t: op.operator_profile(t.actions), op.OPERATOR_PROFILE_SQL),
+    "operator_fleet": (lambda t: op.operator_fleet(t.actions), op.OPERATOR_FLEET_SQL),
     "top_nodes": (lambda t: op.top_nodes(t.actions), op.TOP_NODES_SQL),
     "harvest_leaderboard": (lambda t: op.harvest_leaderboard(t.actions, t.entities), op.HARVEST_LEADERBOARD_SQL),
     "top_earners": (lambda t: op.top_earners(t.actions, t.entities), op.TOP_EARNERS_SQL),
