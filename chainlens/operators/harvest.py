@@ -348,6 +348,38 @@ FROM p LEFT JOIN m USING (id)
 """
 
 
+def liquidation_matrix(pairs: DataFrame, entities: DataFrame) -> DataFrame:
+    """Liquidations and payout taken per (attacker body affinity, victim body affinity).
+
+    Built on :func:`liquidation_pairs`. Affinities come from the latest dimension row of each side
+    (NULL when unknown, which forms its own group). The dimension has one row per entity, so both
+    lookups are joins on the entity key; the result has at most (affinities + 1)² rows, and the
+    grouping is a partial aggregate.
+    """
+    aff = latest_entities(entities).select("entity_id", "body_affinity")
+    att = aff.select(F.col("entity_id").alias("attacker_entity_id"), F.col("body_affinity").alias("attacker_affinity"))
+    vic = aff.select(F.col("entity_id").alias("victim_entity_id"), F.col("body_affinity").alias("victim_affinity"))
+    j = pairs.join(att, "attacker_entity_id", "left").join(vic, "victim_entity_id", "left")
+    return j.groupBy("attacker_affinity", "victim_affinity").agg(
+        F.count(F.lit(1)).alias("liquidations"),
+        F.count(F.col("victim_entity_id")).alias("with_victim"),
+        F.sum(money(F.col("amount"))).cast(MONEY).alias("payout"),
+    )
+
+
+def _liquidation_matrix_sql() -> str:
+    return f"""
+WITH p AS ({LIQUIDATION_PAIRS_SQL}), e AS ({LATEST_ENTITIES_SQL})
+SELECT ea.body_affinity AS attacker_affinity, ev.body_affinity AS victim_affinity, count(*) AS liquidations,
+       count(p.victim_entity_id) AS with_victim, sum(TRY_CAST(p.amount AS DECIMAL(38,0)))::DECIMAL(38,0) AS payout
+FROM p LEFT JOIN e ea ON ea.entity_id = p.attacker_entity_id LEFT JOIN e ev ON ev.entity_id = p.victim_entity_id
+GROUP BY 1, 2
+"""
+
+
+LIQUIDATION_MATRIX_SQL = _liquidation_matrix_sql()
+
+
 def harvest_stays(actions: DataFrame) -> DataFrame:
     """Stays per entity: each start, its collects, payout, and how and when it ended."""
     rows = _with_bucket(stored_actions(actions))

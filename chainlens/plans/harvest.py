@@ -45,6 +45,11 @@ def liquidation_pairs(spark: SparkSession, root: str) -> DataFrame:
     return op.liquidation_pairs(Tables(spark, root).actions)
 
 
+def liquidation_matrix(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return op.liquidation_matrix(op.liquidation_pairs(t.actions), t.entities)
+
+
 def net_of_tax(spark: SparkSession, root: str) -> DataFrame:
     return op.net_of_tax(Tables(spark, root).actions)
 
