@@ -294,7 +294,7 @@ def liquidation_pairs(actions: DataFrame) -> DataFrame:
     rows = _with_bucket(stored_actions(actions))
     liq = rows.filter(F.col("action_type") == "harvest_liquidate").withColumn("_key", harvest_key("victim_harvest_id"))
     starts = rows.filter(F.col("action_type") == "harvest_start").withColumn("_key", F.col("harvest_id"))
-    m = latest_before(liq, starts, "_key", chain_order()[:3], ["entity_id", "node_id"], "id")
+    m = latest_before(liq, starts, "_key", chain_order()[:3], ["entity_id", "node_id"])
     return m.select(
         "id", "block_timestamp", F.col("entity_id").alias("attacker_entity_id"),
         F.col("match.entity_id").alias("victim_entity_id"), F.col("match.node_id").alias("node_id"), "amount",
@@ -324,7 +324,7 @@ def net_of_tax(actions: DataFrame) -> DataFrame:
     starts = rows.filter(F.col("action_type") == "harvest_start").withColumn("_key", F.col("harvest_id")).withColumn(
         "tax", F.get_json_object("metadata_json", "$.tax_amt").try_cast("bigint")
     )
-    m = latest_before(pay, starts, "_key", chain_order()[:3], ["tax"], "id")
+    m = latest_before(pay, starts, "_key", chain_order()[:3], ["tax"])
     gross = money(F.col("amount"))
     tax = F.coalesce(F.col("match.tax"), F.lit(0)).cast("bigint")
     # gross * tax / 10000 without a 38-digit overflow: split gross into whole ten-thousands and the rest.
@@ -394,7 +394,7 @@ def harvest_stays(actions: DataFrame) -> DataFrame:
             .otherwise(F.get_json_object("metadata_json", "$.harvest_id")),
         ),
     )
-    m = latest_before(ev, starts.withColumn("start_id", F.col("id")), "_key", chain_order()[:3], ["start_id"], "id")
+    m = latest_before(ev, starts.withColumn("start_id", F.col("id")), "_key", chain_order()[:3], ["start_id"])
     belong = m.filter(F.col("match").isNotNull()).select(
         F.col("match.start_id").alias("start_id"), "action_type", "amount", "block_timestamp",
         F.struct(*chain_order()[:3]).alias("_o"),

@@ -143,8 +143,10 @@ def test_asof_matches_brute_force(spark):
     probes = [(i, k, p, p // 100) for i, k, p, _ in probes]
     ddl = "id string, k string, pos int, _bucket long"
     got = latest_before(spark.createDataFrame(probes, ddl), spark.createDataFrame(cands, ddl).withColumnRenamed("id", "cid"),
-                        "k", ["pos"], ["cid"], "id")
-    got = {r.id: (r.match.cid if r.match else None) for r in got.collect()}
+                        "k", ["pos"], ["cid"])
+    rows = got.collect()
+    assert sorted(r.id for r in rows) == sorted(p[0] for p in probes)
+    got = {r.id: (r.match.cid if r.match else None) for r in rows}
     for pid, k, p, _ in probes:
         before = [(cp, cid) for cid, ck, cp, _ in cands if ck == k and k is not None and cp < p]
         want = max(before)[1] if before else None
