@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chainlens.operators import registry as op
 from chainlens.session import scratch_path
@@ -49,20 +50,14 @@ def receipt_log_scan(spark: SparkSession, root: str) -> DataFrame:
 def contract_match(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return op.contract_match(t.blocks, t.registry_probes).select(
-        op_col("hash", "tx_hash"), "block_number", "to_addr", "system_id"
+        F.col("hash").alias("tx_hash"), "block_number", "to_addr", "system_id"
     )
 
 
-def op_col(name: str, alias: str):
-    from pyspark.sql import functions as F
-
-    return F.col(name).alias(alias)
-
-
 def receipt_enrich(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     m = op.receipt_enrich(op.contract_match(t.blocks, t.registry_probes), t.receipts)
-    return m.select(op_col("hash", "tx_hash"), "status", "gas_used", "has_receipt")
+    return m.select(F.col("hash").alias("tx_hash"), "status", "gas_used", "has_receipt")
 
 
 def raw_tx_build(spark: SparkSession, root: str) -> DataFrame:
