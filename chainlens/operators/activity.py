@@ -74,11 +74,16 @@ def operator_summary(actions: DataFrame, as_of: str = LOG_AS_OF, days: int = 28)
     _check("days", days, 1, 28)
     rows = _window(actions, as_of, days).withColumn("signer", signer())
     per_type = rows.groupBy("signer", "action_type").agg(F.count(F.lit(1)).alias("n"))
-    per_signer = rows.groupBy("signer").agg(
-        F.count(F.lit(1)).alias("total"),
-        F.countDistinct("entity_id").alias("entities"),
-        F.min("block_timestamp").alias("first_seen"),
-        F.max("block_timestamp").alias("last_seen"),
+    # Distinct entities as a second aggregation over (signer, entity) pairs: both steps combine
+    # partially, where a distinct count would expand every row before the shuffle.
+    pairs = rows.groupBy("signer", "entity_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("block_timestamp").alias("_f"), F.max("block_timestamp").alias("_l")
+    )
+    per_signer = pairs.groupBy("signer").agg(
+        F.sum("_n").cast("bigint").alias("total"),
+        F.count("entity_id").alias("entities"),
+        F.min("_f").alias("first_seen"),
+        F.max("_l").alias("last_seen"),
     )
     return per_type.join(per_signer, "signer").select(
         "signer", "action_type", "n", "total", "entities", "first_seen", "last_seen"
