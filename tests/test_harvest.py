@@ -251,3 +251,25 @@ def test_node_stay_stats_brute_force(spark, table_root):
         if secs > 0 and pays:
             want = (sum(pays, Decimal(0)) * 3600 / secs).quantize(Decimal("0.01"))
             assert abs(g.payout_per_hour - want) <= Decimal("0.01")
+
+
+def test_stitching_a_store_twice_changes_nothing(spark):
+    from chainlens.sinks import facts
+
+    # Made-up log: a start, then a stop and a collect whose entity is missing, on two days.
+    acts = make_actions(spark, [
+        ("s:0", 1, 200_000, "harvest_start", "7", "3", None, "h7", None),
+        ("c:0", 2, 100_000, "harvest_collect", None, None, "5", "h7", None),
+        ("p:0", 3, 10, "harvest_stop", None, None, "9", None, {"harvest_id": "h7"}),
+        ("o:0", 4, 5, "harvest_stop", None, None, "1", "h_unknown", None),
+    ])
+    base = facts.store_actions(spark, acts, "test-stitch-store")
+    first = op.entity_stitch(facts.read_facts(spark, base)).filter("stitched").select("id", "entity_id")
+    want = sorted((r.id, r.entity_id) for r in first.collect())
+    assert want == [("c:0", "7"), ("p:0", "7")]
+    report = facts.update_facts(spark, base, first, ["entity_id"])
+    assert report["rows_updated"] == 2 and report["dates_rewritten"] == 2
+    stored = {r.id: r.entity_id for r in facts.read_facts(spark, base).collect()}
+    assert stored == {"s:0": "7", "c:0": "7", "p:0": "7", "o:0": None}
+    again = op.entity_stitch(facts.read_facts(spark, base)).filter("stitched").select("id", "entity_id")
+    assert facts.update_facts(spark, base, again, ["entity_id"]) == {"rows_updated": 0, "dates_rewritten": 0, "dates": []}
