@@ -50,13 +50,20 @@ def victim_pairs(rows: DataFrame) -> DataFrame:
     )
 
 
-def liquidation_victims(actions: DataFrame, where: Column | None = None) -> DataFrame:
-    """Each liquidation with every victim found through starts sharing its harvest id."""
+def liquidation_victims(actions: DataFrame, where: Column | None = None, only: DataFrame | None = None) -> DataFrame:
+    """Each liquidation with every victim found through starts sharing its harvest id.
+
+    ``only`` (a frame of ``entity_id``) keeps the victims among those entities; their harvest ids
+    are found first, so the liquidation side is cut to those keys before any shuffle.
+    """
     rows = stored_actions(actions, where)
     liq = rows.filter((F.col("action_type") == "harvest_liquidate") & F.col("harvest_id").isNotNull()).select(
         "id", "block_timestamp", F.col("entity_id").alias("killer_entity_id"), "harvest_id"
     )
-    return liq.join(victim_pairs(rows), "harvest_id", "inner").select(
+    pairs = victim_pairs(rows)
+    if only is not None:
+        pairs = pairs.join(only.select(F.col("entity_id").alias("victim_entity_id")), "victim_entity_id", "left_semi")
+    return liq.join(pairs, "harvest_id", "inner").select(
         "id", "block_timestamp", "killer_entity_id", "victim_entity_id", "harvest_id"
     )
 
@@ -92,14 +99,19 @@ UNION ALL SELECT id, victim_entity_id, 'liquidated', block_timestamp FROM lv
 # ---------------------------------------------------------------- current location
 
 
-def location_state(actions: DataFrame, as_of: str = LOG_AS_OF) -> DataFrame:
-    """Per entity: latest active (start/collect) time, latest end time, and latest start with a node."""
+def location_state(actions: DataFrame, as_of: str = LOG_AS_OF, only: DataFrame | None = None) -> DataFrame:
+    """Per entity: latest active (start/collect) time, latest end time, and latest start with a node.
+
+    ``only`` (a frame of ``entity_id``) restricts the work to those entities before aggregating.
+    """
     upto = F.col("block_timestamp") <= ts(as_of)
     rows = stored_actions(actions, upto)
     own = rows.filter(
         F.col("entity_id").isNotNull() & F.col("action_type").isin("harvest_start", "harvest_collect", "harvest_stop")
     ).select("entity_id", "action_type", "block_timestamp", "node_id", *[F.col(c) for c in chain_order()])
-    suffered = liquidation_victims(actions, upto).select(
+    if only is not None:
+        own = own.join(only.select("entity_id"), "entity_id", "left_semi")
+    suffered = liquidation_victims(actions, upto, only).select(
         F.col("victim_entity_id").alias("entity_id"), F.lit("liquidated").alias("action_type"), "block_timestamp",
         F.lit(None).cast("string").alias("node_id"), *[F.lit(None).cast(t).alias(c) for c, t in (
             ("block_number", "bigint"), ("tx_index", "int"), ("sub_index", "int"), ("id", "string"))],
@@ -115,10 +127,16 @@ def location_state(actions: DataFrame, as_of: str = LOG_AS_OF) -> DataFrame:
     )
 
 
-def current_location(actions: DataFrame, entities: DataFrame, nodes: DataFrame, as_of: str = LOG_AS_OF) -> DataFrame:
-    """One row per dimension entity: harvesting or not, node, room, last start and freshness."""
-    state = location_state(actions, as_of)
+def current_location(actions: DataFrame, entities: DataFrame, nodes: DataFrame, as_of: str = LOG_AS_OF,
+                     only: DataFrame | None = None) -> DataFrame:
+    """One row per dimension entity: harvesting or not, node, room, last start and freshness.
+
+    ``only`` (a frame of ``entity_id``) answers for those entities alone, as a lookup would.
+    """
+    state = location_state(actions, as_of, only)
     ents = latest_entities(entities).select("entity_id")
+    if only is not None:
+        ents = ents.join(only.select("entity_id"), "entity_id", "left_semi")
     rooms = nodes.select(F.col("node_index").cast("string").alias("_node"), F.col("room_index").alias("_room"))
     s = ents.join(state, "entity_id", "left")
     harvesting = F.col("active").isNotNull() & (F.col("end").isNull() | (F.col("end") < F.col("active")))
@@ -561,16 +579,19 @@ FROM a LEFT JOIN r USING (entity_id) WHERE r.r IS NULL OR r.r < TIMESTAMP '{DIM_
 
 def entity_profile(actions: DataFrame, entities: DataFrame, nodes: DataFrame, entity: str | None = None) -> DataFrame:
     """One entity's card: 28-day activity, current location, build size and strain modifier."""
-    from chainlens.operators.activity import entity_summary
+    from chainlens.operators.actions import in_window
+    from chainlens.functions.common import days_before
 
     if entity is None:
         pick = most_active(actions, F.col("entity_id"), "entity_id")
     else:
         pick = actions.sparkSession.createDataFrame([(entity,)], "entity_id string")
-    totals = entity_summary(actions).join(F.broadcast(pick), "entity_id", "left_semi").groupBy("entity_id").agg(
-        F.max("total").alias("actions_28d")
+    # Every part is cut to the one picked entity (a one-row frame) before it aggregates.
+    window = in_window("block_timestamp", days_before(LOG_AS_OF, 28), ts(LOG_AS_OF)) & F.col("entity_id").isNotNull()
+    totals = stored_actions(actions, window).join(F.broadcast(pick), "entity_id", "left_semi").groupBy("entity_id").agg(
+        F.count(F.lit(1)).alias("actions_28d")
     )
-    loc = current_location(actions, entities, nodes).join(F.broadcast(pick), "entity_id", "left_semi").select(
+    loc = current_location(actions, entities, nodes, only=F.broadcast(pick)).select(
         "entity_id", "currently_harvesting", "current_node_id"
     )
     dimrow = latest_entities(entities).join(F.broadcast(pick), "entity_id", "left_semi").select(
