@@ -161,6 +161,32 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+CATALOGS = ("item_catalog", "skill_catalog", "node_catalog")
+
+
+def read_catalog_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a catalog CSV file (or folder) with a header row into the catalog's all-text schema.
+
+    Columns are taken by position, whatever the header calls them. Cells may be quoted, with
+    doubled quotes inside, and quoted text may span lines. Every cell stays text, so the cleaning
+    in :mod:`chainlens.operators.catalogs` decides what a bad index or a blank name is.
+    """
+    if name not in CATALOGS:
+        raise ValueError(f"{name} is not a catalog: expected one of {CATALOGS}")
+    return (
+        spark.read.schema(SCHEMAS[name]).option("header", True).option("multiLine", True)
+        .option("quote", '"').option("escape", '"').option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+
+
+def read_landed_json(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read landed records kept as JSON lines (one block, receipt or probe per line) with the
+    table's declared schema, so the same jobs run on them as on the Parquet copies."""
+    return spark.read.schema(SCHEMAS[name]).json(path)
+
+
 class Tables:
     """Lazy accessor for the tables of one data folder: ``Tables(spark, root).actions``."""
 

@@ -12,7 +12,7 @@ from chainlens.plans import catalogs as plans
 from chainlens.session import scratch_path
 from chainlens.sinks.catalogs import reload_stored_catalog
 from chainlens.sinks.versions import complete_versions
-from chainlens.sources.tables import Tables
+from chainlens.sources.tables import Tables, read_catalog_csv
 
 
 def _items(t):
@@ -162,3 +162,31 @@ def test_equipment_view_staleness(spark):
     rows = sorted((r.entity_id, r.pos, r.item_name, r.is_stale, r.freshness_seconds)
                   for r in dim.equipment_view(ent, cat.items_load(items)).collect())
     assert rows == [("a", 0, "Hat", True, 144000), ("b", 0, "Boot", False, 3600), ("b", 1, None, False, 3600)]
+
+
+def test_catalog_csv_reader_keeps_quotes_tabs_and_line_breaks(spark):
+    import os
+
+    folder = scratch_path(spark, "test-csv")
+    os.makedirs(folder)
+    # Made-up item rows: a quoted comma list, doubled quotes, a padded index, a blank name,
+    # a description spanning two lines, and a later row repeating index 2.
+    text = (
+        'Index,Name,Type,Rarity,For,Flags,Effects,Requirements,Status,Description\n'
+        '1,Shell,Equipment,Common,Body_Slot,,"E_DTS+6%,RMB+15%",,In Game,"A ""hard"" shell"\n'
+        '\t2 ,Claw,Equipment,Rare,Hand_Slot,,E_HIB+15P,,In Game,"Line one\nline two"\n'
+        'x,Bad,Equipment,,,,,,,\n'
+        '3,,Equipment,,,,,,,\n'
+        '2,Claw II,Equipment,Rare,Hand_Slot,,E_HIB+20P,,In Game,later row wins\n'
+    )
+    with open(os.path.join(folder, "items.csv"), "w", encoding="utf-8") as fh:
+        fh.write(text)
+    raw = read_catalog_csv(spark, folder, "item_catalog")
+    assert raw.count() == 5
+    got = {r.item_index: (r.name, r.slot_type, r.effect, r.description) for r in cat.items_load(raw).collect()}
+    assert got == {
+        1: ("Shell", "Body_Slot", "E_DTS+6%,RMB+15%", 'A "hard" shell'),
+        2: ("Claw II", "Hand_Slot", "E_HIB+20P", "later row wins"),
+    }
+    with pytest.raises(ValueError):
+        read_catalog_csv(spark, folder, "actions")

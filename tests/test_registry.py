@@ -131,3 +131,16 @@ def test_overlay_never_overrides(spark, table_root):
     for r in rows:
         if (r.system_id, r.fn_name, tuple(r.arg_types)) in abi:
             assert r.source == "abi"
+
+
+def test_landed_json_reads_like_parquet(spark, sf001):
+    from chainlens.session import scratch_path
+    from chainlens.sources.tables import read_landed_json
+
+    t = Tables(spark, sf001)
+    folder = scratch_path(spark, "test-landed-json")
+    t.blocks.write.json(folder)
+    from_json = op.block_range_scan(read_landed_json(spark, folder, "blocks"))
+    from_parquet = op.block_range_scan(t.blocks)
+    got, want = sorted(map(tuple, from_json.collect()), key=str), sorted(map(tuple, from_parquet.collect()), key=str)
+    assert got == want and len(got) > 0
