@@ -168,13 +168,23 @@ def retention_prune(spark: SparkSession, actions_base: str, blocks_base: str, as
     return report
 
 
-def snapshot_export(spark: SparkSession, tables: dict[str, DataFrame], dest: str) -> DataFrame:
-    """Write every table as Parquet under ``dest/<name>`` and a row-count manifest under ``dest/_manifest``."""
-    rows = []
-    for name, df in tables.items():
+def snapshot_export(spark: SparkSession, tables: dict[str, DataFrame], dest: str, parallel: int = 4) -> DataFrame:
+    """Write every table as Parquet under ``dest/<name>`` and a row-count manifest under ``dest/_manifest``.
+
+    The tables are independent, so up to ``parallel`` of them are written at once (Spark runs
+    jobs submitted from several driver threads side by side); each count is read back from the
+    written files, so the manifest describes what was exported.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def export(item: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, df = item
         path = f"{dest.rstrip('/')}/{name}"
         df.write.mode("errorifexists").parquet(path)
-        rows.append((name, spark.read.parquet(path).count()))
+        return name, spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        rows = list(pool.map(export, tables.items()))
     manifest = spark.createDataFrame(rows, "table_name string, rows bigint")
     manifest.coalesce(1).write.mode("errorifexists").parquet(f"{dest.rstrip('/')}/_manifest")
     return spark.read.parquet(f"{dest.rstrip('/')}/_manifest")
