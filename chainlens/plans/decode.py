@@ -96,9 +96,13 @@ def payout_patch(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     base = facts.store_actions(spark, t.actions)
     patched = pay.payout_patch(facts.read_facts(spark, base), t.receipts, WORLD_ADDRESS)
-    result = cut_lineage(patched.select("id", "action_type", "amount", "patched"), "patched-payouts")
-    facts.update_facts(spark, base, result.filter("patched").select("id", "amount"), ["amount"])
-    return result
+    filled = cut_lineage(patched.filter("patched").select("id", "amount"), "patched-rows")
+    facts.update_facts(spark, base, filled, ["amount"])
+    marks = filled.select("id", F.lit(True).alias("patched"))
+    stored = facts.read_facts(spark, base).filter(F.col("action_type").isin(*pay.PAYOUT_TYPES))
+    return stored.join(marks, "id", "left").select(
+        "id", "action_type", "amount", F.coalesce("patched", F.lit(False)).alias("patched")
+    )
 
 
 def payout_reconcile(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chainlens.operators import catalogs as cat
 from chainlens.operators import harvest as op
@@ -73,14 +74,18 @@ def harvest_key_map(spark: SparkSession, root: str) -> DataFrame:
 def entity_stitch(spark: SparkSession, root: str) -> DataFrame:
     """Stitch the stored log and rewrite the date partitions of the rows it filled.
 
-    The log is stored first (one row per id, partitioned by block date). The stitched view is
-    written before the store is patched, so its ``stitched`` flags describe this run; a second
-    run over the patched store finds nothing to fill and rewrites nothing.
+    The log is stored first (one row per id, partitioned by block date). The filled rows are
+    written aside before the store is patched; the result is the patched store with ``stitched``
+    marking those rows. A second run over the patched store finds nothing to fill.
     """
     base = facts.store_actions(spark, Tables(spark, root).actions)
-    result = cut_lineage(op.entity_stitch(facts.read_facts(spark, base)), "stitched-actions")
-    facts.update_facts(spark, base, result.filter("stitched").select("id", "entity_id"), ["entity_id"])
-    return result
+    filled = op.entity_stitch(facts.read_facts(spark, base)).filter("stitched").select("id", "entity_id")
+    filled = cut_lineage(filled, "stitched-rows")  # only the filled rows are written aside
+    facts.update_facts(spark, base, filled, ["entity_id"])
+    marks = filled.select("id", F.lit(True).alias("stitched"))
+    return facts.read_facts(spark, base).join(marks, "id", "left").select(
+        "id", "action_type", "harvest_id", "entity_id", F.coalesce("stitched", F.lit(False)).alias("stitched")
+    )
 
 
 def stale_entities(spark: SparkSession, root: str) -> DataFrame:
