@@ -117,3 +117,18 @@ def test_update_facts_rewrites_only_touched_dates(spark):
     assert before == after
     none = facts.update_facts(spark, base, updates.filter("id = 'zz'"), ["entity_id"])
     assert none == {"rows_updated": 0, "dates_rewritten": 0, "dates": []}
+
+
+def test_a_busy_day_is_written_by_many_tasks(spark):
+    day = spark.range(2000).select(F.col("id").cast("string").alias("id"), F.lit("2026-09-20").cast("date").alias(facts.DATE))
+    # Adaptive execution would merge this tiny input into one partition; the check is about how
+    # the rows are keyed, so coalescing is turned off for it and restored afterwards.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        sizes = facts.spread_by_date(day).rdd.glom().map(len).collect()
+    finally:
+        spark.conf.set(key, before)
+    assert sum(sizes) == 2000
+    assert sum(1 for n in sizes if n) > 1
