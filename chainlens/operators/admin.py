@@ -28,9 +28,13 @@ def ingest_health(actions: DataFrame, blocks: DataFrame, entities: DataFrame, pr
     )
     e = entities.agg(F.countDistinct("entity_id").alias("entities"), F.max("last_refreshed_ts").alias("last_refresh"))
     d = deployment_history(probes).agg(F.count(F.lit(1)).alias("deployments"))
-    lag = F.greatest(F.lit(0).cast("bigint"), (ts_to_unix(ts(as_of)) - F.col("_last_ts")).cast("bigint"))
-    return a.crossJoin(b).crossJoin(e).crossJoin(d).select(
-        "actions", "raw_blocks", "entities", "last_refresh", "deployments", "last_block", lag.alias("lag_seconds")
+    # Each figure is a one-row aggregate attached as a scalar subquery to the one-row action count.
+    last_ts = b.select("_last_ts").scalar()
+    lag = F.greatest(F.lit(0).cast("bigint"), (ts_to_unix(ts(as_of)) - last_ts).cast("bigint"))
+    return a.select(
+        "actions", b.select("raw_blocks").scalar().alias("raw_blocks"), e.select("entities").scalar().alias("entities"),
+        e.select("last_refresh").scalar().alias("last_refresh"), d.select("deployments").scalar().alias("deployments"),
+        b.select("last_block").scalar().alias("last_block"), lag.alias("lag_seconds"),
     )
 
 

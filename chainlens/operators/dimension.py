@@ -181,8 +181,9 @@ def stat_histogram(entities: DataFrame, column: str = "total_health", width: int
         F.min("_mn").alias("overall_min"), F.max("_mx").alias("overall_max"),
         (F.sum("_s") / F.sum("n")).alias("overall_mean"),
     )
-    return buckets.crossJoin(F.broadcast(overall)).select(
-        "bucket", "n", (F.col("_s") / F.col("n")).alias("mean"), "overall_min", "overall_max", "overall_mean"
+    return buckets.select(
+        "bucket", "n", (F.col("_s") / F.col("n")).alias("mean"),
+        *[overall.select(c).scalar().alias(c) for c in ("overall_min", "overall_max", "overall_mean")],
     )
 
 

@@ -150,9 +150,11 @@ def registry_snapshot(history: DataFrame) -> DataFrame:
     totals = history.agg(
         F.countDistinct("system_id").alias("total_systems"), F.countDistinct("address").alias("total_addresses")
     )
-    return per.crossJoin(F.broadcast(totals)).select(
+    return per.select(
         "system_id", F.transform("_l", lambda x: x["a"]).alias("addresses"), "n_addresses",
-        (F.col("n_addresses") > 1).alias("redeployed"), "total_systems", "total_addresses",
+        (F.col("n_addresses") > 1).alias("redeployed"),
+        totals.select("total_systems").scalar().alias("total_systems"),
+        totals.select("total_addresses").scalar().alias("total_addresses"),
     )
 
 
