@@ -60,19 +60,22 @@ def ingest_batch(
     world: str,
     history: DataFrame | None = None,
     inserted_at: str | None = None,
+    stitch: bool = True,
 ) -> IngestResult:
     """The whole transform for one batch of landed blocks.
 
     ``history`` (stored actions) warms the harvest-key map so stops and collects of stays that
-    started before this batch get their entity. ``inserted_at`` stamps the new rows.
+    started before this batch get their entity. ``inserted_at`` stamps the new rows. A caller that
+    keeps its own key map (the streaming ingest) passes ``stitch=False`` and stitches afterwards.
     """
     raw = reg.raw_tx_build(blocks, receipts, probes)
     actions, dead, failures, dispatched = decode_actions(raw, abi)
     actions = cut_lineage(attach_drains(actions, drain_detect(receipts, world)).drop("patched"), "decoded")
-    pairs = actions.select("action_type", "entity_id", "harvest_id")
-    if history is not None:
-        pairs = pairs.unionByName(history.select("action_type", "entity_id", "harvest_id"))
-    actions = stitch_entities(actions, harvest_key_map(pairs)).drop("stitched")
+    if stitch:
+        pairs = actions.select("action_type", "entity_id", "harvest_id")
+        if history is not None:
+            pairs = pairs.unionByName(history.select("action_type", "entity_id", "harvest_id"))
+        actions = stitch_entities(actions, harvest_key_map(pairs)).drop("stitched")
     stamp = ts(inserted_at) if inserted_at else F.localtimestamp()
     actions = actions.withColumn("inserted_at", stamp).select(*ACTION_COLUMNS)
     return IngestResult(raw, actions, dead, failures, dispatched)
