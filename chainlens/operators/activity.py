@@ -405,6 +405,37 @@ FROM s JOIN t USING (signer)
 """
 
 
+def entity_retention(actions: DataFrame, offsets: tuple[int, ...] = (1, 2, 4)) -> DataFrame:
+    """Cohorts of entities by the week (Monday) they first acted, and how many act again later.
+
+    One row per cohort week: the entities first seen that week, and for each offset k the number of
+    them with any action in the week k weeks after. Work runs on distinct (entity, week) pairs,
+    a partial aggregate, so a hot entity contributes a handful of rows; every later step is
+    entity-sized.
+    """
+    weeks = stored_actions(actions, F.col("entity_id").isNotNull()).select(
+        "entity_id", F.to_date(F.date_trunc("week", "block_timestamp")).alias("week")
+    ).distinct()
+    first = weeks.groupBy("entity_id").agg(F.min("week").alias("cohort_week"))
+    k = (F.datediff(F.col("week"), F.col("cohort_week")) / 7).cast("int")
+    rows = weeks.join(first, "entity_id").select("cohort_week", k.alias("k"))
+    return rows.groupBy("cohort_week").agg(
+        F.count_if(F.col("k") == 0).alias("entities"),
+        *[F.count_if(F.col("k") == n).alias(f"active_week_{n}") for n in offsets],
+    )
+
+
+ENTITY_RETENTION_SQL = f"""
+WITH a AS ({STORED_ACTIONS_SQL}),
+w AS (SELECT DISTINCT entity_id, date_trunc('week', block_timestamp)::DATE AS wk FROM a WHERE entity_id IS NOT NULL),
+f AS (SELECT entity_id, min(wk) AS cohort FROM w GROUP BY 1),
+o AS (SELECT f.cohort, (w.wk - f.cohort) // 7 AS k FROM w JOIN f USING (entity_id))
+SELECT cohort AS cohort_week, count(*) FILTER (WHERE k = 0) AS entities, count(*) FILTER (WHERE k = 1) AS active_week_1,
+       count(*) FILTER (WHERE k = 2) AS active_week_2, count(*) FILTER (WHERE k = 4) AS active_week_4
+FROM o GROUP BY 1
+"""
+
+
 # ------------------------------------------------------------------ leaderboards
 
 

@@ -28,6 +28,10 @@ def operator_fleet(spark: SparkSession, root: str) -> DataFrame:
     return op.operator_fleet(Tables(spark, root).actions)
 
 
+def entity_retention(spark: SparkSession, root: str) -> DataFrame:
+    return op.entity_retention(Tables(spark, root).actions)
+
+
 def operator_profile(spark: SparkSession, root: str) -> DataFrame:
     return op.operator_profile(Tables(spark, root).actions)
 
