@@ -31,6 +31,14 @@ def calldata_decode(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def decode_drift(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    raw = reg.raw_tx_build(t.blocks, t.receipts, t.registry_probes)
+    fns = reg.abi_function_table(t.abi_functions)
+    dispatched = reg.selector_dispatch(raw, fns)
+    return dec.decode_drift(dispatched, dec.calldata_decode(dispatched, fns))
+
+
 def envelope_unwrap(spark: SparkSession, root: str) -> DataFrame:
     return dec.envelope_unwrap(_decoded(Tables(spark, root)))
 

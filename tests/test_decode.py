@@ -172,3 +172,21 @@ def test_payout_patch_only_fills_nulls(spark, sf001):
     patched = [r for r in got if r.patched]
     assert patched and all(stored[r.id] is None and r.amount not in (None, "0") for r in patched)
     assert all(r.amount == stored[r.id] for r in got if not r.patched)
+
+
+def test_decode_drift_adds_up(spark, sf001):
+    from chainlens.operators import decode as dec
+    from chainlens.operators import registry as reg
+
+    t = Tables(spark, sf001)
+    raw = reg.raw_tx_build(t.blocks, t.receipts, t.registry_probes)
+    fns = reg.abi_function_table(t.abi_functions)
+    dispatched = reg.selector_dispatch(raw, fns)
+    decoded = dec.calldata_decode(dispatched, fns)
+    rows = dec.decode_drift(dispatched, decoded).collect()
+    assert sum(r.matched for r in rows) == raw.count()
+    assert sum(r.dead_letters for r in rows) == reg.decode_dead_letters(dispatched).count()
+    assert sum(r.decode_errors for r in rows) == decoded.filter(F.col("decode_status") != "ok").count()
+    for r in rows:
+        share = (r.dead_letters + r.decode_errors) / r.matched * 100
+        assert abs(float(r.failed_pct) - share) <= 0.005 + 1e-9
