@@ -467,6 +467,26 @@ def node_stay_stats(stays: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
+def node_contention(stays: DataFrame) -> DataFrame:
+    """Per node and day a stay started: distinct harvesters, stays, stays ended by liquidation, share.
+
+    Built on :func:`harvest_stays`. Distinct harvesters come from a first aggregation over
+    (node, day, entity), so a busy entity adds one row per node-day; the share of liquidated stays
+    is rounded half up to 2 places.
+    """
+    from chainlens.functions.common import pct_half_up
+
+    day = F.to_date("started_at").alias("day")
+    per_entity = stays.groupBy("node_id", day, "entity_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("end_kind") == "liquidated").alias("_liq")
+    )
+    per = per_entity.groupBy("node_id", "day").agg(
+        F.count("entity_id").alias("harvesters"), F.sum("_n").cast("bigint").alias("stays"),
+        F.sum("_liq").cast("bigint").alias("liquidated"),
+    )
+    return per.withColumn("liquidated_pct", pct_half_up(F.col("liquidated"), F.col("stays")))
+
+
 _POS = "(block_number::HUGEINT * 1000000000000 + tx_index::HUGEINT * 1000000 + sub_index)"
 
 HARVEST_STAYS_SQL = f"""
@@ -494,6 +514,16 @@ FROM s LEFT JOIN g ON g.start_id = s.start_id
 """
 
 
+NODE_CONTENTION_SQL = f"""
+WITH s AS ({HARVEST_STAYS_SQL})
+SELECT node_id, started_at::DATE AS day, count(DISTINCT entity_id) AS harvesters, count(*) AS stays,
+       count(*) FILTER (WHERE end_kind = 'liquidated') AS liquidated,
+       (floor((count(*) FILTER (WHERE end_kind = 'liquidated') * 20000 + count(*)) / (2 * count(*))) / 100)::DECIMAL(5,2)
+         AS liquidated_pct
+FROM s GROUP BY 1, 2
+"""
+
+
 # ---------------------------------------------------------------- repair of keys and entities
 
 

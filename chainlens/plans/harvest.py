@@ -59,6 +59,10 @@ def harvest_stays(spark: SparkSession, root: str) -> DataFrame:
     return op.harvest_stays(Tables(spark, root).actions)
 
 
+def node_contention(spark: SparkSession, root: str) -> DataFrame:
+    return op.node_contention(op.harvest_stays(Tables(spark, root).actions))
+
+
 def node_stay_stats(spark: SparkSession, root: str) -> DataFrame:
     return op.node_stay_stats(op.harvest_stays(Tables(spark, root).actions))
 

@@ -32,6 +32,7 @@ CASES = {
     "metadata_promote": (lambda t: op.metadata_promote(t.actions), op.METADATA_PROMOTE_SQL),
     "stale_entities": (lambda t: op.stale_entities(t.actions, t.entities), op.STALE_ENTITIES_SQL),
     "harvest_stays": (lambda t: op.harvest_stays(t.actions), op.HARVEST_STAYS_SQL),
+    "node_contention": (lambda t: op.node_contention(op.harvest_stays(t.actions)), op.NODE_CONTENTION_SQL),
     "liquidation_matrix": (lambda t: op.liquidation_matrix(op.liquidation_pairs(t.actions), t.entities),
                            op.LIQUIDATION_MATRIX_SQL),
     "entity_profile": (lambda t: op.entity_profile(t.actions, t.entities, _nodes(t)), op.ENTITY_PROFILE_SQL),
