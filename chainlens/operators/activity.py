@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from chainlens.functions.common import MONEY, days_before, money, pct_half_up, ts, ts_to_unix
 from chainlens.operators.actions import (
+    LATEST_ENTITIES_SQL,
     STORED_ACTIONS_SQL,
     in_window,
     latest_entities,
@@ -436,6 +437,39 @@ FROM o GROUP BY 1
 """
 
 
+def account_payout_daily(actions: DataFrame, entities: DataFrame) -> DataFrame:
+    """Per owning account and UTC day: entities that were paid, paying actions and harvest payout.
+
+    Paying collects and stops with an amount and an entity are summed per (entity, day) first, a
+    partial aggregate, so the join to the dimension (latest row per entity, accounts other than
+    ``0``) sees entity-day rows rather than raw actions and a hot entity cannot skew it.
+    """
+    paid = stored_actions(
+        actions, F.col("action_type").isin(list(PAYOUT_TYPES)) & F.col("amount").isNotNull() & F.col("entity_id").isNotNull()
+    )
+    per_entity = paid.groupBy("entity_id", F.to_date("block_timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(money(F.col("amount"))).alias("_pay")
+    )
+    owners = latest_entities(entities).select("entity_id", "account_id").filter(
+        F.col("account_id").isNotNull() & (F.col("account_id") != "0")
+    )
+    return per_entity.join(owners, "entity_id").groupBy("account_id", "day").agg(
+        F.count(F.lit(1)).alias("entities"), F.sum("_n").cast("bigint").alias("actions"),
+        F.sum("_pay").cast(MONEY).alias("payout"),
+    )
+
+
+ACCOUNT_PAYOUT_DAILY_SQL = f"""
+WITH a AS ({STORED_ACTIONS_SQL}), e AS ({LATEST_ENTITIES_SQL})
+SELECT e.account_id, a.block_timestamp::DATE AS day, count(DISTINCT a.entity_id) AS entities, count(*) AS actions,
+       sum(TRY_CAST(a.amount AS DECIMAL(38,0)))::DECIMAL(38,0) AS payout
+FROM a JOIN e ON e.entity_id = a.entity_id
+WHERE a.action_type IN ('harvest_collect', 'harvest_stop') AND a.amount IS NOT NULL
+  AND e.account_id IS NOT NULL AND e.account_id <> '0'
+GROUP BY 1, 2
+"""
+
+
 # ------------------------------------------------------------------ leaderboards
 
 

@@ -32,6 +32,11 @@ def entity_retention(spark: SparkSession, root: str) -> DataFrame:
     return op.entity_retention(Tables(spark, root).actions)
 
 
+def account_payout_daily(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return op.account_payout_daily(t.actions, t.entities)
+
+
 def operator_profile(spark: SparkSession, root: str) -> DataFrame:
     return op.operator_profile(Tables(spark, root).actions)
 
