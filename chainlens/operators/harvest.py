@@ -487,6 +487,40 @@ def node_contention(stays: DataFrame) -> DataFrame:
     return per.withColumn("liquidated_pct", pct_half_up(F.col("liquidated"), F.col("stays")))
 
 
+def build_yield(stays: DataFrame, entities: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per modifier and quartile band of its total: value range, entities, ended stays and yield.
+
+    Bands come from approximate quartiles of each modifier over the latest dimension rows (a
+    bounded sketch per modifier, not a global ranking of entities). Each entity's ended stays
+    (count, payout, seconds) are summed once per entity and joined to its bands, so the work is
+    entity-sized. ``payout_per_hour`` is the band's payout over its hours of ended stays, 2 places.
+    """
+    from chainlens.operators.dimension import MODIFIERS
+
+    dim = latest_entities(entities)
+    long = dim.select("entity_id", F.explode(F.array(*[
+        F.struct(F.lit(m).alias("modifier"), F.col(m).cast("bigint").alias("value")) for m in MODIFIERS
+    ])).alias("r")).select("entity_id", "r.modifier", "r.value").filter(F.col("value").isNotNull())
+    cuts = long.groupBy("modifier").agg(F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("_q"))
+    q = F.col("_q")
+    band = F.when(F.col("value") <= q[0], 1).when(F.col("value") <= q[1], 2).when(F.col("value") <= q[2], 3).otherwise(4)
+    banded = long.join(cuts, "modifier").select("entity_id", "modifier", "value", band.alias("quartile"))
+    ended = stays.filter(F.col("ended_at").isNotNull())
+    per_entity = ended.groupBy("entity_id").agg(
+        F.count(F.lit(1)).alias("_stays"), F.sum("payout").alias("_pay"),
+        F.sum(seconds_floor(F.col("started_at"), F.col("ended_at"))).alias("_secs"),
+    )
+    per = banded.join(per_entity, "entity_id", "left").groupBy("modifier", "quartile").agg(
+        F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+        F.count(F.lit(1)).alias("entities"), F.coalesce(F.sum("_stays"), F.lit(0)).cast("bigint").alias("stays"),
+        F.sum("_pay").cast(MONEY).alias("payout"), F.sum("_secs").alias("_secs"),
+    )
+    per_hour = F.when(F.col("_secs") > 0, (F.col("payout") * 3600 / F.col("_secs")).cast("decimal(38,2)"))
+    return per.select(
+        "modifier", "quartile", "min_value", "max_value", "entities", "stays", "payout", per_hour.alias("payout_per_hour")
+    )
+
+
 _POS = "(block_number::HUGEINT * 1000000000000 + tx_index::HUGEINT * 1000000 + sub_index)"
 
 HARVEST_STAYS_SQL = f"""

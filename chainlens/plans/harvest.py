@@ -59,6 +59,11 @@ def harvest_stays(spark: SparkSession, root: str) -> DataFrame:
     return op.harvest_stays(Tables(spark, root).actions)
 
 
+def build_yield(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return op.build_yield(op.harvest_stays(t.actions), t.entities)
+
+
 def node_contention(spark: SparkSession, root: str) -> DataFrame:
     return op.node_contention(op.harvest_stays(Tables(spark, root).actions))
 

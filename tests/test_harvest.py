@@ -274,3 +274,28 @@ def test_stitching_a_store_twice_changes_nothing(spark):
     assert stored == {"s:0": "7", "c:0": "7", "p:0": "7", "o:0": None}
     again = op.entity_stitch(facts.read_facts(spark, base)).filter("stitched").select("id", "entity_id")
     assert facts.update_facts(spark, base, again, ["entity_id"]) == {"rows_updated": 0, "dates_rewritten": 0, "dates": []}
+
+
+def test_build_yield_bands_add_up(spark, table_root):
+    from decimal import Decimal
+
+    from chainlens.operators.actions import latest_entities
+    from chainlens.operators.dimension import MODIFIERS
+
+    t = Tables(spark, table_root)
+    stays = op.harvest_stays(t.actions)
+    got = op.build_yield(stays, t.entities).collect()
+    dim = latest_entities(t.entities).collect()
+    ended = {}
+    for r in stays.filter(F.col("ended_at").isNotNull()).collect():
+        n, pay = ended.get(r.entity_id, (0, Decimal(0)))
+        ended[r.entity_id] = (n + 1, pay + (r.payout or 0))
+    for m in MODIFIERS:
+        bands = sorted((r for r in got if r.modifier == m), key=lambda r: r.quartile)
+        valued = [e for e in dim if e[m] is not None]
+        assert sum(b.entities for b in bands) == len(valued)
+        assert sum(b.stays for b in bands) == sum(ended.get(e.entity_id, (0, 0))[0] for e in valued)
+        pays = [b.payout for b in bands if b.payout is not None]
+        assert sum(pays, Decimal(0)) == sum((ended.get(e.entity_id, (0, Decimal(0)))[1] for e in valued), Decimal(0))
+        for lower, upper in zip(bands, bands[1:]):
+            assert lower.quartile < upper.quartile and lower.max_value < upper.min_value
