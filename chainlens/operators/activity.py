@@ -470,6 +470,39 @@ GROUP BY 1, 2
 """
 
 
+def item_usage(actions: DataFrame, items: DataFrame) -> DataFrame:
+    """Per item index, UTC day and action type: actions and distinct entities, with catalog labels.
+
+    Actions naming an item (feeds, item uses, purchases) are counted per (item, day, type, entity)
+    first, so a heavily used item stays a partial aggregate; the cleaned item catalog (one row per
+    index) then labels each row, and items missing from it keep NULL labels.
+    """
+    rows = stored_actions(actions, F.col("item_index").isNotNull())
+    day = F.to_date("block_timestamp").alias("day")
+    per_entity = rows.groupBy("item_index", day, "action_type", "entity_id").agg(F.count(F.lit(1)).alias("_n"))
+    per = per_entity.groupBy("item_index", "day", "action_type").agg(
+        F.sum("_n").cast("bigint").alias("actions"), F.count("entity_id").alias("entities")
+    )
+    labels = items.select(F.col("item_index").cast("bigint").alias("item_index"), F.col("name").alias("item_name"),
+                          F.col("type").alias("item_type"))
+    return per.join(labels, "item_index", "left")
+
+
+def _item_usage_sql() -> str:
+    from chainlens.operators.catalogs import ITEMS_LOAD_SQL
+
+    return f"""
+WITH a AS ({STORED_ACTIONS_SQL}), i AS ({ITEMS_LOAD_SQL})
+SELECT a.item_index, a.block_timestamp::DATE AS day, a.action_type, count(*) AS actions,
+       count(DISTINCT a.entity_id) AS entities, any_value(i.name) AS item_name, any_value(i.type) AS item_type
+FROM a LEFT JOIN i ON i.item_index = a.item_index WHERE a.item_index IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+
+ITEM_USAGE_SQL = _item_usage_sql()
+
+
 # ------------------------------------------------------------------ leaderboards
 
 

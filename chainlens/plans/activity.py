@@ -37,6 +37,13 @@ def account_payout_daily(spark: SparkSession, root: str) -> DataFrame:
     return op.account_payout_daily(t.actions, t.entities)
 
 
+def item_usage(spark: SparkSession, root: str) -> DataFrame:
+    from chainlens.operators.catalogs import items_load
+
+    t = Tables(spark, root)
+    return op.item_usage(t.actions, items_load(t.item_catalog))
+
+
 def operator_profile(spark: SparkSession, root: str) -> DataFrame:
     return op.operator_profile(Tables(spark, root).actions)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import oracle
 from chainlens.operators import activity as op
+from chainlens.operators import catalogs as cat
 from chainlens.sources.tables import Tables
 
 CASES = {
@@ -24,6 +25,7 @@ CASES = {
     "operator_fleet": (lambda t: op.operator_fleet(t.actions), op.OPERATOR_FLEET_SQL),
     "entity_retention": (lambda t: op.entity_retention(t.actions), op.ENTITY_RETENTION_SQL),
     "account_payout_daily": (lambda t: op.account_payout_daily(t.actions, t.entities), op.ACCOUNT_PAYOUT_DAILY_SQL),
+    "item_usage": (lambda t: op.item_usage(t.actions, cat.items_load(t.item_catalog)), op.ITEM_USAGE_SQL),
     "top_nodes": (lambda t: op.top_nodes(t.actions), op.TOP_NODES_SQL),
     "harvest_leaderboard": (lambda t: op.harvest_leaderboard(t.actions, t.entities), op.HARVEST_LEADERBOARD_SQL),
     "top_earners": (lambda t: op.top_earners(t.actions, t.entities), op.TOP_EARNERS_SQL),
