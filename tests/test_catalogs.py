@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 import oracle
 from chainlens.operators import catalogs as cat
 from chainlens.operators import dimension as dim
-from chainlens.plans import catalogs as plans
 from chainlens.session import scratch_path
 from chainlens.sinks.catalogs import reload_stored_catalog
 from chainlens.sinks.versions import complete_versions
