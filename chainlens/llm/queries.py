@@ -4,10 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainlens.llm import exact_dedup
+from chainlens.llm import exact_dedup, mixing, sharding
 from chainlens.llm.common import read_table
 
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Which documents are copies of one another, white space aside, and which copy stays."""
     return exact_dedup.exact_duplicates(read_table(spark, root, "documents"))
+
+
+def byte_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Forty shards of near-equal bytes for parallel readers, copies kept together."""
+    return sharding.shard_by_bytes(read_table(spark, root, "documents"))
+
+
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """The reading order that mixes all sources by their tempered sizes."""
+    return mixing.mix_sources(read_table(spark, root, "documents"))
