@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chainlens.llm import exact_dedup, mixing, sharding
+from chainlens.llm import exact_dedup, language_id, mixing, packing, sharding, token_counts
 from chainlens.llm.common import read_table
 
 
+def tokenizer_path(name: str) -> str:
+    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Which documents are copies of one another, white space aside, and which copy stays."""
     return exact_dedup.exact_duplicates(read_table(spark, root, "documents"))
@@ -21,3 +29,20 @@ def byte_shards(spark: SparkSession, root: str) -> DataFrame:
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """The reading order that mixes all sources by their tempered sizes."""
     return mixing.mix_sources(read_table(spark, root, "documents"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, and whether it was held out from learning."""
+    return language_id.identify_languages(read_table(spark, root, "documents"))
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How many tokens each document costs under the byte-level vocabulary."""
+    return token_counts.count_tokens(read_table(spark, root, "documents"), tokenizer_path("byte_bpe_50k.json"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Which piece of which document lies where in the training sequences, with a checksum of its ids."""
+    pieces = packing.pack_along_curve(read_table(spark, root, "documents"), tokenizer_path("word_bpe_49k.json"))
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
