@@ -132,12 +132,14 @@ def learn_languages(docs: DataFrame, per_language: int = TRAINING_DOCUMENTS) ->
     """
     ship_package(docs.sparkSession)
     docs = docs.select("doc_id", "text", F.col("lang").cast("string").alias("lang")).where("lang is not null")
-    counts = docs.groupBy("lang").count().withColumnRenamed("lang", "known")
     place = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1 << 30))
-    enough = F.lit(float(1 << 30)) * (1.2 * per_language + 30) / F.col("count")
+    # a row for each language: the share of its hashes that gives a few documents more than needed
+    enough = docs.sparkSession.createDataFrame(
+        [(lang, int((1 << 30) * (1.2 * per_language + 30) / n)) for lang, n in docs.groupBy("lang").count().collect()],
+        "known string, enough long")
     sample = (
-        docs.where(F.col("text").rlike(r"\p{L}")).withColumn("place", place)
-        .join(counts, (F.col("lang") == F.col("known")) & (F.col("place") < enough)).select("lang", "place", "text")
+        docs.withColumn("place", place).join(enough, (F.col("lang") == F.col("known")) & (F.col("place") < F.col("enough")))
+        .where(F.col("text").rlike(r"\p{L}")).select("lang", "place", "text")
     )
 
     def vectors(batches):

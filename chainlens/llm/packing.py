@@ -9,6 +9,8 @@ sequence, and only the very last one needs padding.
 from __future__ import annotations
 
 import os
+from array import array
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ LENGTH = 2048
 #: Written after each document's own ids.
 END_ID = 1
 DIMENSIONS, BITS = 4, 8
+REMEMBERED_WORDS = 500_000
 _HASHED = 1 << 12
 
 
@@ -66,20 +69,53 @@ def curve_keys(documents: list[np.ndarray]) -> np.ndarray:
     return hilbert_key(np.minimum(cells, (1 << BITS) - 1), BITS)
 
 
-def _tokenised(spec: str):
-    def run(batches):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+class WordTokens:
+    """Token ids of texts as the tokenizer gives them, remembered per word.
+
+    The tokenizer must lower-case texts and never merge across spaces, as one whose words carry an
+    end mark does; then the ids of a text are those of its words in turn.
+    """
+
+    def __init__(self, spec: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(spec)
+        self.tokenizer = Tokenizer.from_str(spec)
+        self.ids: dict[str, bytes] = {}
+
+    def _learn(self, words: set[str]) -> None:
+        if len(self.ids) > REMEMBERED_WORDS:
+            self.ids.clear()
+        new = list(words.difference(self.ids))
+        for at in range(0, len(new), 5000):
+            found = self.tokenizer.encode_batch_fast(part := new[at:at + 5000], add_special_tokens=False)
+            self.ids.update((w, array("I", e.ids).tobytes()) for w, e in zip(part, found))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Little-endian unsigned 32-bit ids of each text."""
+        # a final sigma is no special case to the tokenizer, and its special strings are not lower-cased
+        texts = [(t if "<|" in t else t.replace("\u03a3", "\u03c3").lower()).replace("\n", " ").split(" ") for t in texts]
+        self._learn(set().union(*texts))
+        return [b"".join(map(self.ids.__getitem__, words)) for words in texts]
+
+
+@lru_cache(maxsize=1)
+def _word_tokens(spec: str) -> WordTokens:
+    return WordTokens(spec)  # one for each Python worker, over all its tasks
+
+
+def _tokenised(spec: str):
+    end = array("I", [END_ID]).tobytes()
+
+    def run(batches):
+        tokens = _word_tokens(spec)
         for whole in batches:
             for at in range(0, whole.num_rows, 256):
                 batch = whole.slice(at, 256)
-                texts = [t or "" for t in batch.column("text").to_pylist()]
-                ids = [np.array([*e.ids, END_ID], np.uint32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+                ids = [i + end for i in tokens.encode([t or "" for t in batch.column("text").to_pylist()])]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array(curve_keys(ids)), pa.array(map(len, ids), pa.int64()),
-                     pa.array((i.astype("<u4").tobytes() for i in ids), pa.binary())],
+                    [batch.column("doc_id"), pa.array(curve_keys([np.frombuffer(i, np.uint32) for i in ids])),
+                     pa.array((len(i) // 4 for i in ids), pa.int64()), pa.array(ids, pa.binary())],
                     ["doc_id", "curve", "doc_tokens", "ids"])
 
     return run

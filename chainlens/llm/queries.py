@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.llm import exact_dedup, language_id, mixing, packing, sharding, token_counts
+from chainlens.llm import (
+    exact_dedup, language_id, language_model, mixing, near_dedup, packing, sharding, token_counts, vector_search,
+)
 from chainlens.llm.common import read_table
 
 
@@ -46,3 +48,22 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     pieces = packing.pack_along_curve(read_table(spark, root, "documents"), tokenizer_path("word_bpe_49k.json"))
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 85 in 100 of their three-word shingles."""
+    return near_dedup.near_duplicates(read_table(spark, root, "documents"), words=3, threshold=0.85)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 best matches of every twentieth embedding, components rounded down to 64ths."""
+    vectors = read_table(spark, root, "embeddings").where(
+        ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
+    return vector_search.top_neighbours(vectors.select("vec_id", whole.alias("vector")), F.col("vec_id") % 20 == 0, 20)
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is under a language model learned from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score_texts(read_table(spark, root, "documents"), held_out)

@@ -16,7 +16,7 @@ from __future__ import annotations
 import os
 import sys
 import unicodedata
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from chainlens.session import ship_package
 
 CHUNK = 512
-STREAM_CHARS = 1 << 20
-REMEMBERED_WORDS = 300_000
+STREAM_CHARS = 1 << 18
+REMEMBERED_WORDS = 500_000
 
 #: Character classes. The letters that can follow an apostrophe in a contraction have their own.
 LETTER, DIGIT, OTHER, SPACE, BLANK, QUOTE, END, *_ = range(7)
@@ -112,6 +112,7 @@ class TokenCounter:
     """Counts the tokens of texts as the tokenizer of a ``tokenizers`` JSON file would."""
 
     def __init__(self, spec: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
@@ -122,7 +123,9 @@ class TokenCounter:
         if new := list({w for w in words if w not in self.tokens}):
             if len(self.tokens) > REMEMBERED_WORDS:
                 self.tokens, new = {}, list(set(words))
-            self.tokens.update(zip(new, (len(e.ids) for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+            for at in range(0, len(new), 5000):
+                found = self.tokenizer.encode_batch_fast(part := new[at:at + 5000], add_special_tokens=False)
+                self.tokens.update((w, len(e.ids)) for w, e in zip(part, found))
         return np.fromiter(map(self.tokens.__getitem__, words), np.int64, len(words))
 
     def count(self, texts: list[str]) -> np.ndarray:
@@ -163,15 +166,18 @@ def _streams(pieces: list[str]):
         yield first, len(pieces)
 
 
+@lru_cache(maxsize=1)
+def _counter(spec: str) -> TokenCounter:
+    return TokenCounter(spec)  # one for each Python worker, over all its tasks
+
+
 def token_count(spec: str, text: str = "text") -> Column:
     """Number of tokens of a text column; ``spec`` is the content of a tokenizer's JSON file."""
-    made = []
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        if not made:
-            made.append(TokenCounter(spec))
-        parts = [made[0].count([t or "" for t in texts[i:i + 256].to_pylist()]) for i in range(0, len(texts), 256)]
+        counter = _counter(spec)
+        parts = [counter.count([t or "" for t in texts[i:i + 256].to_pylist()]) for i in range(0, len(texts), 256)]
         return pa.array(np.concatenate(parts) if parts else [], pa.int64())
 
     return count(F.col(text))
