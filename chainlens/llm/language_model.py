@@ -6,6 +6,9 @@ interpolated absolute discounting. The n-grams lie in a trie of compact read-onl
 keeps the next byte, quantised probabilities, and Elias-Fano coded pointers to the children; a lookup
 follows the context down and searches for the next byte among the successors of that context only.
 
+All words less likely than one part in (training tokens + distinct words + 1), such as random keys, are
+one type that has this share, so a single odd string can't outweigh the rest of a text.
+
 Words are scored once each, where their counts meet, and the results are summed back by document.
 """
 
@@ -229,12 +232,14 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     total, kinds = known.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     model = spark.sparkContext.broadcast(spelling_model(known))
     free = DISCOUNT * kinds / total if total else 1.0
+    odd = 1 / (total + kinds + 1)
 
     def judged(batches):
         for batch in batches:
             seen = batch.column("count").to_numpy()
             spelled = model.value.score(batch.column("word").to_pylist())
             p = np.maximum(seen - DISCOUNT, 0) / max(total, 1) + free * 10.0 ** np.maximum(spelled, -290)
+            p = np.maximum(p, odd)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("word"), batch.column("count"), pa.array(np.log10(p))], ["w", "count", "log_p"])
 

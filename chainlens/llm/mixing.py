@@ -17,7 +17,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainlens.llm.common import running_totals, stored
+from chainlens.llm.common import running_totals, shuffle_partitions, stored
 
 BLOCK_BYTES = 256 << 10
 PERIOD = 1000
@@ -103,3 +103,18 @@ def mix_sources(
              (F.floor(F.col("block") / F.col("turns")) * length + F.col("at")).alias("slot"), "shuffled", "row")
     return running_totals(timed, ["slot", "shuffled", "row"], {"position": F.lit(1)}).select(
         "doc_id", "source", "weight", "block", "slot", "position")
+
+
+def in_mixture_order(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` with all rows and columns, sorted by their place in the mixture.
+
+    Takes the options of :func:`mix_sources`. Written to files, the rows can be read in turn and
+    follow the target weights from the first file on.
+    """
+    places = mix_sources(docs, **options).groupBy(F.col("doc_id").alias("placed_id")).agg(F.min("position").alias("position"))
+    columns = F.struct(*(docs[c] for c in docs.columns)).alias("doc")
+    return (
+        docs.join(places, docs["doc_id"].eqNullSafe(places["placed_id"]), "left").select(columns, places["position"])
+        .repartitionByRange(shuffle_partitions(docs.sparkSession), "position", F.xxhash64("doc.doc_id"))
+        .sortWithinPartitions("position").select("doc.*")
+    )
