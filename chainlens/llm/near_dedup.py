@@ -62,9 +62,8 @@ def _sets(words: int):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), pa.array(map(len, sets), pa.int64()),
                      pa.array((hashlib.blake2b(s.tobytes(), digest_size=16).hexdigest() for s in sets), pa.string()),
-                     pa.array([s[:SKETCH].view(np.int64) for s in sets], pa.list_(pa.int64())),
-                     pa.array((s.tobytes() for s in sets), pa.binary())],
-                    ["doc_id", "n_shingles", "mark", "sketch", "shingles"])
+                     pa.array([s[:SKETCH].view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                    ["doc_id", "n_shingles", "mark", "sketch"])
 
     return run
 
@@ -105,21 +104,22 @@ def links_within(sets: list[np.ndarray], threshold: float) -> list[tuple[int, in
     return found
 
 
-def _verify(threshold: float):
+def _verify(words: int, threshold: float):
     def close(ids, sets):
         return [(ids[a], ids[b]) for a, b in links_within(sets, threshold)] if len(ids) > 1 else []
 
     def run(batches):
-        """Rows arrive sorted by cell; one cell is held at a time."""
+        """Rows arrive sorted by cell; the sets of one cell are held at a time."""
         cell, ids, sets = None, [], []
         for batch in batches:
             found = []
-            for key, node, raw in zip(*(batch.column(c).to_pylist() for c in ("cell", "node", "shingles"))):
+            texts = batch.column("text").cast(pa.binary()).to_pylist()
+            for key, node, text in zip(batch.column("cell").to_pylist(), batch.column("node").to_pylist(), texts):
                 if key != cell:
                     found += close(ids, sets)
                     cell, ids, sets = key, [], []
                 ids.append(node)
-                sets.append(np.frombuffer(raw, np.uint64))
+                sets.append(shingle_hashes(text, words))
             yield _edges(found)
         yield _edges(close(ids, sets))
 
@@ -159,19 +159,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
     least ``threshold`` (in whole hundredths, compared exactly). ``component_id`` is the smallest
     ``doc_id`` reachable over links, and only that document is kept. A text of fewer words is one
     shingle. Null and empty texts have no shingles and stay by themselves, as do rows with a null
-    ``doc_id``, whose component is null. Rows that repeat a ``doc_id`` are judged by their own texts. An empty
+    ``doc_id``, whose component is null. Where a ``doc_id`` is repeated with other texts, it may tie their groups together. An empty
     table gives no rows; other columns are ignored.
     """
     spark = docs.sparkSession
     sets = stored(
         docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-            _sets(words), "doc_id long, n_shingles long, mark string, sketch array<long>, shingles binary"), "shingle-sets")
+            _sets(words), "doc_id long, n_shingles long, mark string, sketch array<long>"), "sketches")
     usable = sets.where("n_shingles > 0 and doc_id is not null")
     marks = stored(usable.groupBy("mark").agg(F.min("doc_id").alias("node")), "distinct-sets")
     nodes = stored(
         usable.select("doc_id", "mark", "n_shingles", "sketch")
         .join(marks.withColumnRenamed("mark", "m"), (F.col("mark") == F.col("m")) & (F.col("doc_id") == F.col("node")))
-        .dropDuplicates(["node", "mark"]).select("node", "mark", "n_shingles", "sketch"), "sketches")
+        .dropDuplicates(["node", "mark"]).select("node", "n_shingles", "sketch"), "nodes")
     groups = stored(_candidate_groups(nodes, threshold), "candidate-groups")
     sizes = stored(groups.groupBy(F.col("component").alias("c")).agg(F.count("*").alias("size")), "group-sizes")
     per_block = F.greatest(F.lit(BLOCK), F.least(F.lit(32 * BLOCK), F.col("size") / 32))
@@ -184,12 +184,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
                 F.concat_ws(":", "component", F.least("block", "other"), F.greatest("block", "other")).alias("cell"))
     )
     compared = (
-        usable.select(F.col("doc_id").alias("node"), "mark", "shingles")
+        docs.select(F.col("doc_id").cast("long").alias("node"), "text").where("text is not null")
         .join(cells, F.col("node") == F.col("n"))
         .repartition(shuffle_partitions(spark), "cell").sortWithinPartitions("cell")
-        .select("cell", "node", "shingles")
+        .select("cell", "node", "text")
     )
-    links = compared.mapInArrow(_verify(threshold), "a long, b long")
+    links = compared.mapInArrow(_verify(words, threshold), "a long, b long")
     linked = stored(connected_components(links), "components")
     named = stored(
         marks.select("mark", F.col("node").alias("n")).join(linked, F.col("n") == F.col("node"), "left")
