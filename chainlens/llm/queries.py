@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.llm import (
-    exact_dedup, language_id, language_model, mixing, near_dedup, packing, sharding, token_counts, vector_search,
+    exact_dedup, language_id, language_model, line_dedup, mixing, near_dedup, packing, sharding, token_counts, vector_search,
 )
 from chainlens.llm.common import read_table
 
@@ -67,3 +67,8 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document is under a language model learned from six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return language_model.score_texts(read_table(spark, root, "documents"), held_out)
+
+
+def duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Which lines repeat an earlier one but for small changes."""
+    return line_dedup.fuzzy_lines(read_table(spark, root, "documents"))
