@@ -21,33 +21,32 @@ BANDS, ROWS = 12, 3
 
 
 def _shingles(line: str) -> Column:
-    """Distinct character shingles; a shorter line is one shingle."""
+    """Character shingles in order; a shorter line is one shingle."""
     return F.when(F.length(line) <= SHINGLE, F.array(line)).otherwise(
-        F.array_distinct(F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))))
+        F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1)))
 
 
-def _similar(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The ``(a, b)`` pairs whose shingle sets reach the threshold."""
-    a, b = (lines.select(F.col("key").alias(f"k{x}"), F.col("line").alias(f"line_{x}")) for x in "ab")
-    both = F.size(F.array_intersect("set_a", "set_b"))
+    a, b = (sets.select(F.col("key").alias(f"k{x}"), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     return (
         pairs.join(a, F.col("a") == F.col("ka")).join(b, F.col("b") == F.col("kb"))
-        .select("a", "b", _shingles("line_a").alias("set_a"), _shingles("line_b").alias("set_b"))
-        .where(both >= threshold * (F.size("set_a") + F.size("set_b") - both)).select("a", "b")
+        .select("a", "b", (F.size("set_a") + F.size("set_b")).alias("both"), F.size(F.array_intersect("set_a", "set_b")).alias("shared"))
+        .where(F.col("shared") >= threshold * (F.col("both") - F.col("shared"))).select("a", "b")
     )
 
 
-def _links(banded: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
+def _links(banded: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Verified links that connect all similar lines of a band; ``banded`` has ``band`` and ``key``."""
     first = stored(banded.groupBy(F.col("band").alias("of")).agg(F.min("key").alias("first")), "first-lines")
     tied = banded.join(first, F.col("band") == F.col("of")).where("key <> first").select("band", "key", "first")
-    linked = stored(_similar(tied.select(F.col("key").alias("a"), F.col("first").alias("b")).distinct(), lines, threshold), "line-links")
+    linked = stored(_similar(tied.select(F.col("key").alias("a"), F.col("first").alias("b")).distinct(), sets, threshold), "line-links")
     # lines that match the first one are connected through it; each of the others meets the whole band
     left = stored(tied.join(linked, (F.col("key") == F.col("a")) & (F.col("first") == F.col("b")), "left_anti")
                   .select(F.col("band").alias("same"), F.col("key").alias("other")), "unmatched-lines")
     pairs = banded.join(left, F.col("band") == F.col("same")).where("key <> other").select(
         F.greatest("key", "other").alias("a"), F.least("key", "other").alias("b")).distinct()
-    return linked.union(_similar(pairs, lines, threshold))
+    return linked.union(_similar(pairs, sets, threshold))
 
 
 def fuzzy_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -72,7 +71,8 @@ def fuzzy_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     banded = stored(banded.join(shared, F.col("band") == F.col("b"), "left_semi"), "candidates")
     suspects = stored(
         split.join(banded.select(F.col("key").alias("k")).distinct(), F.col("key") == F.col("k"), "left_semi")
-        .groupBy("key").agg(F.min("line").alias("line")), "candidate-lines")
+        .groupBy("key").agg(F.min("line").alias("line"))
+        .select("key", F.array_distinct(F.transform(_shingles("line"), lambda x: F.xxhash64(x))).alias("shingles")), "candidate-lines")
     components = stored(connected_components(_links(banded, suspects, threshold)), "line-components")
     placed = stored(
         split.select("doc_id", "line_no", F.col("key").alias("line_key"))
