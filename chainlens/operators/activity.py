@@ -26,9 +26,9 @@ PAYOUT_TYPES = ("harvest_collect", "harvest_stop")
 HARVEST_TYPES = ("harvest_start", "harvest_collect", "harvest_stop")
 
 
-def _check(name: str, value: int, lo: int, hi: int) -> None:
-    if not lo <= value <= hi:
-        raise ValueError(f"{name} must be within {lo}..{hi}, got {value}")
+def _check(name: str, value: int, lo: int = 1, hi: int | None = None) -> None:
+    if value < lo or hi is not None and value > hi:
+        raise ValueError(f"{name} must be at least {lo}" + f" and at most {hi}" * (hi is not None) + f", got {value}")
 
 
 def _window(actions: DataFrame, as_of: str, days: int, lo_inclusive: bool = True, extra=None) -> DataFrame:
@@ -72,7 +72,7 @@ FROM w GROUP BY entity_id, action_type
 
 def operator_summary(actions: DataFrame, as_of: str = LOG_AS_OF, days: int = 28) -> DataFrame:
     """Per signer and type: count, plus the signer's total, distinct entities, first and last seen."""
-    _check("days", days, 1, 28)
+    _check("days", days)
     rows = _window(actions, as_of, days).withColumn("signer", signer())
     per_type = rows.groupBy("signer", "action_type").agg(F.count(F.lit(1)).alias("n"))
     # Distinct entities as a second aggregation over (signer, entity) pairs: both steps combine
@@ -105,7 +105,7 @@ FROM (SELECT signer, action_type, count(*) AS n FROM w GROUP BY ALL) t JOIN s US
 
 def action_mix(actions: DataFrame, as_of: str = LOG_AS_OF, days: int = 28) -> DataFrame:
     """Count and share of each action type in the window (share rounded half up to 2 places)."""
-    _check("days", days, 1, 28)
+    _check("days", days)
     counts = _window(actions, as_of, days).groupBy("action_type").agg(F.count(F.lit(1)).alias("n"))
     total = F.sum("n").over(Window.partitionBy())  # over a handful of type rows, not the facts
     return counts.select("action_type", "n", pct_half_up(F.col("n"), total).alias("pct"))
@@ -303,8 +303,8 @@ def _ranked(rows: DataFrame, order, limit: int, cols: list[str]) -> DataFrame:
 
 def entity_actions(actions: DataFrame, entity: str | None = None, as_of: str = LOG_AS_OF, days: int = 7, limit: int = 500) -> DataFrame:
     """One entity's actions in the window, newest first, capped at ``limit``."""
-    _check("days", days, 1, 28)
-    _check("limit", limit, 1, 2000)
+    _check("days", days)
+    _check("limit", limit)
     window = in_window("block_timestamp", days_before(as_of, days), ts(as_of))
     if entity is None:
         pick = most_active(actions, F.col("entity_id"), "entity_id")
@@ -327,7 +327,7 @@ ORDER BY block_number DESC, tx_index DESC, sub_index DESC, id DESC LIMIT 500
 
 def recent_actions(actions: DataFrame, limit: int = 100) -> DataFrame:
     """The newest actions overall, with no time filter."""
-    _check("limit", limit, 1, 2000)
+    _check("limit", limit)
     return _ranked(stored_actions(actions), _newest() + [F.desc("id")], limit, ["id", "action_type", "entity_id", "block_timestamp"])
 
 
@@ -341,8 +341,8 @@ FROM a ORDER BY block_number DESC, tx_index DESC, sub_index DESC, id DESC LIMIT
 
 def operator_timeline(actions: DataFrame, addr: str | None = None, as_of: str = LOG_AS_OF, days: int = 7, limit: int = 2000) -> DataFrame:
     """One signer's actions over the window, newest first, capped."""
-    _check("days", days, 1, 28)
-    _check("limit", limit, 1, 2000)
+    _check("days", days)
+    _check("limit", limit)
     window = in_window("block_timestamp", days_before(as_of, days), ts(as_of))
     if addr is None:
         pick = most_active(actions, signer(), "signer")
@@ -371,7 +371,7 @@ def operator_fleet(actions: DataFrame, as_of: str = LOG_AS_OF, days: int = 28) -
     that entity's raw rows to one task. The busiest entity has the most actions, ties to the
     smaller id; its share is rounded half up to 2 places. Payout sums paying collects and stops.
     """
-    _check("days", days, 1, 28)
+    _check("days", days)
     rows = _window(actions, as_of, days, extra=F.col("entity_id").isNotNull()).withColumn("signer", signer())
     paying = F.col("action_type").isin(list(PAYOUT_TYPES))
     pairs = rows.groupBy("signer", "entity_id").agg(
@@ -508,7 +508,7 @@ ITEM_USAGE_SQL = _item_usage_sql()
 
 def top_nodes(actions: DataFrame, as_of: str = LOG_AS_OF, days: int = 28, limit: int = 20) -> DataFrame:
     """Nodes by harvest starts in the window."""
-    _check("days", days, 1, 28)
+    _check("days", days)
     _check("limit", limit, 1, 200)
     rows = _window(actions, as_of, days, extra=(F.col("action_type") == "harvest_start") & F.col("node_id").isNotNull())
     return rows.groupBy("node_id").agg(F.count(F.lit(1)).alias("starts")).orderBy(F.desc("starts"), F.asc("node_id")).limit(limit)
@@ -529,7 +529,7 @@ def harvest_leaderboard(actions: DataFrame, entities: DataFrame, as_of: str = LO
     Only paying collects and stops count; unknown and NULL entities rank too. Labels are joined
     after the top-k, so the dimension join touches ``limit`` rows.
     """
-    _check("limit", limit, 1, 2000)
+    _check("limit", limit)
     rows = _window(
         actions, as_of, days, lo_inclusive=False,
         extra=F.col("action_type").isin(list(PAYOUT_TYPES)) & F.col("amount").isNotNull(),

@@ -13,8 +13,8 @@ from chainlens.operators.registry import deployment_history
 
 HEALTH_AS_OF = "2026-10-07 00:00:00"
 MAX_ROW_CAP = 10_000
-# Statements a read-only query may start with; anything else is refused before Spark sees it.
-READ_ONLY_START = re.compile(r"^\s*(SELECT|WITH|VALUES|TABLE|FROM)\b", re.IGNORECASE)
+# Parsed plan nodes of these kinds change data or settings, or are no query.
+NOT_A_QUERY = re.compile(r"Command|Insert|Create|Drop|Alter|Delete|Update|Merge|Replace(?!ment)|Truncate|Set(Catalog|Namespace|Variable)|Explain|Show|Describe|Cache|Refresh|Load|Compound")
 
 
 def ingest_health(actions: DataFrame, blocks: DataFrame, entities: DataFrame, probes: DataFrame,
@@ -66,19 +66,33 @@ def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
+def require_query(spark: SparkSession, text: str) -> None:
+    """Refuse a statement that is not one plain query. Spark only parses it here; nothing runs."""
+    try:
+        waiting = [spark._jsparkSession.sessionState().sqlParser().parsePlan(text)]
+    except Exception as error:
+        raise ValueError(f"not a single query: {str(error)[:200]}") from error
+    command = spark._jvm.java.lang.Class.forName("org.apache.spark.sql.catalyst.plans.logical.Command", True,
+                                                 spark._jvm.java.lang.Thread.currentThread().getContextClassLoader())
+    while waiting:
+        node = waiting.pop()
+        if command.isInstance(node) or NOT_A_QUERY.search(node.getClass().getSimpleName()):
+            raise ValueError(f"only a read-only query is accepted, not {node.nodeName()}")
+        children = node.children()
+        waiting += [children.apply(i) for i in range(children.size())]
+
+
 def adhoc_sql(spark: SparkSession, tables: dict[str, DataFrame], text: str, row_cap: int = 1000) -> DataFrame:
     """Run a user's read-only query over the given tables and views, capped at ``row_cap`` rows.
 
-    The result carries ``truncated``: whether more rows existed. Only statements that start as a
-    query are accepted; access control proper belongs to the storage layer.
+    The result carries ``truncated``: whether more rows existed. Only a single query that
+    writes nothing is accepted; access control proper belongs to the storage layer.
     """
     if not 1 <= row_cap <= MAX_ROW_CAP:
         raise ValueError(f"row_cap must be within 1..{MAX_ROW_CAP}")
-    body = re.sub(r"--[^\n]*|/\*.*?\*/", " ", text, flags=re.S).strip().rstrip(";")
-    if ";" in body or not READ_ONLY_START.match(body):
-        raise ValueError("only a single read-only query is accepted")
+    require_query(spark, text)
     register_views(spark, tables)
-    result = spark.sql(body).limit(row_cap + 1)
+    result = spark.sql(text).limit(row_cap + 1)
     w = Window.partitionBy()  # over at most row_cap + 1 rows
     marked = result.withColumn("_n", F.count(F.lit(1)).over(w)).withColumn("_i", F.monotonically_increasing_id())
     return marked.withColumn("truncated", F.col("_n") > row_cap).orderBy("_i").limit(row_cap).drop("_n", "_i")

@@ -40,10 +40,9 @@ class IngestResult:
 def decode_actions(raw_tx: DataFrame, abi: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Dispatch, decode, fan out and map raw transactions: (actions, dead letters, failures, dispatched)."""
     functions = reg.abi_function_table(abi)
-    small = reg.abi_is_small(abi)
-    dispatched = cut_lineage(reg.selector_dispatch(raw_tx, functions, small), "dispatched")
+    dispatched = cut_lineage(reg.selector_dispatch(raw_tx, functions), "dispatched")
     dead = reg.decode_dead_letters(dispatched)
-    decoded = dec.calldata_decode(dispatched, functions, small)
+    decoded = dec.calldata_decode(dispatched, functions)
     failures = decoded.filter(F.col("decode_status") != "ok").select(
         "tx_hash", "to_addr", "system_id", "selector", F.col("decode_status").alias("reason")
     )

@@ -16,33 +16,9 @@ from chainlens.functions.common import unix_to_ts
 
 SPLIT_BLOCK = 32_000_000
 ADDRESS = r"^0x[0-9a-fA-F]{40}$"
-# Tables derived from the registry or ABI entries are broadcast only under this many rows.
-MAX_BROADCAST_ROWS = 1_000_000
 LATEST_PROBE = -1  # grouping key of the probe taken at "latest" (no block number)
 
 
-def broadcast_bounded(df: DataFrame, small: bool | None = None, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only when the table is known to be small; otherwise leave the choice to AQE.
-
-    ``small`` is a bound the caller already proved from a source table (see :func:`abi_is_small`,
-    :func:`registry_is_small`); without it the table's own rows are counted.
-    """
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
-
-
-def abi_is_small(abi: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """Every ABI-derived table (functions, systems, entry points) has at most one row per ABI entry."""
-    return abi.limit(max_rows + 1).count() <= max_rows
-
-
-def registry_is_small(probes: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """The known-address map has at most one row per address listed in any probe."""
-    listed = probes.agg(F.sum(F.size("addresses")).alias("n")).first()["n"] or 0
-    return listed <= max_rows
-
-
 # ---------------------------------------------------------------- deployments
 
 
@@ -236,10 +212,10 @@ def known_addresses(probes: DataFrame) -> DataFrame:
     )
 
 
-def contract_match(blocks: DataFrame, probes: DataFrame, small: bool | None = None) -> DataFrame:
+def contract_match(blocks: DataFrame, probes: DataFrame) -> DataFrame:
     """Landed transactions sent to any address ever reported for a system, once per hash."""
     tx = block_range_scan(blocks).filter(F.col("to_addr").rlike(ADDRESS))
-    known = broadcast_bounded(known_addresses(probes), registry_is_small(probes) if small is None else small)
+    known = known_addresses(probes)
     return tx.join(known, F.lower(F.col("to_addr")) == F.col("address"), "inner").drop("address").dropDuplicates(["hash"])
 
 
@@ -293,9 +269,9 @@ def method_sig(raw: Column) -> Column:
     return F.when(F.length(raw) >= 4, F.concat(F.lit("0x"), F.lower(F.hex(F.substring(raw, 1, 4))))).otherwise(F.lit("0x"))
 
 
-def raw_tx_build(blocks: DataFrame, receipts: DataFrame, probes: DataFrame, small: bool | None = None) -> DataFrame:
+def raw_tx_build(blocks: DataFrame, receipts: DataFrame, probes: DataFrame) -> DataFrame:
     """Matched game transactions with decoded calldata bytes, selector, receipt status and gas."""
-    m = receipt_enrich(contract_match(blocks, probes, small), receipts)
+    m = receipt_enrich(contract_match(blocks, probes), receipts)
     raw = calldata(F.col("input"))
     return m.select(
         F.col("hash").alias("tx_hash"), "block_number", "block_timestamp", "tx_index", "from_addr", "to_addr",
@@ -341,7 +317,7 @@ def abi_function_table(abi: DataFrame) -> DataFrame:
 ABI_FUNCTION_TABLE_COLUMNS = ("system_id", "selector", "signature", "fn_name", "arg_types", "source")
 
 
-def selector_dispatch(raw_tx: DataFrame, functions: DataFrame, small: bool | None = None) -> DataFrame:
+def selector_dispatch(raw_tx: DataFrame, functions: DataFrame) -> DataFrame:
     """Find each matched transaction's function, or why not: unknown system, short calldata, unknown selector."""
     systems = functions.select("system_id").distinct().withColumn("_sys_known", F.lit(True))
     fns = functions.select(
@@ -349,9 +325,9 @@ def selector_dispatch(raw_tx: DataFrame, functions: DataFrame, small: bool | Non
         "arg_names", "source",
     )
     sel = F.concat(F.lit("0x"), F.lower(F.hex(F.substring("raw_calldata", 1, 4))))
-    j = raw_tx.join(broadcast_bounded(systems, small), "system_id", "left").withColumn("selector", sel)
+    j = raw_tx.join(systems, "system_id", "left").withColumn("selector", sel)
     j = j.join(
-        broadcast_bounded(fns, small), (F.col("system_id") == F.col("_fsys")) & (F.col("selector") == F.col("_sel")), "left"
+        fns, (F.col("system_id") == F.col("_fsys")) & (F.col("selector") == F.col("_sel")), "left"
     ).drop("_fsys")
     outcome = (
         F.when(F.col("_sys_known").isNull(), "unknown_system")

@@ -42,6 +42,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     path = tempfile.mkdtemp(prefix="chainlens-")
     sc.setCheckpointDir(path)
     spark.conf.set("spark.checkpoint.dir", path)

@@ -92,6 +92,14 @@ def test_bounds_are_checked(spark):
         op.entity_summary(actions, days=29)
     with pytest.raises(ValueError):
         op.top_nodes(actions, limit=201)
+    with pytest.raises(ValueError):
+        op.recent_actions(actions, limit=0)
+
+
+def test_long_windows_and_many_rows_are_served(spark):
+    actions = _window_rows(spark)
+    assert op.action_mix(actions, days=90).count() > 0
+    assert op.recent_actions(actions, limit=5000).count() > 0
 
 
 def test_gap_median_is_upper(spark):

@@ -91,13 +91,19 @@ def test_adhoc_sql_cap_and_refusal(spark, sf001):
     assert len(capped) == 5 and all(r.truncated for r in capped)
     whole = op.adhoc_sql(spark, views, "-- types\nSELECT DISTINCT action_type FROM actions", row_cap=1000).collect()
     assert whole and not any(r.truncated for r in whole)
-    for bad in ("DROP TABLE actions", "SELECT 1; DROP TABLE actions", "CREATE TABLE x AS SELECT 1"):
+    for bad in ("DROP TABLE actions", "SELECT 1; DROP TABLE actions", "CREATE TABLE x AS SELECT 1",
+                "WITH x AS (SELECT 1 AS a) INSERT OVERWRITE DIRECTORY '/tmp/never-written' USING parquet SELECT * FROM x",
+                "FROM actions INSERT OVERWRITE DIRECTORY '/tmp/never-written' USING parquet SELECT id", "SET a=b", "SHOW TABLES"):
         with pytest.raises(ValueError):
             op.adhoc_sql(spark, views, bad)
     with pytest.raises(ValueError):
         op.adhoc_sql(spark, views, "SELECT 1", row_cap=10_001)
 
 
+def test_adhoc_sql_leaves_literals_alone(spark):
+    assert [r[0] for r in op.adhoc_sql(spark, {}, "SELECT 'a--b;/*c*/' -- a remark").collect()] == ["a--b;/*c*/"]
+
+
 def _files(path):
     import os
     return {os.path.join(d, f) for d, _, fs in os.walk(path) for f in fs if f.endswith(".parquet")}
