@@ -161,7 +161,10 @@ def _quantised(shares) -> np.ndarray:
 
 
 def _occurrences(batches):
-    """A row for each distinct word of a batch: its texts, how often each has it, and training uses."""
+    """A row for each distinct word of a batch: its texts, how often each has it, and training uses.
+
+    Every text has the end token, whose row also carries the documents' columns.
+    """
     for whole in batches:
         for at in range(0, whole.num_rows, 4096):
             batch = whole.slice(at, 4096)
@@ -176,11 +179,14 @@ def _occurrences(batches):
                     times.append(n)
                 if not held_out:
                     learned.update(counts)
+            ids, held = batch.column("doc_id"), batch.column("held_out").to_pylist()
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found, pa.binary()), pa.array([learned[w] for w in found], pa.int64()),
                  pa.array([r for r, _ in found.values()], pa.list_(pa.int64())),
-                 pa.array([t for _, t in found.values()], pa.list_(pa.int32()))],
-                ["word", "learned", "rows", "times"])
+                 pa.array([t for _, t in found.values()], pa.list_(pa.int32())),
+                 pa.array([ids.to_pylist() if w == END else None for w in found], pa.list_(ids.type)),
+                 pa.array([held if w == END else None for w in found], pa.list_(pa.bool_()))],
+                ["word", "learned", "rows", "times", "ids", "held"])
 
 
 def _spelled(batches):
@@ -223,10 +229,12 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     no rows, other columns are ignored.
     """
     spark = docs.sparkSession
-    rows = stored(docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
-                  .withColumn("row", F.monotonically_increasing_id()), "texts")
-    found = stored(rows.select("row", "text", "held_out").mapInArrow(
-        _occurrences, "word binary, learned long, rows array<long>, times array<int>"), "word-occurrences")
+    rows = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text").withColumn(
+        "row", F.monotonically_increasing_id())
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    found = stored(rows.mapInArrow(
+        _occurrences, f"word binary, learned long, rows array<long>, times array<int>, ids array<{kind}>, held array<boolean>"),
+        "word-occurrences")
     counts = stored(found.groupBy("word").agg(F.sum("learned").alias("count")), "word-counts")
     known = counts.where("count > 0")
     total, kinds = known.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
@@ -246,11 +254,12 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     words = stored(counts.mapInArrow(judged, "w binary, count long, log_p double"), "word-scores")
     base = F.log10((F.col("count") + 1) / F.lit(float(total + kinds + 1)))
     sums = (
-        found.join(words, F.col("word") == F.col("w"))
+        found.select("word", "rows", "times").join(words, F.col("word") == F.col("w"))
         .select(F.explode(F.arrays_zip("rows", "times")).alias("use"), "count", "log_p", base.alias("base"))
         .groupBy(F.col("use.rows").alias("of"))
         .agg(F.sum("use.times").alias("n_tokens"), F.sum(F.when(F.col("count") > 0, F.col("use.times")).otherwise(0)).alias("n_known"),
              F.sum(F.col("use.times") * F.col("base")).alias("base_score"), F.sum(F.col("use.times") * F.col("log_p")).alias("score"))
     )
-    return rows.select("row", "doc_id", "held_out").join(sums, F.col("row") == F.col("of")).select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+    texts = found.where(F.col("ids").isNotNull()).select(F.explode(F.arrays_zip("rows", "ids", "held")).alias("text"))
+    return texts.join(sums, F.col("text.rows") == F.col("of")).select(
+        F.col("text.ids").alias("doc_id"), F.col("text.held").alias("held_out"), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
