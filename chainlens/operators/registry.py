@@ -148,6 +148,10 @@ FROM h GROUP BY system_id
 
 def block_range_scan(blocks: DataFrame, lo: int | None = None, hi: int | None = None) -> DataFrame:
     """Every landed transaction of blocks lo..hi (inclusive), once per (block, hash)."""
+    return _landed_transactions(blocks, lo, hi).dropDuplicates(["block_number", "hash"])
+
+
+def _landed_transactions(blocks: DataFrame, lo: int | None = None, hi: int | None = None) -> DataFrame:
     b = blocks
     if lo is not None:
         b = b.filter(F.col("number") >= lo)
@@ -159,7 +163,7 @@ def block_range_scan(blocks: DataFrame, lo: int | None = None, hi: int | None =
         F.col("t.hash").alias("hash"), F.col("t.transactionIndex").alias("tx_index"),
         F.col("t.from").alias("from_addr"), F.col("t.to").alias("to_addr"), F.col("t.input").alias("input"),
         F.col("t.gasPrice").alias("gas_price"),
-    ).dropDuplicates(["block_number", "hash"])
+    )
 
 
 BLOCK_RANGE_SCAN_SQL = """
@@ -214,7 +218,8 @@ def known_addresses(probes: DataFrame) -> DataFrame:
 
 def contract_match(blocks: DataFrame, probes: DataFrame) -> DataFrame:
     """Landed transactions sent to any address ever reported for a system, once per hash."""
-    tx = block_range_scan(blocks).filter(F.col("to_addr").rlike(ADDRESS))
+    # other contracts' traffic goes before repeated deliveries are removed, so it is never shuffled
+    tx = _landed_transactions(blocks).filter(F.col("to_addr").rlike(ADDRESS))
     known = known_addresses(probes)
     return tx.join(known, F.lower(F.col("to_addr")) == F.col("address"), "inner").drop("address").dropDuplicates(["hash"])
 
