@@ -9,6 +9,8 @@ union-find, and the first line of each component stays.
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +20,33 @@ from chainlens.llm.components import connected_components
 SHINGLE = 8
 #: Lines of similarity 0.8 agree on a band with probability 0.51, so fewer than 1 in 5,000 pairs miss all 12.
 BANDS, ROWS = 12, 3
+#: Bands that share one hash function. XOR with a constant reorders its values, so each constant has a
+#: minimum of its own, at a fraction of the cost of another hash.
+TOGETHER = 3
+STRIDE = 64
+
+
+def _with_shingles(lines: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of ``lines`` and ``h``, the hash of a character shingle: a row per place in the line.
+
+    A line of fewer characters is one shingle. Lines are first cut into short overlapping parts, in
+    which a place is found quickly.
+    """
+    parts = F.when(F.length("line") <= SHINGLE, F.array("line")).otherwise(F.regexp_extract_all(
+        "line", F.lit(f"(?s)(?=(.{{{SHINGLE},{STRIDE + SHINGLE - 1}}})).{{1,{STRIDE}}}"), F.lit(1)))
+    places = F.sequence(F.lit(1), F.greatest(F.length("part") - (SHINGLE - 1), F.lit(1)))
+    return lines.select(*columns, F.explode(parts).alias("part")).select(*columns, "part", F.explode(places).alias("at")).select(
+        *columns, F.xxhash64(F.substring("part", F.col("at"), F.lit(SHINGLE))).alias("h"))
 
 
-def _shingles(line: str) -> Column:
-    """Character shingles in order; a shorter line is one shingle."""
-    return F.when(F.length(line) <= SHINGLE, F.array(line)).otherwise(
-        F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1)))
+def _minima() -> list[Column]:
+    """The signature of a group of rows with shingle hashes ``h``, as aggregates ``m0``, ``m1``, ..."""
+    masks = random.Random(1)
+    found = []
+    for i in range(BANDS * ROWS):
+        base = F.col("h") if i < TOGETHER * ROWS else F.xxhash64("h", F.lit(i // (TOGETHER * ROWS)))
+        found.append(F.min(base.bitwiseXOR(F.lit(masks.getrandbits(63)))).alias(f"m{i}"))
+    return found
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -61,18 +84,16 @@ def fuzzy_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     split = docs.where("text is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).withColumn(
         "line", F.lower(F.trim("line"))).withColumn("key", F.when(F.col("line") != "", F.xxhash64("line")))
     lines = split.where("key is not null").groupBy("key").agg(F.min("line").alias("line"))
-    h = F.xxhash64("shingle")
-    least = [F.min(F.xxhash64(h, F.lit(i))).alias(f"m{i}") for i in range(BANDS * ROWS)]
     bands = F.array(*[F.xxhash64(F.lit(i), *[f"m{i * ROWS + j}" for j in range(ROWS)]) for i in range(BANDS)])
     # the lines are already dealt out by key, so their signatures need no exchange
-    banded = stored(lines.select("key", F.explode(_shingles("line")).alias("shingle")).groupBy("key").agg(*least)
+    banded = stored(_with_shingles(lines, "key").groupBy("key").agg(*_minima())
                     .select("key", F.explode(bands).alias("band")), "bands")
     shared = stored(banded.groupBy(F.col("band").alias("b")).agg(F.count("*").alias("n")).where("n > 1").select("b"), "shared-bands")
     banded = stored(banded.join(shared, F.col("band") == F.col("b"), "left_semi"), "candidates")
     suspects = stored(
         split.join(banded.select(F.col("key").alias("k")).distinct(), F.col("key") == F.col("k"), "left_semi")
         .groupBy("key").agg(F.min("line").alias("line"))
-        .select("key", F.array_distinct(F.transform(_shingles("line"), lambda x: F.xxhash64(x))).alias("shingles")), "candidate-lines")
+        .transform(_with_shingles, "key").groupBy("key").agg(F.collect_set("h").alias("shingles")), "candidate-lines")
     components = stored(connected_components(_links(banded, suspects, threshold)), "line-components")
     placed = stored(
         split.select("doc_id", "line_no", F.col("key").alias("line_key"))
