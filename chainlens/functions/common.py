@@ -45,8 +45,14 @@ def seconds_half_up(start: Column, end: Column) -> Column:
 
 
 def money(col: Column) -> Column:
-    """A decimal uint text as an exact integer; NULL when absent or wider than 38 digits."""
-    return col.try_cast(MONEY)
+    """A decimal uint text as an exact integer; NULL when absent or not a number.
+
+    A number of more than 38 digits fits no exact type. It is an error, since leaving it out would make
+    totals too low without a sign.
+    """
+    value = col.try_cast(MONEY)
+    too_wide = value.isNull() & (F.length(col) > 38) & col.rlike("^[0-9]+$")
+    return F.when(too_wide, F.raise_error(F.concat(F.lit("amount of more than 38 digits: "), col)).cast(MONEY)).otherwise(value)
 
 
 def pct_half_up(n: Column, total: Column) -> Column:

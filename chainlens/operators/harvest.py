@@ -399,11 +399,14 @@ LIQUIDATION_MATRIX_SQL = _liquidation_matrix_sql()
 
 
 def harvest_stays(actions: DataFrame) -> DataFrame:
-    """Stays per entity: each start, its collects, payout, and how and when it ended."""
+    """Stays per entity: each start, its collects, payout, and how and when it ended.
+
+    A start without an entity begins no stay, but it ends the one before it under its harvest id.
+    """
     rows = _with_bucket(stored_actions(actions))
-    starts = rows.filter(
-        (F.col("action_type") == "harvest_start") & F.col("harvest_id").isNotNull() & F.col("entity_id").isNotNull()
-    ).withColumn("_key", F.col("harvest_id"))
+    begun = rows.filter((F.col("action_type") == "harvest_start") & F.col("harvest_id").isNotNull()).withColumns(
+        {"_key": F.col("harvest_id"), "start_id": F.when(F.col("entity_id").isNotNull(), F.col("id"))})
+    starts = begun.filter(F.col("entity_id").isNotNull())
     ev = rows.filter(F.col("action_type").isin("harvest_collect", "harvest_stop", "harvest_liquidate")).withColumn(
         "_key",
         F.coalesce(
@@ -412,8 +415,8 @@ def harvest_stays(actions: DataFrame) -> DataFrame:
             .otherwise(F.get_json_object("metadata_json", "$.harvest_id")),
         ),
     )
-    m = latest_before(ev, starts.withColumn("start_id", F.col("id")), "_key", chain_order()[:3], ["start_id"])
-    belong = m.filter(F.col("match").isNotNull()).select(
+    m = latest_before(ev, begun, "_key", chain_order()[:3], ["start_id"])
+    belong = m.filter(F.col("match.start_id").isNotNull()).select(
         F.col("match.start_id").alias("start_id"), "action_type", "amount", "block_timestamp",
         F.struct(*chain_order()[:3]).alias("_o"),
     )
@@ -428,7 +431,7 @@ def harvest_stays(actions: DataFrame) -> DataFrame:
         F.coalesce(F.col("_collect_pay"), F.lit(0)) + F.coalesce(end_pay, F.lit(0))
     )
     return starts.select(
-        F.col("id").alias("start_id"), "entity_id", "node_id", F.col("block_timestamp").alias("started_at")
+        "start_id", "entity_id", "node_id", F.col("block_timestamp").alias("started_at")
     ).join(per, "start_id", "left").select(
         "start_id", "entity_id", "node_id", "started_at",
         F.coalesce(F.col("collects"), F.lit(0)).cast("bigint").alias("collects"),
@@ -527,7 +530,7 @@ HARVEST_STAYS_SQL = f"""
 WITH a AS ({STORED_ACTIONS_SQL}),
 s AS (SELECT id AS start_id, entity_id, node_id, block_timestamp AS started_at, harvest_id AS k, {_POS} AS pos,
              lead({_POS}) OVER (PARTITION BY harvest_id ORDER BY {_POS}) AS next_pos
-      FROM a WHERE action_type = 'harvest_start' AND harvest_id IS NOT NULL AND entity_id IS NOT NULL),
+      FROM a WHERE action_type = 'harvest_start' AND harvest_id IS NOT NULL),
 e AS (SELECT action_type, amount, block_timestamp, {_POS} AS pos,
              coalesce(harvest_id, CASE WHEN action_type = 'harvest_liquidate'
                                        THEN json_extract_string(metadata_json, '$.victim_harvest_id')
@@ -545,6 +548,7 @@ SELECT s.start_id, s.entity_id, s.node_id, s.started_at, coalesce(g.collects, 0)
        CASE g.en.t WHEN 'harvest_stop' THEN 'stop' WHEN 'harvest_liquidate' THEN 'liquidated' END AS end_kind,
        g.en.ts AS ended_at
 FROM s LEFT JOIN g ON g.start_id = s.start_id
+WHERE s.entity_id IS NOT NULL
 """
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chainlens.functions.codec import encode_arguments
 from chainlens.functions.keccak import keccak256
-from chainlens.operators import ingest, payouts
+from chainlens.operators import decode, ingest, payouts
 from chainlens.sources.tables import SCHEMAS, Tables
 
 WORLD = "0x00000000000000000000000000000000000000aa"
@@ -126,6 +126,21 @@ def test_actions_round_trip(landed):
     assert len(rows) == 10
 
 
+def test_other_functions_fill_no_action_columns(spark):
+    arg = ("arg0", "address", "305419896", None)
+    rows = [("0xb1", 0, fn, "system.creature.level", [arg]) for fn in ("transferOwnership", "executeTyped")]
+    fanned = spark.createDataFrame(
+        [(*r, 1, None, 0, "0xf00", 1) for r in rows],
+        "tx_hash string, sub_index int, call_fn string, system_id string, "
+        "args array<struct<name: string, type: string, value: string, items: array<string>>>, "
+        "block_number long, block_timestamp timestamp_ntz, tx_index int, from_addr string, status int")
+    got = {json.loads(r.metadata_json)["fn"]: r for r in decode.action_field_map(fanned, decode.rules_frame(spark)).collect()}
+    moved, levelled = got["transferOwnership"], got["executeTyped"]
+    assert moved.action_type == levelled.action_type == "lvlup"
+    assert moved.entity_id is None and json.loads(moved.metadata_json)["arg0"] == "305419896"
+    assert levelled.entity_id == "305419896" and "arg0" not in json.loads(levelled.metadata_json)
+
+
 def test_dead_letters(landed):
     dead = {r.tx_hash: (r.reason, r.selector) for r in landed.dead_letters.collect()}
     assert dead == {"0xa9": ("unknown_selector", "0xdeadbeef"), "0xaa": ("unknown_system", "0x12")}

@@ -197,7 +197,9 @@ def test_harvest_stays_brute_force(spark, table_root):
 
     open_stay, stays = {}, {}
     for r in rows:
-        if r.action_type == "harvest_start" and r.harvest_id and r.entity_id:
+        if r.action_type == "harvest_start" and r.harvest_id and not r.entity_id:
+            open_stay.pop(r.harvest_id, None)
+        elif r.action_type == "harvest_start" and r.harvest_id:
             open_stay[r.harvest_id] = r.id
             stays[r.id] = dict(entity=r.entity_id, node=r.node_id, collects=0, pay=None, end=None)
         elif r.action_type in ("harvest_collect", "harvest_stop", "harvest_liquidate"):
@@ -224,6 +226,19 @@ def test_harvest_stays_brute_force(spark, table_root):
         assert (g.end_kind, g.ended_at) == (s["end"] or (None, None)), sid
 
 
+def test_start_without_entity_ends_the_stay_before(spark):
+    actions = make_actions(spark, [
+        ("0x1:0", 1, 900, "harvest_start", "7", "3", None, "h", None),
+        ("0x2:0", 2, 800, "harvest_collect", "7", "3", "10", "h", None),
+        ("0x3:0", 3, 700, "harvest_start", None, "3", None, "h", None),
+        ("0x4:0", 4, 600, "harvest_stop", "7", "3", "99", "h", None),
+        ("0x5:0", 5, 500, "harvest_start", "7", "4", None, "h", None),
+        ("0x6:0", 6, 400, "harvest_stop", "7", "4", "5", "h", None),
+    ])
+    got = {r.start_id: (r.collects, r.payout, r.end_kind) for r in op.harvest_stays(actions).collect()}
+    assert got == {"0x1:0": (1, 10, None), "0x5:0": (0, 5, "stop")}
+
+
 def test_node_stay_stats_brute_force(spark, table_root):
     import math
     from decimal import Decimal
