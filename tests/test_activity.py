@@ -142,3 +142,14 @@ def test_payout_quantiles_rank_error(spark, table_root):
         hi = sum(x <= r.value for x in xs)
         assert hi > lo, "the value must be one of the amounts"
         assert lo - 0.01 * n <= r.q * n <= hi + 0.01 * n, (r, lo, hi, n)
+
+
+def test_amount_too_wide_to_sum_is_an_error(spark):
+    from pyspark.sql import functions as F
+
+    from chainlens.functions.common import money
+
+    amounts = spark.createDataFrame([("9" * 38,), (None,), ("x" * 40,)], "amount string")
+    assert [r[0] for r in amounts.select(money(F.col("amount"))).collect()] == [10**38 - 1, None, None]
+    with pytest.raises(Exception, match="more than 38 digits"):
+        spark.createDataFrame([("9" * 39,)], "amount string").select(money(F.col("amount"))).collect()
