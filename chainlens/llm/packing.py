@@ -9,6 +9,7 @@ sequence, and only the very last one needs padding.
 from __future__ import annotations
 
 import os
+import string
 from array import array
 from functools import lru_cache
 
@@ -23,7 +24,9 @@ LENGTH = 2048
 #: Written after each document's own ids.
 END_ID = 1
 DIMENSIONS, BITS = 4, 8
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
+#: An apostrophe may belong to the letters around it.
+CLOSING_SIGNS = string.punctuation.replace("'", "")
 _HASHED = 1 << 12
 
 
@@ -72,29 +75,56 @@ def curve_keys(documents: list[np.ndarray]) -> np.ndarray:
 class WordTokens:
     """Token ids of texts as the tokenizer gives them, remembered per word.
 
-    The tokenizer must lower-case texts and never merge across spaces, as one whose words carry an
-    end mark does; then the ids of a text are those of its words in turn.
+    The tokenizer must lower-case texts and never merge across spaces, nor letters with the signs
+    behind them, as one whose words carry an end mark does. Then the ids of a text are those of its
+    words in turn, and a word's closing signs are spelt apart from it.
     """
 
     def __init__(self, spec: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(spec)
+        self.tokenizer, self.unnormalised = Tokenizer.from_str(spec), Tokenizer.from_str(spec)
+        self.unnormalised.normalizer = None  # does nothing to lower-case ASCII words
+        self.bar, = self.tokenizer.encode("|", add_special_tokens=False).ids
         self.ids: dict[str, bytes] = {}
 
+    def _spell(self, words: list[str]) -> None:
+        """Remember the ids of words, many to a call with bars between them."""
+        barred = [w for w in words if "|" in w]
+        for at in range(0, len(barred), 5000):
+            found = self.tokenizer.encode_batch_fast(part := barred[at:at + 5000], add_special_tokens=False)
+            self.ids.update((w, array("I", e.ids).tobytes()) for w, e in zip(part, found))
+        for ascii_only, tokenizer in ((True, self.unnormalised), (False, self.tokenizer)):
+            plain = [w for w in words if w.isascii() == ascii_only and "|" not in w]
+            for at in range(0, len(plain), 1000):
+                line = " | ".join(part := plain[at:at + 1000]) + " |"
+                found, = tokenizer.encode_batch_fast([line.lower() if ascii_only else line], add_special_tokens=False)
+                ids = np.array(found.ids, np.uint32)
+                raw, start = ids.tobytes(), 0
+                for word, end in zip(part, np.flatnonzero(ids == self.bar).tolist(), strict=True):
+                    self.ids[word] = raw[4 * start:4 * end]
+                    start = end + 1
+
     def _learn(self, words: set[str]) -> None:
         if len(self.ids) > REMEMBERED_WORDS:
             self.ids.clear()
-        new = list(words.difference(self.ids))
-        for at in range(0, len(new), 5000):
-            found = self.tokenizer.encode_batch_fast(part := new[at:at + 5000], add_special_tokens=False)
-            self.ids.update((w, array("I", e.ids).tobytes()) for w, e in zip(part, found))
+        whole, closed = set(), []
+        for word in words.difference(self.ids):
+            stem = word.rstrip(CLOSING_SIGNS)
+            if stem != word and stem.lower()[-1:].isalpha() and "<|" not in word:  # which may open a special string
+                closed.append((word, stem, word[len(stem):]))
+                whole.update(closed[-1][1:])
+            else:
+                whole.add(word)
+        self._spell(list(whole.difference(self.ids)))
+        self.ids.update((word, self.ids[stem] + self.ids[signs]) for word, stem, signs in closed)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
-        # a final sigma is no special case to the tokenizer, and its special strings are not lower-cased
-        texts = [(t if "<|" in t else t.replace("\u03a3", "\u03c3").lower()).replace("\n", " ").split(" ") for t in texts]
+        # a final sigma is no special case to the tokenizer, its special strings are not lower-cased, and a
+        # dotted capital I takes its accents before it is
+        texts = [(t if "<|" in t or "\u0130" in t else t.replace("\u03a3", "\u03c3").lower()).replace("\n", " ").split(" ") for t in texts]
         self._learn(set().union(*texts))
         return [b"".join(map(self.ids.__getitem__, words)) for words in texts]
 

@@ -30,7 +30,7 @@ def test_equal_documents_share_a_place():
 
 @needs_tokenizer
 def test_round_trip(spark):
-    texts = ["One two three.", None, "", "long words " * 3000, "it's <|endoftext|> É", "copy of a text", "copy of a text"]
+    texts = ["One two three.", None, "", "long words " * 3000, "it's <|endoftext|> É", "Stop!!! a|b, (x)... B=\u0130- 'tis' \u0130\u0338.", "copy of a text", "copy of a text"]
     rows = [(i, t, 0) for i, t in enumerate(texts)] + [(None, "no id", 0)] + [(50 + i, "some more text " * (i % 40), 0) for i in range(400)]
     out = pack_along_curve(spark.createDataFrame(rows, "doc_id long, text string, offset long"), PATH, 256).collect()
     tokenizer = Tokenizer.from_file(PATH)
