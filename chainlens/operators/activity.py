@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainlens.functions.common import MONEY, days_before, money, pct_half_up, ts, ts_to_unix
+from chainlens.functions.common import MONEY, days_before, micros_between, money, pct_half_up, ts, ts_to_unix
 from chainlens.operators.actions import (
     LATEST_ENTITIES_SQL,
     STORED_ACTIONS_SQL,
@@ -752,3 +752,31 @@ def payout_quantiles_approx(actions: DataFrame, quantiles=(0.5, 0.9, 0.99), accu
     return agg.select(
         "action_type", "n", F.posexplode(qs).alias("i", "q"), "vals"
     ).select("action_type", "q", "n", F.col("vals")[F.col("i")].cast(MONEY).alias("value"))
+
+
+def signer_sessions(actions: DataFrame) -> DataFrame:
+    """Per signer: how many sessions it had and their exact median length in seconds.
+
+    A gap of over 30 minutes starts a new session. Actions in the same half hour of the clock always
+    belong together, so each half hour is summed up first; a busy signer then has at most 48 rows a day.
+    """
+    rows = stored_actions(actions).filter(F.col("block_timestamp").isNotNull())
+    micros = micros_between(ts("1970-01-01 00:00:00"), F.col("block_timestamp"))
+    half_hour = 1_800_000_000
+    spans = rows.select(signer().alias("signer"), micros.alias("_at")).groupBy(
+        "signer", F.floor(F.col("_at") / half_hour).alias("_slot")).agg(F.min("_at").alias("_from"), F.max("_at").alias("_to"))
+    in_time = Window.partitionBy("signer").orderBy("_slot")
+    opens = F.coalesce(F.col("_from") - F.lag("_to").over(in_time) > half_hour, F.lit(True))
+    numbered = spans.withColumn("_opens", opens.cast("int")).withColumn("_session", F.sum("_opens").over(in_time))
+    lengths = numbered.groupBy("signer", "_session").agg((F.max("_to") - F.min("_from")).alias("_length"))
+    return lengths.groupBy("signer").agg(
+        F.count(F.lit(1)).alias("sessions"), (F.percentile("_length", F.lit(0.5)) / 1_000_000).alias("median_session_seconds"))
+
+
+SIGNER_SESSIONS_SQL = f"""
+WITH a AS (SELECT lower(from_addr) AS signer, block_timestamp AS t FROM ({STORED_ACTIONS_SQL}) WHERE block_timestamp IS NOT NULL),
+g AS (SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY signer ORDER BY t) <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens FROM a),
+s AS (SELECT signer, t, sum(opens) OVER (PARTITION BY signer ORDER BY t ROWS UNBOUNDED PRECEDING) AS n FROM g),
+l AS (SELECT signer, n, epoch_us(max(t)) - epoch_us(min(t)) AS us FROM s GROUP BY 1, 2)
+SELECT signer, count(*) AS sessions, median(us) / 1e6 AS median_session_seconds FROM l GROUP BY 1
+"""

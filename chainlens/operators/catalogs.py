@@ -184,11 +184,12 @@ def node_room_check(nodes: DataFrame, rooms: DataFrame) -> DataFrame:
     """Nodes lacking a room of the same index and name, and rooms lacking such a node.
 
     ``rooms`` has ``room_index`` and ``name``; a room known only by its index (``name`` NULL)
-    matches a node of that index. Both sides are catalog-sized, so Spark broadcasts them by measured size.
+    matches a node of that index. Case and outer spaces of names don't count. Both sides are catalog-sized, so Spark broadcasts them by measured size.
     """
     n = nodes.select(F.col("node_index").alias("n_idx"), F.col("name").alias("n_name"))
-    r = rooms.select(F.col("room_index").alias("r_idx"), F.col("name").alias("r_name"))
-    same = (F.col("n_idx") == F.col("r_idx")) & (F.col("r_name").isNull() | (F.col("n_name") == F.col("r_name")))
+    r = rooms.select(F.col("room_index").alias("r_idx"), F.col("name").alias("r_name")).distinct()
+    same = (F.col("n_idx") == F.col("r_idx")) & (
+        F.col("r_name").isNull() | (F.lower(F.trim("n_name")) == F.lower(F.trim("r_name"))))
     no_room = n.join(r, same, "left_anti").select(
         F.lit("node_without_room").alias("issue"), F.col("n_idx").alias("index"), F.col("n_name").alias("name"))
     no_node = r.join(n, same, "left_anti").select(

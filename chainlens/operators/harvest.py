@@ -614,7 +614,9 @@ def stitch_entities(rows: DataFrame, key_map: DataFrame) -> DataFrame:
     """
     one = resolve_keys(key_map).withColumnRenamed("harvest_id", "_key")
     needs = F.col("entity_id").isNull() & F.col("action_type").isin("harvest_stop", "harvest_collect")
-    joined = rows.withColumn("_key", F.when(needs, harvest_key())).join(one, "_key", "left")
+    # rows that need nothing get a key of their own that matches none, so that they spread over all tasks
+    key = F.coalesce(F.when(needs, harvest_key()), F.concat(F.lit("none:"), "id"))
+    joined = rows.withColumn("_key", key).join(one, "_key", "left")
     stitched = needs & F.col("_found").isNotNull()
     return joined.withColumn("stitched", stitched).withColumn(
         "entity_id", F.when(F.col("stitched"), F.col("_found")).otherwise(F.col("entity_id"))

@@ -352,3 +352,25 @@ def decode_dead_letters(dispatched: DataFrame) -> DataFrame:
 
 def unknown_selector_summary(dead_letters: DataFrame) -> DataFrame:
     return dead_letters.groupBy("system_id", "selector", "reason").agg(F.count(F.lit(1)).alias("failures"))
+
+
+def gas_costs(raw_tx: DataFrame) -> DataFrame:
+    """Per signer and system: transactions, how many were reverted or have no known fee, and fees in wei."""
+    fee = F.col("gas_used").cast("decimal(19,0)") * F.col("gas_price_wei").cast("decimal(19,0)")
+    rows = raw_tx.select(F.lower("from_addr").alias("signer"), "system_id", (F.col("status") == 0).alias("_reverted"), fee.alias("_fee"))
+    nothing = F.lit(0).cast("decimal(38,0)")
+    return rows.groupBy("signer", "system_id").agg(
+        F.count(F.lit(1)).alias("transactions"), F.count_if("_reverted").alias("reverted"),
+        F.count_if(F.col("_fee").isNull()).alias("unpriced"),
+        F.coalesce(F.sum("_fee").cast("decimal(38,0)"), nothing).alias("fee_wei"),
+        F.coalesce(F.sum(F.when(F.col("_reverted"), F.col("_fee"))).cast("decimal(38,0)"), nothing).alias("reverted_fee_wei"),
+    )
+
+
+GAS_COSTS_SQL = f"""
+WITH r AS (SELECT lower(from_addr) AS signer, system_id, status, gas_used::HUGEINT * gas_price_wei AS fee FROM ({RAW_TX_BUILD_SQL}))
+SELECT signer, system_id, count(*) AS transactions, count(*) FILTER (status = 0) AS reverted,
+       count(*) FILTER (fee IS NULL) AS unpriced, coalesce(sum(fee), 0)::DECIMAL(38,0) AS fee_wei,
+       coalesce(sum(fee) FILTER (status = 0), 0)::DECIMAL(38,0) AS reverted_fee_wei
+FROM r GROUP BY 1, 2
+"""

@@ -122,3 +122,8 @@ def daily_entities_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def payout_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     return op.payout_quantiles_approx(Tables(spark, root).actions)
+
+
+def signer_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions per signer: many long ones point to a script, few short ones to a person."""
+    return op.signer_sessions(Tables(spark, root).actions)

@@ -55,11 +55,9 @@ def catalog_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def node_room_check(spark: SparkSession, root: str) -> DataFrame:
-    """The node catalog against the rooms entities moved to (a move names a room index)."""
+    """The node catalog against the map's rooms."""
     t = Tables(spark, root)
-    moves = t.actions.filter(F.col("action_type") == "move").select(F.col("node_id").try_cast("int").alias("room_index"))
-    rooms = moves.filter(F.col("room_index").isNotNull()).distinct().withColumn("name", F.lit(None).cast("string"))
-    return cat.node_room_check(_nodes(t), rooms)
+    return cat.node_room_check(_nodes(t), t.room_catalog)
 
 
 # ---------------------------------------------------------------- dimension

@@ -68,9 +68,24 @@ def entity_build_patch(spark: SparkSession, root: str) -> DataFrame:
 def entity_refresh(spark: SparkSession, root: str, mode: str = "incremental") -> DataFrame:
     t = Tables(spark, root)
     skills, items = _effects(t)
-    dimension, _ = op.entity_refresh(
+    dimension, report = op.entity_refresh(
         t.actions, t.entities, t.state_reads, t.components, t.account_reads, skills, items, mode
     )
+    _store(spark, report, "refresh-reports")
     return _store(spark, dimension, "entities")
 
 
+
+
+def refresh_report(spark: SparkSession, root: str) -> DataFrame:
+    """What an incremental and a full refresh have to read, and how many of those reads are good."""
+    t = Tables(spark, root)
+    partial, full = (
+        op.refresh_report(op.refresh_worklist(t.actions, t.entities, mode), t.state_reads, mode) for mode in ("incremental", "full"))
+    return partial.unionByName(full)
+
+
+def entity_history(spark: SparkSession, root: str) -> DataFrame:
+    """When each entity changed its name, owner account or level."""
+    t = Tables(spark, root)
+    return op.entity_history(t.entities, t.state_reads)

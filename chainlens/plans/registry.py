@@ -98,3 +98,9 @@ def decode_dead_letters(spark: SparkSession, root: str) -> DataFrame:
 
 def unknown_selector_summary(spark: SparkSession, root: str) -> DataFrame:
     return op.unknown_selector_summary(op.decode_dead_letters(_dispatched(Tables(spark, root))))
+
+
+def gas_costs(spark: SparkSession, root: str) -> DataFrame:
+    """What each signer paid for calls of each system, and the part lost on reverted ones."""
+    t = Tables(spark, root)
+    return op.gas_costs(op.raw_tx_build(t.blocks, t.receipts, t.registry_probes))

@@ -147,6 +147,7 @@ SCHEMAS: dict[str, T.StructType] = {
         "exclusion", "description")]),
     "node_catalog": T.StructType([T.StructField(n, T.StringType()) for n in (
         "index", "name", "status", "drops", "affinity", "level_limit", "yield_index", "scav_cost")]),
+    "room_catalog": T.StructType([T.StructField("room_index", T.LongType()), T.StructField("name", T.StringType())]),
 }
 
 TABLES = tuple(SCHEMAS)

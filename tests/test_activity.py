@@ -35,6 +35,7 @@ CASES = {
     "top_harvest_counts": (lambda t: op.top_harvest_counts(t.actions, t.entities), op.TOP_HARVEST_COUNTS_SQL),
     "null_coverage": (lambda t: op.null_coverage(t.actions), op.NULL_COVERAGE_SQL),
     "entity_universe": (lambda t: op.entity_universe(t.actions), op.ENTITY_UNIVERSE_SQL),
+    "signer_sessions": (lambda t: op.signer_sessions(t.actions), op.SIGNER_SESSIONS_SQL),
     "daily_activity": (lambda t: op.daily_activity(t.actions), op.DAILY_ACTIVITY_SQL),
 }
 

@@ -189,3 +189,14 @@ def test_catalog_csv_reader_keeps_quotes_tabs_and_line_breaks(spark):
     }
     with pytest.raises(ValueError):
         read_catalog_csv(spark, folder, "actions")
+
+
+def test_nodes_and_rooms_match_by_index_and_name(spark):
+    # Made-up places: one matches but for case and spaces, one was renamed, one room has no node.
+    nodes = spark.createDataFrame([(1, "Misty Pond"), (2, "Old Gate"), (3, "Cave")], "node_index int, name string")
+    rooms = spark.createDataFrame([(1, " MISTY POND"), (2, "New Gate"), (2, "New Gate"), (3, None), (4, "Attic")],
+                                  "room_index bigint, name string")
+    from chainlens.operators.catalogs import node_room_check
+
+    assert sorted(tuple(r) for r in node_room_check(nodes, rooms).collect()) == [
+        ("node_without_room", 2, "Old Gate"), ("room_without_node", 2, "New Gate"), ("room_without_node", 4, "Attic")]

@@ -35,6 +35,7 @@ CASES = {
     "receipt_enrich": (
         lambda t: op.receipt_enrich(op.contract_match(t.blocks, t.registry_probes), t.receipts).selectExpr(
             "hash AS tx_hash", "status", "gas_used", "has_receipt"), op.RECEIPT_ENRICH_SQL),
+    "gas_costs": (lambda t: op.gas_costs(op.raw_tx_build(t.blocks, t.receipts, t.registry_probes)), op.GAS_COSTS_SQL),
     "raw_tx_build": (lambda t: op.raw_tx_build(t.blocks, t.receipts, t.registry_probes), op.RAW_TX_BUILD_SQL),
 }
 
