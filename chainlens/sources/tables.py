@@ -150,7 +150,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "room_catalog": T.StructType([T.StructField("room_index", T.LongType()), T.StructField("name", T.StringType())]),
 }
 
-TABLES = tuple(SCHEMAS)
+#: The tables of an export. The list of rooms comes from outside and is only read.
+TABLES = tuple(name for name in SCHEMAS if name != "room_catalog")
 
 
 def table_path(root: str, name: str) -> str:
