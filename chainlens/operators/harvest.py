@@ -56,7 +56,8 @@ def liquidation_victims(actions: DataFrame, where: Column | None = None, only: D
     ``only`` (a frame of ``entity_id``) keeps the victims among those entities; their harvest ids
     are found first, so the liquidation side is cut to those keys before any shuffle.
     """
-    rows = stored_actions(actions, where)
+    kinds = F.col("action_type").isin("harvest_start", "harvest_liquidate")
+    rows = stored_actions(actions, kinds if where is None else kinds & where)
     liq = rows.filter((F.col("action_type") == "harvest_liquidate") & F.col("harvest_id").isNotNull()).select(
         "id", "block_timestamp", F.col("entity_id").alias("killer_entity_id"), "harvest_id"
     )
