@@ -184,7 +184,12 @@ def identify_languages(docs: DataFrame, folds: int = 5) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows in which no language can be recognised, all columns kept."""
+    """``docs`` without the rows in which no language can be recognised, all columns kept.
+
+    When no row has a language to learn, only null texts and texts without a letter are dropped.
+    """
     model = learn_languages(docs)
+    if not model.families.classes:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.select(F.struct(*docs.columns).alias("doc"), predicted_language(model).alias("found")).where(
         F.col("found.lang_pred") != UNKNOWN).select("doc.*")

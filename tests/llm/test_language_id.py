@@ -24,3 +24,9 @@ def test_odd_rows(spark):
     assert kept.columns == df.columns and kept.count() == len(rows) - 3
     assert identify_languages(df.limit(0)).collect() == []
     assert {r.lang_pred for r in identify_languages(df.where("lang is null")).collect()} == {"und"}
+
+
+def test_without_any_language_to_learn_only_unreadable_texts_go(spark):
+    rows = [(1, "the of and", None), (2, "это слово", None), (3, None, None), (4, "", None), (5, "12 + 34!", None)]
+    kept = keep_identified(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert kept.columns == ["doc_id", "text", "lang"] and {r.doc_id for r in kept.collect()} == {1, 2}
