@@ -15,7 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.llm.common import running_totals, stored
@@ -144,9 +144,9 @@ def _tokenised(spec: str):
                 batch = whole.slice(at, 256)
                 ids = [i + end for i in tokens.encode([t or "" for t in batch.column("text").to_pylist()])]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array(curve_keys([np.frombuffer(i, np.uint32) for i in ids])),
+                    [batch.column("doc_id"), batch.column("segment"), pa.array(curve_keys([np.frombuffer(i, np.uint32) for i in ids])),
                      pa.array((len(i) // 4 for i in ids), pa.int64()), pa.array(ids, pa.binary())],
-                    ["doc_id", "curve", "doc_tokens", "ids"])
+                    ["doc_id", "segment", "curve", "doc_tokens", "ids"])
 
     return run
 
@@ -171,7 +171,7 @@ def _cut(length: int):
     return run
 
 
-def pack_along_curve(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
+def pack_along_curve(docs: DataFrame, tokenizer: str, length: int = LENGTH, segment: Column | None = None) -> DataFrame:
     """Cut the documents' tokens, in curve order, into sequences of ``length``.
 
     Returns one row per piece: ``doc_id, start, length, doc_tokens, sequence_id, offset, ids``.
@@ -180,19 +180,23 @@ def pack_along_curve(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> D
     a null or empty text is a single token. ``tokenizer`` is the path of a ``tokenizers`` JSON file
     on the driver. Documents of equal content lie next to each other; repeated rows and null ids
     are packed one by one. An empty table gives no rows, and other columns are ignored.
+
+    With a ``segment``, documents are packed in the order of its values as text, and the curve orders
+    only those of one segment. So an order that an earlier step chose stays in force.
     """
     with open(os.path.expanduser(tokenizer), encoding="utf-8") as f:
         spec = f.read()
     kind = docs.schema["doc_id"].dataType.simpleString()
     tokenised = stored(
-        docs.select("doc_id", "text").mapInArrow(_tokenised(spec), f"doc_id {kind}, curve long, doc_tokens long, ids binary")
+        docs.select("doc_id", "text", (F.lit("") if segment is None else segment.cast("string")).alias("segment"))
+        .mapInArrow(_tokenised(spec), f"doc_id {kind}, segment string, curve long, doc_tokens long, ids binary")
         .withColumn("row", F.monotonically_increasing_id()),
         "token-ids",
     )
     # only the keys are sorted; the ids move once, to meet their places
     ahead = running_totals(
-        tokenised.select(F.col("row").alias("of"), "curve", F.xxhash64("doc_id").alias("tie"), "doc_tokens"),
-        ["curve", "tie", "of"], {"ahead": F.col("doc_tokens")},
+        tokenised.select(F.col("row").alias("of"), "segment", "curve", F.xxhash64("doc_id").alias("tie"), "doc_tokens"),
+        ["segment", "curve", "tie", "of"], {"ahead": F.col("doc_tokens")},
     ).select("of", "ahead")
     return tokenised.join(ahead, F.col("row") == F.col("of")).select("doc_id", "ahead", "doc_tokens", "ids").mapInArrow(
         _cut(length), f"doc_id {kind}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")

@@ -34,8 +34,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into sequences of 2,048 tokens; ``ids`` holds each piece's token ids."""
-    return packing.pack_along_curve(docs, tokenizer_path("word_bpe_49k.json"))
+    """Cut the documents into sequences of 2,048 tokens; ``ids`` holds each piece's token ids.
+
+    The files of a mixture are numbered in its order. Each is a segment, so the sequences follow the
+    target weights from file to file and the content only inside one.
+    """
+    file = F.regexp_extract(F.input_file_name(), "[^/]*$", 0)
+    return packing.pack_along_curve(docs, tokenizer_path("word_bpe_49k.json"), segment=file)
 
 
 STAGES = [

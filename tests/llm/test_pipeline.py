@@ -28,3 +28,15 @@ def test_stages_keep_columns_and_take_effect(spark, data_dir, folder, tmp_path):
             ids = {r.doc_id for r in docs.collect()}
     assert left[0] > left[1] > left[2] > left[3] == left[4]
     assert {r.doc_id for r in docs.select("doc_id").distinct().collect()} == ids
+
+
+@needs_tokenizer
+def test_sequences_follow_the_mixture(spark, tmp_path):
+    rows = [(i, f"{'apple pear plum' if i % 2 else 'iron zinc lead'} {i} " * 40, "fruit" if i % 2 else "metal") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    corpus_pipeline.mix(spark, docs, "").write.parquet(str(tmp_path / "mixed"))
+    packed = corpus_pipeline.pack(spark, spark.read.parquet(str(tmp_path / "mixed")), "").where("start = 0").collect()
+    packed.sort(key=lambda r: (r.sequence_id, r.offset))
+    files = {r.doc_id: r.file for r in spark.read.parquet(str(tmp_path / "mixed")).selectExpr("doc_id", "input_file_name() AS file").collect()}
+    order = [files[r.doc_id] for r in packed]
+    assert len(set(order)) > 1 and order == sorted(order)
