@@ -5,57 +5,57 @@ Block k of a source with weight w may not run before slot floor(k / w) and must
 ceil((k + 1) / w). Taking the released block with the earliest deadline in every slot meets all
 deadlines, so after any number of slots each source is less than one block away from its target.
 
-Weights are whole slots of a fixed period, so the schedule repeats. It is worked out once for a
-period, and a join gives each block of any corpus its slot.
+Releases and deadlines come from the exact weights over the whole run, so no rounding adds up. The
+timetable has one entry for each block, and a join gives each block its slot.
 """
 
 from __future__ import annotations
 
 import heapq
+from array import array
+from fractions import Fraction
 from itertools import accumulate
+from math import lcm
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.llm.common import running_totals, shuffle_partitions, stored
 
 BLOCK_BYTES = 256 << 10
-PERIOD = 1000
-
-
-def whole_slots(weights: dict, period: int) -> dict:
-    """Split ``period`` slots by weight: at least one each, the rest by largest remainder."""
-    total = sum(weights.values())
-    spare = period - len(weights)
-    if spare < 0:
-        raise ValueError(f"{len(weights)} sources don't fit a period of {period} slots")
-    share = {s: spare * w / total for s, w in weights.items()}
-    slots = {s: 1 + int(x) for s, x in share.items()}
-    left = period - sum(slots.values())
-    for s in sorted(share, key=lambda s: (int(share[s]) - share[s], str(s)))[:left]:
-        slots[s] += 1
-    return slots
-
-
-def schedule(slots: dict) -> list[tuple[str, int, int]]:
-    """One period in order: (source, number of the block within the period, deadline)."""
-    period = sum(slots.values())
-    released = [[] for _ in range(period)]
-    for source, n in slots.items():
-        for k in range(n):
-            released[k * period // n].append((-(-(k + 1) * period // n), str(source), source, k))
-    out, ready = [], []
-    for now in range(period):
-        for block in released[now]:
-            heapq.heappush(ready, block)
-        deadline, _, source, k = heapq.heappop(ready)
-        out.append((source, k, deadline))
-    return out
+
+
+def schedule(weights: list[float], blocks: list[int]) -> tuple[array, array, array]:
+    """Slots of all blocks of a run, in order: number of the source, of its block, and of the slot.
+
+    Source i has ``blocks[i]`` blocks. Slots that only a source that has run out would use stay empty.
+    """
+    exact = [Fraction(w) for w in weights]
+    unit = lcm(*(w.denominator for w in exact))
+    parts = [int(w * unit) for w in exact]
+    whole = sum(parts)
+    waiting = [(0, i, 0) for i, n in enumerate(blocks) if n]  # the next block of each source, by release
+    ready: list[tuple[int, int, int]] = []  # by deadline
+    found, now = (array("q"), array("q"), array("q")), 0
+    while waiting or ready:
+        if not ready:
+            now = max(now, waiting[0][0])
+        while waiting and waiting[0][0] <= now:
+            _, i, k = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(k + 1) * whole // parts[i]), i, k))
+        _, i, k = heapq.heappop(ready)
+        for column, value in zip(found, (i, k, now)):
+            column.append(value)
+        if k + 1 < blocks[i]:
+            heapq.heappush(waiting, ((k + 1) * whole // parts[i], i, k + 1))
+        now += 1
+    return found
 
 
 def mix_sources(
     docs: DataFrame, weights: dict[str | None, float] | None = None, temperature: float = 0.7,
-    block_bytes: int = BLOCK_BYTES, period: int = PERIOD,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The place of every row of ``docs`` in a mixture of its sources.
 
@@ -82,25 +82,21 @@ def mix_sources(
         weights = {s: n ** temperature for s, n in supply.items()}
     elif missing := [s for s in supply if not weights.get(s, 0) > 0]:
         raise ValueError(f"no positive weight for the sources {missing[:5]}")
-    slots = whole_slots({s: weights[s] for s in supply}, max(period, 10 * len(supply))) if supply else {}
-    length = sum(slots.values())
-    timetable = spark.createDataFrame(
-        [(s, k, at) for at, (s, k, _) in enumerate(schedule(slots))], "s string, t long, at long"
-    )
     placed = running_totals(rows, ["source", "shuffled", "row"], {"ahead": F.col("size")})
     order = sorted(supply, key=lambda s: (s is not None, s or ""))  # as Spark sorts them
     ahead = accumulate((supply[s] for s in order), initial=0)
+    total = sum(weights[s] for s in order)
     sources = spark.createDataFrame(
-        [(s, slots[s], start) for s, start in zip(order, ahead)], "s string, turns long, start long")
+        [(s, i, weights[s] / total, start) for i, (s, start) in enumerate(zip(order, ahead))],
+        "s string, number int, weight double, start long")
+    times = schedule([weights[s] for s in order], [-(-supply[s] // block_bytes) for s in order])
+    timetable = spark.createDataFrame(pa.table([pa.array(memoryview(c), pa.int64()) for c in times], ["of", "k", "slot"]))
     blocks = (
         placed.join(sources, F.col("source").eqNullSafe(F.col("s"))).drop("s")
         .withColumn("block", F.floor((F.col("ahead") - F.col("start")) / block_bytes))
-        .withColumn("turn", F.col("block") % F.col("turns"))
     )
-    timed = blocks.join(
-        timetable, F.col("source").eqNullSafe(F.col("s")) & (F.col("turn") == F.col("t"))
-    ).select("doc_id", "source", (F.col("turns") / F.lit(max(length, 1))).alias("weight"), "block",
-             (F.floor(F.col("block") / F.col("turns")) * length + F.col("at")).alias("slot"), "shuffled", "row")
+    timed = blocks.join(timetable, (F.col("number") == F.col("of")) & (F.col("block") == F.col("k"))).select(
+        "doc_id", "source", "weight", "block", "slot", "shuffled", "row")
     return running_totals(timed, ["slot", "shuffled", "row"], {"position": F.lit(1)}).select(
         "doc_id", "source", "weight", "block", "slot", "position")
 

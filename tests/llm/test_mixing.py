@@ -4,21 +4,33 @@ from collections import Counter
 
 import pytest
 
-from chainlens.llm.mixing import mix_sources, schedule, whole_slots
+from chainlens.llm.mixing import mix_sources, schedule
 
 SCHEMA = "doc_id long, text string, source string, slot string"
 
 
-@pytest.mark.parametrize("weights", [{"a": 1}, {"a": 5, "b": 3, "c": 2}, {None: 1, "b": 1, "c": 997}, {str(i): i * i for i in range(1, 40)}])
-def test_schedule_stays_within_one_block(weights):
-    slots = whole_slots(weights, 1000)
+@pytest.mark.parametrize("weights", [
+    [1], [5, 3, 2], [1, 1, 997], [i * i for i in range(1, 40)], [0.999] + [0.0001] * 10, [0.2029] + [0.7971 / 19] * 19])
+def test_schedule_stays_within_one_block_of_the_exact_weights(weights):
+    slots, total = 20_000, sum(weights)
     done = Counter()
-    plan = schedule(slots)
-    for now, (source, k, deadline) in enumerate(plan, 1):
-        assert k == done[source] and now <= deadline
+    for now, (source, k, slot) in enumerate(zip(*schedule(weights, [slots] * len(weights))), 1):
+        assert k == done[source] and slot == now - 1
         done[source] += 1
-        assert all(abs(done[s] - now * n / 1000) < 1 for s, n in slots.items())
-    assert done == slots
+        assert all(abs(done[s] - now * w / total) < 1 + 1e-6 for s, w in enumerate(weights))
+        if now == slots:
+            break
+
+
+def test_slots_of_a_source_that_ran_out_stay_empty():
+    assert list(map(list, schedule([1, 1], [1, 3]))) == [[0, 1, 1, 1], [0, 0, 1, 2], [0, 1, 2, 4]]
+
+
+def test_weight_is_the_exact_target(spark):
+    weights = {"main": 0.999} | {f"s{i}": 0.0001 for i in range(10)}
+    rows = [(i, "x", s, None) for i, s in enumerate(weights)]
+    out = mix_sources(spark.createDataFrame(rows, SCHEMA), weights).collect()
+    assert {r.source: r.weight for r in out} == pytest.approx({s: w / 1.0 for s, w in weights.items()}, rel=1e-9)
 
 
 def test_every_row_once_and_in_proportion(spark):
