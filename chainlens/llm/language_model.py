@@ -2,36 +2,42 @@
 
 A word's probability is its discounted share of the training tokens plus its part of the mass the
 discounts set free. That part follows the spelling: byte n-grams of the distinct training words, with
-interpolated absolute discounting. The n-grams lie in a trie of compact read-only levels. Each level
-keeps the next byte, quantised probabilities, and Elias-Fano coded pointers to the children; a lookup
-follows the context down and searches for the next byte among the successors of that context only.
+interpolated absolute discounting.
 
-All words less likely than one part in (training tokens + distinct words + 1), such as random keys, are
-one type that has this share, so a single odd string can't outweigh the rest of a text.
+The trie keeps every n-gram. Spark counts and sorts the n-grams of each length, and its
+tasks write them, a key range each, to flat files in the shared checkpoint folder. The files hold the last
+symbols, the counts, and Elias-Fano coded pointers to the children. Scoring tasks map them into memory, so
+neither the driver nor a task has to hold a model.
 
-Words are scored once each, where their counts meet, and the results are summed back by document.
+All words less likely than one part in (training tokens + distinct words + 1), such as
+random keys, are one type that has this share, so a single odd string can't outweigh the rest of a text.
 """
 
 from __future__ import annotations
 
+import os
 from collections import Counter
-from dataclasses import dataclass
+from functools import cached_property
+from hashlib import blake2b
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.llm.common import stored
+from chainlens.llm.common import running_totals, stored
+from chainlens.session import scratch_path
 
-ORDER = 6
+#: Bytes in an n-gram of spellings.
+BYTES = 6
 DISCOUNT = 0.6
-#: An n-gram is kept when it holds at least this share of its level's occurrences; rarer ones back
-#: off. No level can then have more than 1 / RARE entries, whatever the size of the corpus.
-RARE = 1e-6
 #: The token that ends a text, spelled with a byte that no word contains.
 END = b"\n"
-_STEP = 16 / 65535  # probabilities are kept as 16-bit steps of log10
+#: Symbols around the bytes of a word: before it, after it, and to fill up its last n-grams.
+WORD_START, WORD_END, WORD_PAD = 256, 257, 258
+REMEMBERED_WORDS = 1_000_000
+_BLOCK = 1 << 20  # pointers in one Elias-Fano sequence
 
 
 class EliasFano:
@@ -64,158 +70,235 @@ class EliasFano:
             low |= (self.low[bit >> 3].astype(np.int64) >> (bit & 7) & 1) << b
         return (at - i << self.shift) | low
 
+    def save(self, path: str) -> None:
+        for name in ("low", "upper", "ones"):
+            np.save(f"{path}-{name}.npy", getattr(self, name))
+        np.save(f"{path}-shift.npy", self.shift)
+
+    @classmethod
+    def mapped(cls, path: str) -> EliasFano:
+        """A saved sequence, of which only the parts that are read come into memory."""
+        self = cls.__new__(cls)
+        for name in ("low", "upper", "ones"):
+            setattr(self, name, np.load(f"{path}-{name}.npy", mmap_mode="r"))
+        self.shift = int(np.load(f"{path}-shift.npy"))
+        return self
+
 
 _SELECT = np.array([([b for b in range(8) if x >> b & 1] + [0] * 8)[:8] for x in range(256)])
 
 
-@dataclass
-class Level:
-    """All n-grams of one length, sorted: last byte, log10 probability and back-off, first child."""
+def shared_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder for files to map, which needs a checkpoint folder that is mounted on all machines."""
+    url = urlparse(scratch_path(spark, purpose))
+    if url.scheme not in ("", "file"):
+        raise ValueError(f"the model's files can't be mapped from {url.scheme}://; set spark.checkpoint.dir to a mounted folder")
+    os.makedirs(url.path)
+    return url.path
 
-    last: np.ndarray
-    log_p: np.ndarray
-    back_off: np.ndarray
-    children: EliasFano
 
+class FlatFile:
+    """An array in a shared file, whose places any task can fill."""
 
-class SpellingModel:
-    """Byte n-gram trie over words; each word is led by a space and ended by one."""
-
-    def __init__(self, grams: list[dict[bytes, int]]):
-        """``grams[k]`` has the counts of the kept n-grams of k + 1 bytes."""
-        seen = sum(grams[0].values())
-        free = min(1.0, DISCOUNT * len(grams[0]) / seen) if seen else 1.0
-        self.unseen = np.log10(free / 256)
-        p = {g: max(c - DISCOUNT, 0) / seen + free / 256 for g, c in grams[0].items()}
-        back: dict[bytes, float] = {}
-
-        def shorter(g: bytes) -> float:
-            """Probability of the last byte of ``g`` after the rest of it, from shorter n-grams."""
-            scale = 1.0
-            while g and g not in p:
-                scale *= back.get(g[:-1], 1.0)
-                g = g[1:]
-            return scale * (p[g] if g else free / 256)
-
-        self.levels, here = [], sorted(grams[0])
-        for deeper in [*grams[1:], {}]:
-            following, used, fan = Counter(), Counter(), Counter()
-            below = sorted(g for g in deeper if g[:-1] in p)
-            for g, c in deeper.items():
-                following[g[:-1]] += c
-            for g in below:
-                used[g[:-1]] += deeper[g] - DISCOUNT
-                fan[g[:-1]] += 1
-            back |= {g: 1 - used[g] / following[g] if fan[g] else 1.0 for g in here}
-            self.levels.append(Level(
-                np.array([g[-1] for g in here], np.uint8), _quantised(p[g] for g in here), _quantised(back[g] for g in here),
-                EliasFano(np.cumsum([0, *(fan[g] for g in here)]))))
-            p |= {g: (deeper[g] - DISCOUNT) / following[g[:-1]] + back[g[:-1]] * shorter(g[1:]) for g in below}
-            here = below
-
-    def _child(self, depth: int, node: np.ndarray, byte: np.ndarray) -> np.ndarray:
-        """Number of the child with a given last byte, or -1; node -1 is no node, depth 0 the root."""
-        if depth == 0:
-            first, end = np.zeros(len(node), np.int64), np.full(len(node), len(self.levels[0].last))
-        else:
-            pointers, at = self.levels[depth - 1].children, np.maximum(node, 0)
-            first, end = pointers[at], pointers[at + 1]
-            end = np.where(node < 0, first, end)
-        last, low, high = self.levels[depth].last, first, end
-        while (low < high).any():
+    def __init__(self, path: str, size: int, largest: int | float):
+        self.path, self.size = path, size
+        self.dtype = np.dtype(float) if isinstance(largest, float) else np.min_scalar_type(largest)
+        with open(path, "wb") as f:
+            f.truncate(max(size, 1) * self.dtype.itemsize)
+
+    def __getstate__(self):
+        return {k: self.__dict__[k] for k in ("path", "size", "dtype")}
+
+    @cached_property
+    def values(self) -> np.ndarray:
+        return np.memmap(self.path, self.dtype, "r")[:self.size].view(np.ndarray)
+
+
+def _fill(rows: DataFrame, place: str, files: dict[str, FlatFile]) -> None:
+    """Write columns of ``rows`` to files, each row at its ``place``."""
+
+    def write(batches):
+        out = {name: np.memmap(f.path, f.dtype, "r+") for name, f in files.items()}
+        for batch in batches:
+            at = batch.column(place).to_numpy()
+            for name, to in out.items():
+                to[at] = batch.column(name).to_numpy()
+        for to in out.values():
+            to.flush()
+        yield from ()
+
+    rows.select(place, *files).mapInArrow(write, "done int").collect()
+
+
+class Level:
+    """All n-grams of one length, sorted: last symbol, count, and the place of the first child."""
+
+    def __init__(self, folder: str, rows: DataFrame, last: str, below: int):
+        """``rows`` has ``place, seen, child`` and the ``last`` symbol; the next level has ``below`` entries."""
+        size, most, symbol, once, twice = rows.agg(
+            F.count("*"), F.coalesce(F.max("seen"), F.lit(0)), F.coalesce(F.max(last), F.lit(0)),
+            F.count_if(F.col("seen") == 1), F.count_if(F.col("seen") == 2)).first()
+        self.size, self.folder = size, folder
+        self.discount = (once + 1) / (once + 2 * twice + 2)
+        os.makedirs(folder)
+        self.last = FlatFile(f"{folder}/last", size, symbol)
+        self.count = FlatFile(f"{folder}/count", size, most)
+        files = {"last": self.last, "seen": self.count}
+        if below:
+            files["child"] = child = FlatFile(f"{folder}/child", size, below)
+        _fill(rows.withColumn("last", F.col(last)), "place", files)
+        if below:
+            self._encode(rows.sparkSession, child, below)
+            os.remove(child.path)
+
+    def _encode(self, spark: SparkSession, child: FlatFile, below: int) -> None:
+        def encode(batches):
+            for batch in batches:
+                for block in batch.column("id").to_pylist():
+                    values = child.values[block * _BLOCK:(block + 1) * _BLOCK + 1].astype(np.int64)
+                    if len(values) <= _BLOCK:
+                        values = np.append(values, below)
+                    np.save(f"{self.folder}/{block}-first.npy", values[0])
+                    EliasFano(values - values[0]).save(f"{self.folder}/{block}")
+            yield from ()
+
+        blocks = -(-self.size // _BLOCK)
+        spark.range(0, blocks, 1, min(blocks, 1000)).mapInArrow(encode, "done int").collect()
+
+    def __getstate__(self):
+        return {k: v for k, v in self.__dict__.items() if k != "pointers"}
+
+    @cached_property
+    def pointers(self) -> list[tuple[int, EliasFano]]:
+        return [(int(np.load(f"{self.folder}/{b}-first.npy")), EliasFano.mapped(f"{self.folder}/{b}")) for b in range(-(-self.size // _BLOCK))]
+
+    def children(self, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First child of each node and the end of its children; node -1 has none."""
+        first, end = np.zeros(len(node), np.int64), np.zeros(len(node), np.int64)
+        block = np.where(node < 0, -1, node // _BLOCK)
+        for b in np.unique(block[block >= 0]):
+            mine = np.flatnonzero(block == b)
+            start, pointers = self.pointers[b]
+            first[mine], end[mine] = start + pointers[node[mine] % _BLOCK], start + pointers[node[mine] % _BLOCK + 1]
+        return first, end
+
+    def find(self, symbol: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Place of each symbol between two places, or -1."""
+        out = np.full(len(symbol), -1)
+        asked = np.flatnonzero(first < end)
+        low, high, symbol, last = first[asked], end[asked], symbol[asked], self.last.values
+        for _ in range(int((high - low).max(initial=0)).bit_length()):
             middle = low + high >> 1
-            right = (low < high) & (last[np.minimum(middle, len(last) - 1)] < byte)
-            low, high = np.where(right, middle + 1, low), np.where(right | (low >= high), high, middle)
-        hit = (low < end) & (last[np.minimum(low, len(last) - 1)] == byte)
-        return np.where(hit, low, -1)
+            right = (low < high) & (last[np.minimum(middle, self.size - 1)] < symbol)
+            low, high = np.where(right, middle + 1, low), np.where(right, high, np.minimum(high, middle))
+        hit = (low < end[asked]) & (last[np.minimum(low, self.size - 1)] == symbol) if self.size else low < 0
+        out[asked[hit]] = low[hit]
+        return out
+
+
+class Trie:
+    """Every n-gram of up to ``order`` symbols with its count."""
+
+    def __init__(self, grams: DataFrame, order: int, purpose: str):
+        """``grams`` has a row for each use of an n-gram of full length: ``g0, g1, ...``."""
+        folder = shared_folder(grams.sparkSession, purpose)
+        keys = [f"g{i}" for i in range(order)]
+        rows = grams.groupBy(*keys).agg(F.count("*").alias("seen")).withColumn("fan", F.lit(0))
+        self.levels: list[Level] = []
+        for n in range(order, 0, -1):
+            rows = running_totals(rows, keys[:n], {"place": F.lit(1), "child": F.col("fan")})
+            self.levels.insert(0, Level(f"{folder}/{n}", rows, keys[n - 1], self.levels[0].size if self.levels else 0))
+            rows = rows.groupBy(*keys[:n - 1]).agg(F.sum("seen").alias("seen"), F.count("*").alias("fan"))
+
+    def shares(self, symbols: np.ndarray, share: np.ndarray) -> np.ndarray:
+        """Probability of each symbol after those before it; ``share`` is the one without context."""
+        level = self.levels[0]
+        node = level.find(symbols, np.zeros(len(symbols), np.int64), np.full(len(symbols), level.size))
+        for deeper in self.levels[1:]:
+            context = np.concatenate([[-1], node[:-1]])
+            first, end = level.children(context)
+            node = deeper.find(symbols, first, end)
+            known, hit = np.flatnonzero(end > first), node >= 0
+            seen = np.zeros(len(symbols))
+            seen[hit] = deeper.count.values[node[hit]] - deeper.discount
+            share = share.copy()
+            share[known] = (seen[known] + deeper.discount * (end - first)[known] * share[known]) / level.count.values[context[known]]
+            level = deeper
+        return share
+
+
+def _laid_out(flat: np.ndarray, lengths: np.ndarray, start: int, tail: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Sequences in a row, each between a start symbol and a tail, and the places of the starts."""
+    wide = lengths + 1 + len(tail)
+    at = np.cumsum(wide) - wide
+    out = np.empty(wide.sum(), np.int64)
+    out[np.arange(len(flat)) + np.repeat(at + 1 - np.cumsum(lengths) + lengths, lengths)] = flat
+    out[at] = start
+    for i, symbol in enumerate(tail, 1):
+        out[at + lengths + i] = symbol
+    return out, at
+
+
+def _grams(symbols: np.ndarray, order: int, pad: int) -> pa.RecordBatch:
+    """The n-grams that begin at each symbol but the pads."""
+    begin = np.flatnonzero(symbols != pad)
+    return pa.RecordBatch.from_arrays([pa.array(symbols[begin + i]) for i in range(order)], [f"g{i}" for i in range(order)])
+
+
+def _gram_columns(order: int) -> str:
+    return ", ".join(f"g{i} long" for i in range(order))
+
+
+def _bytes_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(b"".join(words), np.uint8), np.array([len(w) for w in words], np.int64)
+
+
+class SpellingModel:
+    """Byte n-grams of the distinct ``word`` values of a table."""
+
+    def __init__(self, words: DataFrame):
+        def spelled(batches):
+            for batch in batches:
+                text, _ = _laid_out(*_bytes_of(batch.column("word").to_pylist()), WORD_START, [WORD_END] + [WORD_PAD] * (BYTES - 1))
+                yield _grams(text, BYTES, WORD_PAD)
+
+        self.trie = Trie(words.select("word").mapInArrow(spelled, _gram_columns(BYTES)), BYTES, "spellings")
 
     def score(self, words: list[bytes]) -> np.ndarray:
         """log10 probability of each word's spelling, its end included."""
         if not words:
             return np.zeros(0)
-        text = np.frombuffer(b"".join(b" " + w + b" " for w in words), np.uint8)
-        lengths = np.array([len(w) + 2 for w in words])
-        start = np.repeat(np.cumsum(lengths) - lengths, lengths)
-        place = np.arange(len(text))
-        asked = place[place > start]
-        out = np.full(len(asked), np.nan)
-        owed = np.zeros(len(asked))
-        for k in range(len(self.levels) - 1, -1, -1):  # the longest context first
-            open_ = np.flatnonzero(np.isnan(out) & (asked - k >= start[asked]))
-            at = asked[open_]
-            node = np.zeros(len(at), np.int64)
-            for d in range(k):
-                node = self._child(d, node, text[at - k + d])
-            context = node
-            node = self._child(k, node, text[at])
-            hit = node >= 0
-            out[open_[hit]] = owed[open_[hit]] - self.levels[k].log_p[node[hit]] * _STEP
-            missed = ~hit & (context >= 0) & (k > 0)
-            owed[open_[missed]] -= self.levels[k - 1].back_off[context[missed]] * _STEP
-        out = np.where(np.isnan(out), owed + self.unseen, out)
-        return np.bincount(np.repeat(np.arange(len(words)), lengths - 1), out, len(words))
-
-
-def _quantised(shares) -> np.ndarray:
-    return np.round(np.clip(-np.log10(np.fromiter(shares, float)), 0, 16) / _STEP).astype(np.uint16)
-
-
-def _occurrences(batches):
-    """A row for each distinct word of a batch: its texts, how often each has it, and training uses.
-
-    Every text has the end token, whose row also carries the documents' columns.
-    """
+        top = self.trie.levels[0]
+        seen = np.zeros(WORD_PAD)
+        seen[top.last.values] = top.count.values
+        seen[WORD_START] = 0  # comes before a word, never in it
+        share = (np.maximum(seen - DISCOUNT, 0) + DISCOUNT * (seen > 0).sum() / 257) / seen.sum() if seen.any() else np.full(WORD_PAD, 1 / 257)
+        text, at = _laid_out(*_bytes_of(words), WORD_START, [WORD_END])
+        p = np.log10(self.trie.shares(text, share[text]))
+        p[at] = 0
+        return np.add.reduceat(p, at)
+
+
+def _tokens(text: str | None) -> list[bytes]:
+    return [*(text or "").encode().lower().split(), END]  # on bytes, both touch ASCII only
+
+
+def _key(word: bytes) -> int:
+    return int.from_bytes(blake2b(word, digest_size=8).digest(), "big", signed=True)
+
+
+def _counted(batches):
+    """Distinct words of each batch and how often training texts have them."""
     for whole in batches:
         for at in range(0, whole.num_rows, 4096):
             batch = whole.slice(at, 4096)
-            found: dict[bytes, tuple[list, list]] = {}
-            learned = Counter()
-            for row, text, held_out in zip(*(batch.column(c).to_pylist() for c in ("row", "text", "held_out"))):
-                counts = Counter((text or "").encode().lower().split())  # on bytes, both touch ASCII only
-                counts[END] = 1
-                for word, n in counts.items():
-                    rows, times = found.setdefault(word, ([], []))
-                    rows.append(row)
-                    times.append(n)
-                if not held_out:
-                    learned.update(counts)
-            ids, held = batch.column("doc_id"), batch.column("held_out").to_pylist()
+            learned, others = Counter(), set()
+            for text, held_out in zip(batch.column("text").to_pylist(), batch.column("held_out").to_pylist()):
+                (others if held_out else learned).update(_tokens(text))
+            words = [*learned, *others.difference(learned)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found, pa.binary()), pa.array([learned[w] for w in found], pa.int64()),
-                 pa.array([r for r, _ in found.values()], pa.list_(pa.int64())),
-                 pa.array([t for _, t in found.values()], pa.list_(pa.int32())),
-                 pa.array([ids.to_pylist() if w == END else None for w in found], pa.list_(ids.type)),
-                 pa.array([held if w == END else None for w in found], pa.list_(pa.bool_()))],
-                ["word", "learned", "rows", "times", "ids", "held"])
-
-
-def _spelled(batches):
-    """Counts of all byte n-grams up to ORDER in distinct words, summed over each batch."""
-    for batch in batches:
-        text = np.frombuffer(b"".join(b" " + w + b" " for w in batch.column("word").to_pylist()), np.uint8).astype(np.int64)
-        lengths = np.array([len(w) + 2 for w in batch.column("word").to_pylist()])
-        end = np.repeat(np.cumsum(lengths), lengths)
-        place, code = np.arange(len(text)), np.zeros(len(text), np.int64)
-        for n in range(1, ORDER + 1):
-            inside = place + n <= end
-            place, end, code = place[inside], end[inside], code[inside]
-            code = code << 8 | text[place + n - 1]
-            values, counts = np.unique(code if n > 1 else code[np.concatenate([[False], end[1:] == end[:-1]])], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), n)), pa.array(values), pa.array(counts)], ["n", "gram", "seen"])
-
-
-def spelling_model(words: DataFrame) -> SpellingModel:
-    """Learn the spelling of the distinct ``word`` values of a table."""
-    grams = stored(words.select("word").mapInArrow(_spelled, "n long, gram long, seen long")
-                   .groupBy("n", "gram").agg(F.sum("seen").alias("seen")), "spellings")
-    totals = dict(grams.groupBy("n").agg(F.sum("seen")).collect())
-    least = F.lit(0.0)
-    for n, total in totals.items():
-        least = F.when(F.col("n") == n, total * RARE).otherwise(least)
-    levels = [{} for _ in range(ORDER)]
-    for n, gram, seen in grams.where(F.col("seen") >= least).toLocalIterator():  # at most 1 / RARE a level
-        levels[n - 1][gram.to_bytes(n, "big")] = seen
-    return SpellingModel(levels)
+                [pa.array(words, pa.binary()), pa.array([_key(w) for w in words], pa.int64()), pa.array([learned[w] for w in words], pa.int64())],
+                ["word", "key", "learned"])
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -226,40 +309,70 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     ``n_known`` counts those that occur in training, ``train_tokens`` all of training.
     ``base_score`` is an add-one unigram model. A null or empty text is its end alone. A null
     ``held_out`` means false. Repeated rows and null ids are scored one by one. An empty table gives
-    no rows, other columns are ignored.
+    no rows, other columns are ignored. The checkpoint folder must be mounted on all machines.
     """
     spark = docs.sparkSession
-    rows = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text").withColumn(
-        "row", F.monotonically_increasing_id())
     kind = docs.schema["doc_id"].dataType.simpleString()
-    found = stored(rows.mapInArrow(
-        _occurrences, f"word binary, learned long, rows array<long>, times array<int>, ids array<{kind}>, held array<boolean>"),
-        "word-occurrences")
-    counts = stored(found.groupBy("word").agg(F.sum("learned").alias("count")), "word-counts")
-    known = counts.where("count > 0")
-    total, kinds = known.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    model = spark.sparkContext.broadcast(spelling_model(known))
+    rows = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
+    counts = stored(rows.select("text", "held_out").mapInArrow(_counted, "word binary, key long, learned long")
+                    .groupBy("key").agg(F.min("word").alias("word"), F.sum("learned").alias("count")), "word-counts")
+    total, kinds, size, most = counts.agg(
+        F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0), F.count("*"), F.coalesce(F.max("count"), F.lit(0))).first()
+    spelling = SpellingModel(counts.where("count > 0"))
     free = DISCOUNT * kinds / total if total else 1.0
     odd = 1 / (total + kinds + 1)
 
     def judged(batches):
         for batch in batches:
             seen = batch.column("count").to_numpy()
-            spelled = model.value.score(batch.column("word").to_pylist())
+            spelled = spelling.score(batch.column("word").to_pylist())
             p = np.maximum(seen - DISCOUNT, 0) / max(total, 1) + free * 10.0 ** np.maximum(spelled, -290)
-            p = np.maximum(p, odd)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("word"), batch.column("count"), pa.array(np.log10(p))], ["w", "count", "log_p"])
-
-    words = stored(counts.mapInArrow(judged, "w binary, count long, log_p double"), "word-scores")
-    base = F.log10((F.col("count") + 1) / F.lit(float(total + kinds + 1)))
-    sums = (
-        found.select("word", "rows", "times").join(words, F.col("word") == F.col("w"))
-        .select(F.explode(F.arrays_zip("rows", "times")).alias("use"), "count", "log_p", base.alias("base"))
-        .groupBy(F.col("use.rows").alias("of"))
-        .agg(F.sum("use.times").alias("n_tokens"), F.sum(F.when(F.col("count") > 0, F.col("use.times")).otherwise(0)).alias("n_known"),
-             F.sum(F.col("use.times") * F.col("base")).alias("base_score"), F.sum(F.col("use.times") * F.col("log_p")).alias("score"))
-    )
-    texts = found.where(F.col("ids").isNotNull()).select(F.explode(F.arrays_zip("rows", "ids", "held")).alias("text"))
-    return texts.join(sums, F.col("text.rows") == F.col("of")).select(
-        F.col("text.ids").alias("doc_id"), F.col("text.held").alias("held_out"), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+                [batch.column("id"), batch.column("key"), batch.column("count"), pa.array(np.maximum(p, odd))], ["id", "key", "count", "share"])
+
+    folder = shared_folder(spark, "vocabulary")
+    keys, seen, share = FlatFile(f"{folder}/key", size, -1 << 63), FlatFile(f"{folder}/count", size, most), FlatFile(f"{folder}/share", size, 1.0)
+    _fill(running_totals(counts, ["key"], {"id": F.lit(1)}).select("id", "key", "count", "word").mapInArrow(
+        judged, "id long, key long, count long, share double"), "id", {"key": keys, "count": seen, "share": share})
+    start, pad = size, size + 1
+    width = np.min_scalar_type(pad)
+
+    def numbered(batches):
+        known: dict[bytes, int] = {}
+        for whole in batches:
+            for at in range(0, whole.num_rows, 1024):
+                batch = whole.slice(at, 1024)
+                texts = [_tokens(t) for t in batch.column("text").to_pylist()]
+                if len(known) > REMEMBERED_WORDS:
+                    known.clear()
+                new = list(set().union(*texts).difference(known))
+                known.update(zip(new, np.searchsorted(keys.values, np.array([_key(w) for w in new], np.int64)).tolist()))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id"), batch.column("held_out"),
+                     pa.array([np.array([known[w] for w in t], width).tobytes() for t in texts], pa.binary())], ["doc_id", "held_out", "words"])
+
+    texts = stored(rows.mapInArrow(numbered, f"doc_id {kind}, held_out boolean, words binary"), "numbered-texts")
+
+    def sequences(batches, tail):
+        for whole in batches:
+            for at in range(0, whole.num_rows, 1024):
+                batch = whole.slice(at, 1024)
+                words = batch.column("words").to_pylist()
+                lengths = np.array([len(w) // width.itemsize for w in words])
+                yield batch, lengths, *_laid_out(np.frombuffer(b"".join(words), width), lengths, start, tail)
+
+    def scored(batches):
+        for batch, lengths, words, at in sequences(batches, []):
+            inner = np.ones(len(words), bool)
+            inner[at] = False
+            single, times = np.ones(len(words)), np.zeros(len(words), np.int64)
+            single[inner], times[inner] = share.values[words[inner]], seen.values[words[inner]]
+            score, base = np.log10(single), np.log10((times + 1) / (total + kinds + 1))
+            score[at] = base[at] = 0
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("held_out"), pa.array(lengths), pa.array(np.add.reduceat((times > 0).astype(np.int64), at)),
+                 pa.array(np.full(len(at), total)), pa.array(np.add.reduceat(base, at)), pa.array(np.add.reduceat(score, at))],
+                ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    return texts.mapInArrow(
+        scored, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -8,10 +8,11 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from chainlens.llm.language_model import EliasFano, SpellingModel, score_texts
+from chainlens.llm.language_model import EliasFano, SpellingModel, Trie, score_texts
 
 
 @pytest.mark.parametrize("values", [[], [0], [5], [0, 0, 0, 7], list(range(300)), sorted(random.Random(1).choices(range(10**6), k=5000))])
@@ -20,19 +21,23 @@ def test_elias_fano_round_trip(values):
     assert coded[np.arange(len(values))].tolist() == values
 
 
-def test_spellings_share_one_unit_of_probability():
+def test_spellings_share_one_unit_of_probability(spark):
     words = [b"ab", b"aab", b"b", b"bba", b"abab", b"a"]
-    grams = [Counter() for _ in range(3)]
-    for w in words:
-        s = b" " + w + b" "
-        grams[0].update(s[i:i + 1] for i in range(1, len(s)))
-        for n in (2, 3):
-            grams[n - 1].update(s[i:i + n] for i in range(len(s) - n + 1))
-    model = SpellingModel([dict(g) for g in grams])
-    total = sum(10 ** model.score([bytes(w)])[0] for n in range(1, 9) for w in product(b"ab", repeat=n))
+    model = SpellingModel(spark.createDataFrame([(w,) for w in words], "word binary"))
+    total = sum((10 ** model.score([bytes(w) for w in product(b"ab", repeat=n)])).sum() for n in range(1, 9))
     assert 0.5 < total <= 1.001
 
 
+def test_trie_keeps_every_ngram(spark):
+    rng = random.Random(3)
+    texts = [[rng.randrange(2000) for _ in range(3)] for _ in range(5000)] + [[7, 7, 7]] * 2_000_000
+    grams = spark.createDataFrame(pa.table(dict(zip(("g0", "g1", "g2"), map(pa.array, zip(*texts))))))
+    trie = Trie(grams, 3, "test-trie")
+    for n, level in enumerate(trie.levels, 1):
+        want = Counter(tuple(t[:n]) for t in texts)
+        assert level.size == len(want) and level.count.values.tolist() == [want[g] for g in sorted(want)]
+
+
 def test_counts_and_base_score(spark):
     rows = [(i, t, 0) for i, t in enumerate(["The cat  sat", "the\tdog", None, "", "cat " * 9000, "a cat\n\n ran É é", "the cat"])]
     rows += [(3, "", 0), (None, "the", None)]
