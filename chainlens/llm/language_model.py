@@ -1,15 +1,16 @@
-"""Score texts with a smoothed word model whose unseen words are spelled by an n-gram trie.
+"""Score texts with a trigram model of words that backs off to single words and their spelling.
 
-A word's probability is its discounted share of the training tokens plus its part of the mass the
-discounts set free. That part follows the spelling: byte n-grams of the distinct training words, with
-interpolated absolute discounting.
+A token's probability follows the two words before it, by interpolated absolute discounting: what the
+discounts set free goes to the shorter context. Without context it is the word's discounted share of the
+training tokens plus its part of the free mass, which follows the spelling: byte n-grams of the distinct
+training words, smoothed in the same way.
 
-The trie keeps every n-gram. Spark counts and sorts the n-grams of each length, and its
+Both models are tries that keep every n-gram. Spark counts and sorts the n-grams of each length, and its
 tasks write them, a key range each, to flat files in the shared checkpoint folder. The files hold the last
 symbols, the counts, and Elias-Fano coded pointers to the children. Scoring tasks map them into memory, so
 neither the driver nor a task has to hold a model.
 
-All words less likely than one part in (training tokens + distinct words + 1), such as
+Without context, all words less likely than one part in (training tokens + distinct words + 1), such as
 random keys, are one type that has this share, so a single odd string can't outweigh the rest of a text.
 """
 
@@ -29,8 +30,8 @@ from pyspark.sql import functions as F
 from chainlens.llm.common import running_totals, stored
 from chainlens.session import scratch_path
 
-#: Bytes in an n-gram of spellings.
-BYTES = 6
+#: Words in an n-gram of words, and bytes in one of spellings.
+WORDS, BYTES = 3, 6
 DISCOUNT = 0.6
 #: The token that ends a text, spelled with a byte that no word contains.
 END = b"\n"
@@ -361,13 +362,19 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                 lengths = np.array([len(w) // width.itemsize for w in words])
                 yield batch, lengths, *_laid_out(np.frombuffer(b"".join(words), width), lengths, start, tail)
 
+    def phrases(batches):
+        for _, _, words, _ in sequences(batches, [pad] * (WORDS - 1)):
+            yield _grams(words, WORDS, pad)
+
+    model = Trie(texts.where("not held_out").select("words").mapInArrow(phrases, _gram_columns(WORDS)), WORDS, "phrases")
+
     def scored(batches):
         for batch, lengths, words, at in sequences(batches, []):
             inner = np.ones(len(words), bool)
             inner[at] = False
             single, times = np.ones(len(words)), np.zeros(len(words), np.int64)
             single[inner], times[inner] = share.values[words[inner]], seen.values[words[inner]]
-            score, base = np.log10(single), np.log10((times + 1) / (total + kinds + 1))
+            score, base = np.log10(model.shares(words, single)), np.log10((times + 1) / (total + kinds + 1))
             score[at] = base[at] = 0
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("held_out"), pa.array(lengths), pa.array(np.add.reduceat((times > 0).astype(np.int64), at)),

@@ -38,6 +38,12 @@ def test_trie_keeps_every_ngram(spark):
         assert level.size == len(want) and level.count.values.tolist() == [want[g] for g in sorted(want)]
 
 
+def test_words_depend_on_those_before_them(spark):
+    rows = [(i, "the old cat sat on a red mat") for i in range(30)] + [(100, "the old cat sat on a red mat"), (101, "mat a cat on the red sat old")]
+    out = {r.doc_id: r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 100).collect()}
+    assert math.isclose(out[100].base_score, out[101].base_score) and out[100].score > out[101].score + 3
+
+
 def test_counts_and_base_score(spark):
     rows = [(i, t, 0) for i, t in enumerate(["The cat  sat", "the\tdog", None, "", "cat " * 9000, "a cat\n\n ran É é", "the cat"])]
     rows += [(3, "", 0), (None, "the", None)]
