@@ -3,13 +3,16 @@
 Distinct lines are cut into character shingles. The smallest values of several hash functions over
 a line's shingles form its signature, and lines that agree on a whole band of it become candidates.
 Candidates are compared with the first line of their band, and the few that don't match it with all
-others there. The exact Jaccard similarity of the shingle sets decides. Linked lines form components, found by a distributed
+others there. One changed character alters as many shingles as a shingle is long, which is too much of a
+short line, so short lines are also compared by shorter shingles. The exact Jaccard similarity of the shingle sets decides. Linked lines form components, found by a distributed
 union-find, and the first line of each component stays.
 """
 
 from __future__ import annotations
 
 import random
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,34 +20,46 @@ from pyspark.sql import functions as F
 from chainlens.llm.common import stored
 from chainlens.llm.components import connected_components
 
-SHINGLE = 8
-#: Lines of similarity 0.8 agree on a band with probability 0.51, so fewer than 1 in 5,000 pairs miss all 12.
-BANDS, ROWS = 12, 3
-#: Bands that share one hash function. XOR with a constant reorders its values, so each constant has a
+
+class Shingling(NamedTuple):
+    """Shingles of ``size`` characters, for lines up to ``longest``: ``seeds`` times MINIMA values in bands of ``rows``."""
+
+    size: int
+    longest: int | None
+    rows: int
+    seeds: int
+
+
+MINIMA = 36
+#: Lines of similarity 0.8 agree on a band of 3 with probability 0.51, so fewer than 1 in 5,000 pairs miss all 12. Short
+#: shingles are shared by many unlike lines, which bands of 6 keep apart: probability 0.26, and 1 in 9,000 pairs miss all 30.
+#: From 79 characters on, a changed character leaves a similarity of 0.8 over the long shingles, and from 39 on over the short.
+SHINGLINGS = (Shingling(8, None, 3, 1), Shingling(4, 80, 6, 5))
+#: Minima that share one hash function. XOR with a constant reorders its values, so each constant has a
 #: minimum of its own, at a fraction of the cost of another hash.
-TOGETHER = 3
+TOGETHER = 9
 STRIDE = 64
 
 
-def _with_shingles(lines: DataFrame, *columns: str) -> DataFrame:
-    """``columns`` of ``lines`` and ``h``, the hash of a character shingle: a row per place in the line.
+def _with_shingles(lines: DataFrame, size: int) -> DataFrame:
+    """``key`` of ``lines`` and ``h``, the hash of a shingle of ``size`` characters: a row per place in the line.
 
     A line of fewer characters is one shingle. Lines are first cut into short overlapping parts, in
     which a place is found quickly.
     """
-    parts = F.when(F.length("line") <= SHINGLE, F.array("line")).otherwise(F.regexp_extract_all(
-        "line", F.lit(f"(?s)(?=(.{{{SHINGLE},{STRIDE + SHINGLE - 1}}})).{{1,{STRIDE}}}"), F.lit(1)))
-    places = F.sequence(F.lit(1), F.greatest(F.length("part") - (SHINGLE - 1), F.lit(1)))
-    return lines.select(*columns, F.explode(parts).alias("part")).select(*columns, "part", F.explode(places).alias("at")).select(
-        *columns, F.xxhash64(F.substring("part", F.col("at"), F.lit(SHINGLE))).alias("h"))
+    parts = F.when(F.length("line") <= size, F.array("line")).otherwise(F.regexp_extract_all(
+        "line", F.lit(f"(?s)(?=(.{{{size},{STRIDE + size - 1}}})).{{1,{STRIDE}}}"), F.lit(1)))
+    places = F.sequence(F.lit(1), F.greatest(F.length("part") - (size - 1), F.lit(1)))
+    return lines.select("key", F.explode(parts).alias("part")).select("key", "part", F.explode(places).alias("at")).select(
+        "key", F.xxhash64(F.substring("part", F.col("at"), F.lit(size))).alias("h"))
 
 
 def _minima() -> list[Column]:
     """The signature of a group of rows with shingle hashes ``h``, as aggregates ``m0``, ``m1``, ..."""
     masks = random.Random(1)
     found = []
-    for i in range(BANDS * ROWS):
-        base = F.col("h") if i < TOGETHER * ROWS else F.xxhash64("h", F.lit(i // (TOGETHER * ROWS)))
+    for i in range(MINIMA):
+        base = F.col("h") if i < TOGETHER else F.xxhash64("h", F.lit(i // TOGETHER))
         found.append(F.min(base.bitwiseXOR(F.lit(masks.getrandbits(63)))).alias(f"m{i}"))
     return found
 
@@ -72,9 +87,30 @@ def _links(banded: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return linked.union(_similar(pairs, sets, threshold))
 
 
+def _similar_lines(lines: DataFrame, by: Shingling, threshold: float) -> DataFrame:
+    """Links ``(a, b)`` that connect all similar ``lines``; these have ``key`` and ``line``, each once."""
+    if by.longest:
+        lines = lines.where(F.length("line") <= by.longest)
+    shingles = _with_shingles(lines, by.size)
+    seeded = shingles.withColumn("seed", F.lit(0)) if by.seeds == 1 else shingles.select(
+        "key", F.explode(F.array(*map(F.lit, range(by.seeds)))).alias("seed"), "h").withColumn("h", F.xxhash64("h", "seed"))
+    bands = F.array(*[F.xxhash64(F.lit(i), "seed", *[f"m{i * by.rows + j}" for j in range(by.rows)]) for i in range(MINIMA // by.rows)])
+    # the lines are already dealt out by key, so their signatures need no exchange
+    banded = stored(seeded.groupBy("key", "seed").agg(*_minima()).select("key", F.explode(bands).alias("band")), "bands")
+    shared = stored(banded.groupBy(F.col("band").alias("b")).agg(F.count("*").alias("n")).where("n > 1").select("b"), "shared-bands")
+    banded = stored(banded.join(shared, F.col("band") == F.col("b"), "left_semi"), "candidates")
+    suspects = stored(
+        lines.join(banded.select(F.col("key").alias("k")).distinct(), F.col("key") == F.col("k"), "left_semi")
+        .transform(_with_shingles, by.size).groupBy("key").agg(F.collect_set("h").alias("shingles")), "candidate-lines")
+    return _links(banded, suspects, threshold)
+
+
 def fuzzy_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """One row per line of ``docs``: ``doc_id, line_no, line_key, component, kept``.
 
+    Lines are similar when their sets of 8-character shingles reach the Jaccard ``threshold``, or, if both
+    have at most 80 characters, those of 4 characters.
+
     Lines end at a line feed; case and outer spaces don't count. ``line_key`` is a hash of the
     line, ``component`` the smallest key it is linked to. Of each component the first line stays, by
     ``doc_id`` and then ``line_no`` (from 0), lines without a ``doc_id`` last. Blank lines belong to
@@ -84,17 +120,8 @@ def fuzzy_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     split = docs.where("text is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).withColumn(
         "line", F.lower(F.trim("line"))).withColumn("key", F.when(F.col("line") != "", F.xxhash64("line")))
     lines = split.where("key is not null").groupBy("key").agg(F.min("line").alias("line"))
-    bands = F.array(*[F.xxhash64(F.lit(i), *[f"m{i * ROWS + j}" for j in range(ROWS)]) for i in range(BANDS)])
-    # the lines are already dealt out by key, so their signatures need no exchange
-    banded = stored(_with_shingles(lines, "key").groupBy("key").agg(*_minima())
-                    .select("key", F.explode(bands).alias("band")), "bands")
-    shared = stored(banded.groupBy(F.col("band").alias("b")).agg(F.count("*").alias("n")).where("n > 1").select("b"), "shared-bands")
-    banded = stored(banded.join(shared, F.col("band") == F.col("b"), "left_semi"), "candidates")
-    suspects = stored(
-        split.join(banded.select(F.col("key").alias("k")).distinct(), F.col("key") == F.col("k"), "left_semi")
-        .groupBy("key").agg(F.min("line").alias("line"))
-        .transform(_with_shingles, "key").groupBy("key").agg(F.collect_set("h").alias("shingles")), "candidate-lines")
-    components = stored(connected_components(_links(banded, suspects, threshold)), "line-components")
+    links = reduce(DataFrame.union, [_similar_lines(lines, by, threshold) for by in SHINGLINGS])
+    components = stored(connected_components(links), "line-components")
     placed = stored(
         split.select("doc_id", "line_no", F.col("key").alias("line_key"))
         .join(components, F.col("line_key") == F.col("node"), "left")

@@ -8,8 +8,14 @@ from chainlens.llm.line_dedup import fuzzy_lines
 SCHEMA = "doc_id long, text string, kept string"
 
 
-def shingles(line):
-    return {line[i:i + 8] for i in range(max(1, len(line) - 7))}
+def shingles(line, size):
+    return {line[i:i + size] for i in range(max(1, len(line) - size + 1))}
+
+
+def similar(a, b):
+    sizes = (8, 4) if max(len(a), len(b)) <= 80 else (8,)
+    pairs = [(shingles(a, n), shingles(b, n)) for n in sizes]
+    return any(len(x & y) >= 0.8 * len(x | y) for x, y in pairs)
 
 
 def test_matches_all_pairs(spark):
@@ -22,17 +28,16 @@ def test_matches_all_pairs(spark):
     out = fuzzy_lines(spark.createDataFrame(rows, SCHEMA)).collect()
     lines = {(d, n): t.strip(" ").lower() for d, text, _ in rows if text is not None for n, t in enumerate(text.split("\n"))}
     assert {(r.doc_id, r.line_no) for r in out} == set(lines) and len(out) == len(lines)
-    sets = {t: shingles(t) for t in lines.values() if t}
-    top = {t: t for t in sets}
+    top = {t: t for t in lines.values() if t}
 
     def root(t):
         while top[t] != t:
             t = top[t]
         return t
 
-    for a in sets:
-        for b in sets:
-            if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+    for a in top:
+        for b in top:
+            if a < b and similar(a, b):
                 top[root(a)] = root(b)
     want, got = defaultdict(set), defaultdict(set)
     for r in out:
@@ -46,5 +51,16 @@ def test_matches_all_pairs(spark):
     assert sorted(map(sorted, want.values())) == sorted(map(sorted, got.values()))
 
 
+def test_one_changed_character_links_short_lines(spark):
+    rng = random.Random(4)
+    rows = []
+    for i in range(62):
+        line = "".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(38 + i % 31)).join("<>")
+        at = rng.randrange(5, len(line) - 5)
+        rows.append((i, f"{line}\n{line[:at]}7{line[at + 1:]}", None))
+    out = fuzzy_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r.doc_id, r.line_no) for r in out if r.kept} == {(i, 0) for i in range(62)}
+
+
 def test_empty_table(spark):
     assert fuzzy_lines(spark.createDataFrame([], SCHEMA)).collect() == []
