@@ -54,13 +54,18 @@ def _with_shingles(lines: DataFrame, size: int) -> DataFrame:
         "key", F.xxhash64(F.substring("part", F.col("at"), F.lit(size))).alias("h"))
 
 
+def _masks() -> list[int]:
+    """A constant for each minimum. Half of them flip the sign, so that no half of the hashes always wins."""
+    rng = random.Random(1)
+    return [rng.getrandbits(64) - 2**63 for _ in range(MINIMA)]
+
+
 def _minima() -> list[Column]:
     """The signature of a group of rows with shingle hashes ``h``, as aggregates ``m0``, ``m1``, ..."""
-    masks = random.Random(1)
     found = []
-    for i in range(MINIMA):
+    for i, mask in enumerate(_masks()):
         base = F.col("h") if i < TOGETHER else F.xxhash64("h", F.lit(i // TOGETHER))
-        found.append(F.min(base.bitwiseXOR(F.lit(masks.getrandbits(63)))).alias(f"m{i}"))
+        found.append(F.min(base.bitwiseXOR(F.lit(mask))).alias(f"m{i}"))
     return found
 
 

@@ -3,7 +3,7 @@
 import random
 from collections import defaultdict
 
-from chainlens.llm.line_dedup import fuzzy_lines
+from chainlens.llm.line_dedup import TOGETHER, _masks, _minima, fuzzy_lines
 
 SCHEMA = "doc_id long, text string, kept string"
 
@@ -62,5 +62,12 @@ def test_one_changed_character_links_short_lines(spark):
     assert {(r.doc_id, r.line_no) for r in out if r.kept} == {(i, 0) for i in range(62)}
 
 
+def test_minima_of_one_hash_come_from_both_signs(spark):
+    rng = random.Random(5)
+    hashes = spark.createDataFrame([(rng.getrandbits(64) - 2**63,) for _ in range(50)], "h long")
+    found = hashes.agg(*_minima()).first()
+    assert {(found[i] ^ _masks()[i]) < 0 for i in range(TOGETHER)} == {True, False}
+
+
 def test_empty_table(spark):
     assert fuzzy_lines(spark.createDataFrame([], SCHEMA)).collect() == []
