@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,8 +14,8 @@ from chainlens.operators.registry import deployment_history
 
 HEALTH_AS_OF = "2026-10-07 00:00:00"
 MAX_ROW_CAP = 10_000
-# Parsed plan nodes of these kinds change data or settings, or are no query.
-NOT_A_QUERY = re.compile(r"Command|Insert|Create|Drop|Alter|Delete|Update|Merge|Replace(?!ment)|Truncate|Set(Catalog|Namespace|Variable)|Explain|Show|Describe|Cache|Refresh|Load|Compound")
+# A closing semicolon, and white space and remarks behind it.
+CLOSING = re.compile(r";(?:[\s;]|--[^\n]*+|/\*(?:[^*]|\*(?!/))*+\*/)*+$")
 
 
 def ingest_health(actions: DataFrame, blocks: DataFrame, entities: DataFrame, probes: DataFrame,
@@ -66,20 +67,15 @@ def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
-def require_query(spark: SparkSession, text: str) -> None:
-    """Refuse a statement that is not one plain query. Spark only parses it here; nothing runs."""
-    try:
-        waiting = [spark._jsparkSession.sessionState().sqlParser().parsePlan(text)]
-    except Exception as error:
-        raise ValueError(f"not a single query: {str(error)[:200]}") from error
-    command = spark._jvm.java.lang.Class.forName("org.apache.spark.sql.catalyst.plans.logical.Command", True,
-                                                 spark._jvm.java.lang.Thread.currentThread().getContextClassLoader())
-    while waiting:
-        node = waiting.pop()
-        if command.isInstance(node) or NOT_A_QUERY.search(node.getClass().getSimpleName()):
-            raise ValueError(f"only a read-only query is accepted, not {node.nodeName()}")
-        children = node.children()
-        waiting += [children.apply(i) for i in range(children.size())]
+def read_only(spark: SparkSession, text: str) -> DataFrame:
+    """The result of one plain query. Inside the brackets Spark's grammar allows nothing else."""
+    ends = [m.start() for m in re.finditer(";", text) if CLOSING.match(text, m.start())]
+    for end in [*ends[::-1], len(text)]:  # a literal may look like a semicolon with a remark
+        try:
+            return spark.sql(f"WITH asked AS (\n{text[:end]}\n) SELECT * FROM asked")
+        except ParseException as error:
+            refused = error
+    raise ValueError(f"only a single read-only query is accepted: {str(refused)[:200]}") from refused
 
 
 def adhoc_sql(spark: SparkSession, tables: dict[str, DataFrame], text: str, row_cap: int = 1000) -> DataFrame:
@@ -90,9 +86,8 @@ def adhoc_sql(spark: SparkSession, tables: dict[str, DataFrame], text: str, row_
     """
     if not 1 <= row_cap <= MAX_ROW_CAP:
         raise ValueError(f"row_cap must be within 1..{MAX_ROW_CAP}")
-    require_query(spark, text)
     register_views(spark, tables)
-    result = spark.sql(text).limit(row_cap + 1)
+    result = read_only(spark, text).limit(row_cap + 1)
     w = Window.partitionBy()  # over at most row_cap + 1 rows
     marked = result.withColumn("_n", F.count(F.lit(1)).over(w)).withColumn("_i", F.monotonically_increasing_id())
     return marked.withColumn("truncated", F.col("_n") > row_cap).orderBy("_i").limit(row_cap).drop("_n", "_i")

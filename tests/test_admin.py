@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -100,6 +102,12 @@ def test_adhoc_sql_cap_and_refusal(spark, sf001):
         op.adhoc_sql(spark, views, "SELECT 1", row_cap=10_001)
 
 
+def test_read_only_needs_nothing_but_the_sql_method(spark):
+    session = SimpleNamespace(sql=spark.sql)
+    for text in ("SELECT 'x;--y' AS a", "SELECT 'x;--y' AS a;", "SELECT 'x;--y' AS a; -- done", "WITH t AS (SELECT 'x;--y' AS a) SELECT * FROM t ORDER BY a"):
+        assert [r.a for r in op.read_only(session, text).collect()] == ["x;--y"]
+
+
 def test_adhoc_sql_leaves_literals_alone(spark):
     assert [r[0] for r in op.adhoc_sql(spark, {}, "SELECT 'a--b;/*c*/' -- a remark").collect()] == ["a--b;/*c*/"]
 
