@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -57,3 +60,16 @@ def running_totals(df: DataFrame, order: list[str], totals: dict[str, Column]) -
         })
         .drop("__part", "__at", *values, *[f"{v}_before" for v in values])
     )
+
+
+def batch_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of Arrow batches one by one, as tuples of Python values."""
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def as_batches(rows: Iterable[tuple], schema: pa.Schema, size: int = 1000) -> Iterator[pa.RecordBatch]:
+    """Arrow batches of at most ``size`` rows each; ``rows`` is read no further than one batch ahead."""
+    rows = iter(rows)
+    while chunk := list(islice(rows, size)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*chunk), schema)], schema=schema)
