@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chainlens.session import cut_lineage, ship_package
+from chainlens.session import cut_lineage, scratch_path, ship_package
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -25,6 +25,24 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return cut_lineage(df, purpose)
 
 
+class RoundTable:
+    """The table of a job that works in rounds: writing a round removes the one before it."""
+
+    def __init__(self, purpose: str):
+        self.purpose, self.path = purpose, None
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """``df``, which may read the last round, written to the shared checkpoint folder and read back."""
+        spark = df.sparkSession
+        ship_package(spark)
+        last, self.path = self.path, scratch_path(spark, self.purpose)
+        df.write.parquet(self.path)
+        if last:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(last)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        return spark.read.parquet(self.path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

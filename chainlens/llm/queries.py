@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.llm import (
-    exact_dedup, language_id, language_model, line_dedup, mixing, near_dedup, packing, sharding, token_counts, vector_search,
+    exact_dedup, language_id, language_model, line_dedup, mixing, near_dedup, packing, sharding, token_counts,
+    vector_codes, vector_search, web_archive,
 )
 from chainlens.llm.common import read_table
+from chainlens.session import scratch_path
 
 
 def tokenizer_path(name: str) -> str:
@@ -55,12 +58,15 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return near_dedup.near_duplicates(read_table(spark, root, "documents"), words=3, threshold=0.85)
 
 
+def _finite_vectors(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "embeddings").where(
+        ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))))
+
+
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 best matches of every twentieth embedding, components rounded down to 64ths."""
-    vectors = read_table(spark, root, "embeddings").where(
-        ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))))
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
-    return vector_search.top_neighbours(vectors.select("vec_id", whole.alias("vector")), F.col("vec_id") % 20 == 0, 20)
+    return vector_search.top_neighbours(_finite_vectors(spark, root).select("vec_id", whole.alias("vector")), F.col("vec_id") % 20 == 0, 20)
 
 
 def text_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -72,3 +78,29 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
     """Which lines repeat an earlier one but for small changes."""
     return line_dedup.fuzzy_lines(read_table(spark, root, "documents"))
+
+
+def vector_code_table(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding in four bytes, with the error that this costs, also summed over its label."""
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
+    found = vector_codes.compress_vectors(_finite_vectors(spark, root).select("vec_id", "label", whole.alias("vector")))
+    books = ",".join(str(x) for book in found.codebooks for x in book.ravel())
+    codes = found.codes.select(
+        "vec_id", "label", F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "").alias("code"),
+        F.aggregate("errors", F.lit(0).cast("long"), lambda a, b: a + b).alias("error"))
+    labels = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return codes.join(labels, codes["label"].eqNullSafe(labels["label"]), "left").select(
+        "vec_id", "code", "error", "label_error", F.lit(hashlib.sha256(books.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def web_captures(spark: SparkSession, root: str) -> DataFrame:
+    """The crawled pages written as a web archive and read back: what each capture holds or repeats."""
+    folder = scratch_path(spark, "web-archive")
+    web_archive.write_archive(read_table(spark, root, "pages"), folder)
+    captures = web_archive.assemble_captures(web_archive.read_records(spark, folder).drop("payload")).select(
+        F.get("metadata", 0)["headers"]["page-id"].cast("long").alias("page_id"), "response.*")
+    originals = captures.select(F.col("record_id").alias("original_id"), F.col("page_id").alias("original_page"))
+    # a response stands for itself here, so that rows without an original don't meet in one task
+    return captures.join(originals, F.coalesce("refers_to", "record_id") == F.col("original_id"), "left").select(
+        "page_id", "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
+        F.when(F.col("type") == "revisit", F.col("original_page")).alias("refers_to"))
