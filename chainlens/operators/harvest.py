@@ -566,15 +566,19 @@ FROM s GROUP BY 1, 2
 # ---------------------------------------------------------------- repair of keys and entities
 
 
-def metadata_promote(actions: DataFrame) -> DataFrame:
-    """Fill a NULL harvest id from metadata: ``harvest_id`` on stops/collects, ``victim_harvest_id`` on liquidations."""
-    rows = stored_actions(actions)
+def promoted_harvest_id() -> Column:
+    """The harvest id, or the one that stops, collects and liquidations carry in their metadata."""
     kind = F.col("action_type")
-    meta = (
+    return F.coalesce(
+        "harvest_id",
         F.when(kind.isin("harvest_stop", "harvest_collect"), F.get_json_object("metadata_json", "$.harvest_id"))
-        .when(kind == "harvest_liquidate", F.get_json_object("metadata_json", "$.victim_harvest_id"))
+        .when(kind == "harvest_liquidate", F.get_json_object("metadata_json", "$.victim_harvest_id")),
     )
-    return rows.select("id", "action_type", F.coalesce(F.col("harvest_id"), meta).alias("harvest_id"))
+
+
+def metadata_promote(actions: DataFrame) -> DataFrame:
+    """Fill a NULL harvest id from metadata: ``harvest_id`` on stops/collects, ``victim_harvest_id`` on liquidations."""
+    return stored_actions(actions).select("id", "action_type", promoted_harvest_id().alias("harvest_id"))
 
 
 METADATA_PROMOTE_SQL = f"""

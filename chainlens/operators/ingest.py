@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.functions.common import ts
@@ -20,6 +20,7 @@ from chainlens.operators import registry as reg
 from chainlens.operators.harvest import harvest_key_map, stitch_entities
 from chainlens.operators.payouts import attach_drains, drain_detect
 from chainlens.session import cut_lineage
+from chainlens.sinks import facts
 
 ACTION_COLUMNS = (
     "id", "tx_hash", "sub_index", "block_number", "block_timestamp", "tx_index", "action_type", "system_id",
@@ -80,6 +81,43 @@ def ingest_batch(
     return IngestResult(raw, actions, dead, failures, dispatched)
 
 
+def set_aside(dispatched: DataFrame) -> DataFrame:
+    """Transactions that no known function fits, whole, so that they can be decoded later; ``reason`` says why."""
+    found = ("signature", "fn_name", "arg_types", "arg_names", "source")
+    return dispatched.filter(F.col("outcome") != "ok").withColumnRenamed("outcome", "reason").drop(*found)
+
+
+def redecode(backlog: DataFrame, abi: DataFrame, receipts: DataFrame, history: DataFrame, world: str,
+             inserted_at: str | None = None) -> DataFrame:
+    """Actions of the transactions in ``backlog`` that today's signatures can read.
+
+    ``backlog`` has the rows of :func:`set_aside`. Payouts come from each transaction's own receipt, and
+    entities from the stored actions (``history``) and the recovered ones. Transactions that still fit no
+    function, or whose arguments can't be read, give no action.
+    """
+    actions = decode_actions(backlog.drop("reason", "selector"), abi)[0]
+    actions = cut_lineage(attach_drains(actions, drain_detect(receipts, world)).drop("patched"), "recovered")
+    pairs = [df.select("action_type", "entity_id", "harvest_id") for df in (actions, history)]
+    stitched = stitch_entities(actions, harvest_key_map(pairs[0].unionByName(pairs[1]))).drop("stitched")
+    return stitched.withColumn("inserted_at", ts(inserted_at) if inserted_at else F.localtimestamp()).select(*ACTION_COLUMNS)
+
+
+def recover_backlog(spark: SparkSession, backlog_base: str, log_base: str, abi: DataFrame, receipts: DataFrame, world: str,
+                    inserted_at: str | None = None) -> DataFrame:
+    """Move what has become readable from the stored backlog to the stored action log; return those actions.
+
+    The log is written first and takes each action once. If the job ends before the backlog is
+    shortened, the next run adds nothing twice and shortens it then.
+    """
+    backlog = facts.read_facts(spark, backlog_base)
+    recovered = cut_lineage(
+        redecode(backlog.drop(facts.DATE), abi, receipts, facts.read_facts(spark, log_base), world, inserted_at), "recovered-actions")
+    facts.append_if_absent(spark, log_base, recovered)
+    done = recovered.select("tx_hash", F.to_date("block_timestamp").alias(facts.DATE)).distinct()
+    facts.remove_facts(spark, backlog_base, done, key="tx_hash")
+    return recovered
+
+
 def decode_coverage(blocks: DataFrame, result: IngestResult) -> DataFrame:
     """Audit of one decode run as (section, label, n) rows: volumes, failures, and mixes by type and system."""
     txs = reg.block_range_scan(blocks)

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from chainlens.functions.codec import hex_to_decimal
 from chainlens.functions.common import MONEY, money
 from chainlens.operators.actions import STORED_ACTIONS_SQL, latest_entities, stored_actions
-from chainlens.operators.registry import distinct_receipts
 
 # Keccak-256 of the ComponentValueSet(uint256,address,uint256,bytes) event signature.
 VALUE_SET_EVENT = "0x6ac31c38682e0128240cf68316d7ae751020d8f74c614e2a30278afcec8a6073"
@@ -45,9 +44,13 @@ def words_to_decimal(df: DataFrame, word: str, out: str) -> DataFrame:
 
 
 def value_writes_hex(receipts: DataFrame, world: str, event: str = VALUE_SET_EVENT,
-                     component: str = VALUE_COMPONENT) -> DataFrame:
-    """Qualifying value writes as (tx_hash, log_index, entity word, value word), all in hex."""
-    logs = distinct_receipts(receipts).select("transactionHash", F.explode("logs").alias("l"))
+                     component: str = VALUE_COMPONENT, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Qualifying value writes as (tx_hash, log_index, entity word, value word), all in hex.
+
+    Logs are filtered where they are read, so none but these few reaches a shuffle. A receipt that was
+    delivered twice gives its writes twice. ``keep`` names further receipt columns to carry along.
+    """
+    logs = receipts.select("transactionHash", *keep, F.explode("logs").alias("l"))
     data = F.lower(F.regexp_replace(F.col("l.data"), "^0[xX]", ""))
     topics = F.col("l.topics")
     ok = (
@@ -59,28 +62,32 @@ def value_writes_hex(receipts: DataFrame, world: str, event: str = VALUE_SET_EVE
         & (F.substring(data, 65, 64) == F.lpad(F.lit("20"), 64, "0"))
     )
     return logs.filter(ok).select(
-        F.col("transactionHash").alias("tx_hash"), F.col("l.logIndex").alias("log_index"),
+        F.col("transactionHash").alias("tx_hash"), *keep, F.col("l.logIndex").alias("log_index"),
         _word_hex(F.get(topics, 3)).alias("entity_word"), F.substring(data, 129, 64).alias("value_word"),
     )
 
 
 def value_write_extract(receipts: DataFrame, world: str) -> DataFrame:
     """Value-component writes of the world contract as (tx, log index, entity, value) decimal text."""
-    w = value_writes_hex(receipts, world)
+    w = value_writes_hex(receipts, world).dropDuplicates(["tx_hash", "log_index", "entity_word", "value_word"])
     w = words_to_decimal(w, "entity_word", "entity_id")
     w = words_to_decimal(w, "value_word", "value")
     return w.select("tx_hash", "log_index", "entity_id", "value")
 
 
-def drain_detect(receipts: DataFrame, world: str) -> DataFrame:
-    """Per (tx, entity): the largest write, when the entity has both a zero and a positive write."""
-    w = value_writes_hex(receipts, world)
-    d = w.groupBy("tx_hash", "entity_word").agg(
+def drain_detect(receipts: DataFrame, world: str, per: tuple[str, ...] = ()) -> DataFrame:
+    """Per (tx, entity): the largest write, when the entity has both a zero and a positive write.
+
+    Repeated deliveries change nothing. ``per`` names receipt columns that tell apart several
+    receipts of one transaction; each is then judged by its own logs.
+    """
+    w = value_writes_hex(receipts, world, keep=per)
+    d = w.groupBy("tx_hash", *per, "entity_word").agg(
         F.max("value_word").alias("amount_word"), F.min("value_word").alias("_min")
     ).filter((F.col("_min") == ZERO_WORD) & (F.col("amount_word") != ZERO_WORD))
     d = words_to_decimal(d, "entity_word", "entity_id")
     d = words_to_decimal(d, "amount_word", "amount")
-    return d.select("tx_hash", "entity_id", "amount")
+    return d.select("tx_hash", *per, "entity_id", "amount")
 
 
 def payout_key() -> Column:
@@ -116,6 +123,34 @@ def payout_patch(actions: DataFrame, receipts: DataFrame, world: str) -> DataFra
     return attach_drains(rows, drain_detect(receipts, world))
 
 
+def _plain(amount: Column) -> Column:
+    """Decimal text without leading zeros, so that equal numbers are equal texts."""
+    return F.regexp_replace(amount, "^0+(?=[0-9])", "")
+
+
+def payout_drift(actions: DataFrame, refetches: DataFrame, world: str) -> DataFrame:
+    """Per day and action type: stored payouts that a later fetch of their receipt fills or changes.
+
+    ``refetches`` has receipts with the time ``fetched_at`` at which each was read again. The latest
+    fetch that shows a payout's value decides, provided that it came after the row was stored.
+    Whenever any later fetch has a value, the latest one with a value is later too. So one maximum
+    per payout key does for the match, and no payout is compared with all of its fetches.
+    """
+    rows = stored_actions(actions, F.col("action_type").isin(*PAYOUT_TYPES)).withColumn("_key", payout_key())
+    fetched = refetches.groupBy(F.col("transactionHash").alias("tx_hash")).agg(F.max("fetched_at").alias("_fetched"))
+    values = drain_detect(refetches, world, per=("fetched_at",)).groupBy("tx_hash", F.col("entity_id").alias("_key")).agg(
+        F.max("fetched_at").alias("_valued"), F.max_by("amount", "fetched_at").alias("_value"))
+    value = F.when(F.col("_valued") > F.col("inserted_at"), F.col("_value"))
+    j = rows.join(fetched, "tx_hash", "left").join(values, ["tx_hash", "_key"], "left").withColumn("_value", value)
+    changed = _plain(F.col("amount")) != _plain(F.col("_value"))
+    change = F.when(changed, money(F.col("_value")) - money(F.col("amount")))
+    return j.groupBy(F.to_date("block_timestamp").alias("day"), "action_type").agg(
+        F.count(F.lit(1)).alias("payouts"), F.count_if(F.col("_fetched") > F.col("inserted_at")).alias("refetched"),
+        F.count_if(F.col("amount").isNull() & F.col("_value").isNotNull()).alias("filled"), F.count_if(changed).alias("changed"),
+        F.coalesce(F.sum(change), F.lit(0)).cast(MONEY).alias("net_change"),
+    )
+
+
 def payout_reconcile(actions: DataFrame, entities: DataFrame, account_reads: DataFrame) -> DataFrame:
     """Payouts per (tx, account) against the account's balance change across the block.
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainlens.functions.common import unix_to_ts
 from chainlens.operators import admin as op
 from chainlens.operators import catalogs as cat
 from chainlens.operators import dimension as dim
 from chainlens.operators import harvest
 from chainlens.session import scratch_path
 from chainlens.sinks import facts
-from chainlens.sinks.versions import write_version
+from chainlens.sinks.partitions import write_partitions
 from chainlens.sources.tables import TABLES, Tables
 
 APPEND_COLUMNS = ("id", "tx_hash", "sub_index", "block_number", "block_timestamp", "action_type", "entity_id",
@@ -39,9 +40,10 @@ def retention_prune(spark: SparkSession, root: str, as_of: str = LOG_AS_OF, days
     """Store the fact tables, prune rows older than ``as_of - days``, and report what each lost and kept."""
     t = Tables(spark, root)
     actions_base, blocks_base = scratch_path(spark, "actions-store"), scratch_path(spark, "blocks-store")
-    write_version(facts.spread_by_date(t.actions.withColumn(facts.DATE, F.to_date("block_timestamp"))),
-                  actions_base, facts.DATE)
-    write_version(t.blocks, blocks_base)
+    # every delivery is stored, since the report counts rows as they lie in the tables
+    write_partitions(facts.spread_by_date(t.actions.withColumn(facts.DATE, F.to_date("block_timestamp"))), actions_base, facts.DATE)
+    dated = t.blocks.withColumn(facts.DATE, F.to_date(unix_to_ts(F.col("timestamp"))))
+    write_partitions(facts.spread_by_date(dated, key="number"), blocks_base, facts.DATE)
     return facts.retention_prune(spark, actions_base, blocks_base, as_of, days, dry_run)
 
 

@@ -10,6 +10,7 @@ from chainlens.operators import decode as dec
 from chainlens.operators import ingest
 from chainlens.operators import payouts as pay
 from chainlens.operators import registry as reg
+from chainlens.operators.repair import REPAIRED_COLUMNS, repair_log
 from chainlens.session import cut_lineage
 from chainlens.sinks import facts
 from chainlens.sources.tables import Tables
@@ -113,6 +114,34 @@ def payout_patch(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def payout_drift(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return pay.payout_drift(t.actions, t.receipt_refetches, WORLD_ADDRESS)
+
+
+def repair_store(spark: SparkSession, base: str, receipts: DataFrame) -> tuple[DataFrame, dict]:
+    """Repair the action log stored at ``base``, rewriting only the dates with a gap that could be filled.
+
+    Returns the filled rows (``id, repaired``) and how many values were filled in each column. A
+    second run over the same store fills nothing and writes nothing.
+    """
+    repaired = repair_log(facts.read_facts(spark, base), receipts, WORLD_ADDRESS).where(F.size("repaired") > 0)
+    filled = cut_lineage(repaired.select("id", facts.DATE, *REPAIRED_COLUMNS, "repaired"), "repaired-rows")
+    facts.update_facts(spark, base, filled, list(REPAIRED_COLUMNS))
+    counts = dict.fromkeys(REPAIRED_COLUMNS, 0) | dict(map(tuple, filled.select(F.explode("repaired").alias("column")).groupBy("column").count().collect()))
+    return filled.select("id", "repaired"), counts
+
+
+def log_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Store the action log, repair it, and return it with the columns that were filled in each row."""
+    t = Tables(spark, root)
+    base = facts.store_actions(spark, t.actions)
+    filled, _ = repair_store(spark, base, t.receipts)
+    return facts.read_facts(spark, base).join(filled, "id", "left").select(
+        "id", "action_type", "harvest_id", "entity_id", "amount",
+        F.coalesce("repaired", F.array().cast("array<string>")).alias("repaired"))
+
+
 def payout_reconcile(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return pay.payout_reconcile(t.actions, t.entities, t.account_reads)

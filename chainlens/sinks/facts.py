@@ -1,20 +1,20 @@
 """Fact-table sinks: idempotent appends partitioned by block date, retention, and export.
 
-Fact tables (actions, raw transactions) are Parquet folders partitioned by ``block_date`` inside a
-versioned base folder (:mod:`chainlens.sinks.versions`). Appends rewrite only the date partitions
-they touch, with Spark's dynamic partition overwrite, after staging the merged rows in the
-shared checkpoint folder (a table cannot be overwritten while it is being read). Retention writes
-a new version without the expired rows; nothing here deletes a path it was given.
+Fact tables (actions, raw transactions) are partitioned by ``block_date``
+(:mod:`chainlens.sinks.partitions`). Appends, updates and retention read and rewrite only the dates
+they touch, and each takes effect at once or not at all. Nothing here deletes a path it was given.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chainlens.functions.common import ts_to_unix
+from chainlens.functions.common import unix_to_ts
 from chainlens.session import scratch_path
-from chainlens.sinks.versions import latest_path, read_latest, write_version
+from chainlens.sinks.partitions import only, read_partitions, values_of, write_partitions
 
 DATE = "block_date"
 
@@ -31,23 +31,23 @@ def _with_date(df: DataFrame, ts_col: str = "block_timestamp") -> DataFrame:
 
 def append_if_absent(spark: SparkSession, base: str, batch: DataFrame, key: str = "id",
                      order: str = "inserted_at", date_col: str = DATE) -> dict:
-    """Store each key once (earliest ``order`` wins); rewrite only the partitions whose content changes.
+    """Store each key once (earliest ``order`` wins); read and rewrite only the partitions of the batch.
 
     ``date_col`` is the partition column (derived from ``block_timestamp`` when it is the block
     date and missing). A key must always fall in the same partition. Re-applying a batch, or any
     subset of it, rewrites nothing. Returns the run's counts and the list of rewritten partition
-    values (bounded by the calendar or the number of probes, never by rows).
+    values (bounded by the calendar, never by rows).
     """
     incoming = first_delivery(batch, key, order)
     if date_col == DATE:
         incoming = _with_date(incoming)
-    current = latest_path(spark, base)
-    if current is None:
-        path = write_version(spread_by_date(incoming, date_col, key), base, date_col)
-        per_date = spark.read.parquet(path).groupBy(date_col).count().collect()
+    table = read_partitions(spark, base)
+    if table is None:
+        write_partitions(spread_by_date(incoming, date_col, key), base, date_col)
+        per_date = read_partitions(spark, base).groupBy(date_col).count().collect()
         return {"dates_rewritten": len(per_date), "rows_added": sum(r["count"] for r in per_date),
                 "dates": [r[0] for r in per_date]}
-    stored = spark.read.parquet(current)
+    stored = only(table, date_col, values_of(incoming, date_col))
     # A row changes the table when its key is new, or when it is an earlier delivery of a stored key.
     probe = incoming.join(
         stored.select(key, F.col(order).alias("_stored_at")), key, "left"
@@ -55,14 +55,9 @@ def append_if_absent(spark: SparkSession, base: str, batch: DataFrame, key: str
     # One small job: the changed dates (bounded by the calendar) with the new keys of each.
     per_date = probe.groupBy(date_col).agg(F.count_if(F.col("_stored_at").isNull()).alias("added")).collect()
     parts = [r[0] for r in per_date]
-    if not parts:
-        return {"dates_rewritten": 0, "rows_added": 0, "dates": []}
-    # The literal partition list prunes the stored scan to the changed partitions.
-    touched = F.col(date_col).isin(parts)
-    old = stored.filter(touched)
-    new = incoming.filter(touched).select(*old.columns)
-    merged = first_delivery(old.unionByName(new), key, order)
-    _rewrite_partitions(spark, spread_by_date(merged, date_col, key), current, date_col)
+    if parts:
+        both = only(table, date_col, parts).unionByName(only(incoming, date_col, parts), allowMissingColumns=True)
+        write_partitions(spread_by_date(first_delivery(both, key, order), date_col, key), base, date_col)
     return {"dates_rewritten": len(parts), "rows_added": sum(r["added"] for r in per_date), "dates": parts}
 
 
@@ -74,46 +69,42 @@ def spread_by_date(df: DataFrame, date_col: str = DATE, key: str = "id") -> Data
     return df.repartition(F.col(date_col), F.pmod(F.xxhash64(F.col(key)), F.lit(n)))
 
 
-def _rewrite_partitions(spark: SparkSession, rows: DataFrame, current: str, date_col: str) -> None:
-    """Replace the partitions of ``current`` present in ``rows``, staging them first (the table is
-    read by the lineage of ``rows``, so it cannot be overwritten while they are computed)."""
-    stage = scratch_path(spark, "rewrite-stage")
-    rows.write.partitionBy(date_col).parquet(stage)
-    (spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(date_col).parquet(current))
-
-
 def update_facts(spark: SparkSession, base: str, updates: DataFrame, columns: list[str], key: str = "id",
                  date_col: str = DATE) -> dict:
     """Overwrite ``columns`` of the stored rows named in ``updates``; rewrite only their partitions.
 
     ``updates`` holds ``key`` and the new values (one row per key). Rows whose key is not stored
-    are ignored. The partition of each updated row is looked up in the stored table (two columns
-    are shuffled), so the caller need not know it. Only the touched partitions are rewritten,
-    staged first in the shared checkpoint folder; an empty update writes nothing. Returns the
-    number of rows updated and the rewritten partition values (bounded by the calendar).
+    are ignored. With ``date_col`` among its columns, only those partitions are read; otherwise each
+    row's partition is looked up by its key. An empty update writes nothing. Returns the number of
+    rows updated and the rewritten partition values (bounded by the calendar).
     """
-    current = latest_path(spark, base)
-    if current is None:
-        raise FileNotFoundError(f"no stored version under {base}")
-    stored = spark.read.parquet(current)
+    stored = read_facts(spark, base)
+    if date_col in updates.columns:
+        stored = only(stored, date_col, values_of(updates, date_col))
     upd = updates.select(key, *[F.col(c).alias(f"_new_{c}") for c in columns])
     located = upd.join(stored.select(key, date_col), key, "inner")
     per_date = located.groupBy(date_col).count().collect()
     parts = [r[0] for r in per_date]
     if not parts:
         return {"rows_updated": 0, "dates_rewritten": 0, "dates": []}
-    touched = F.col(date_col).isin(parts)
-    old = stored.filter(touched)
-    merged = old.join(located.filter(touched).drop(date_col).withColumn("_hit", F.lit(True)), key, "left")
+    old = only(stored, date_col, parts)
+    merged = old.join(upd.withColumn("_hit", F.lit(True)), key, "left")
     merged = merged.select(*[
         F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in columns else F.col(c)
         for c in old.columns
     ])
-    _rewrite_partitions(spark, spread_by_date(merged, date_col, key), current, date_col)
+    write_partitions(spread_by_date(merged, date_col, key), base, date_col)
     return {"rows_updated": sum(r["count"] for r in per_date), "dates_rewritten": len(parts), "dates": parts}
 
 
+def remove_facts(spark: SparkSession, base: str, rows: DataFrame, key: str = "id", date_col: str = DATE) -> None:
+    """Remove the stored rows with the keys of ``rows``, which also names their partitions; rewrite only those."""
+    parts = values_of(rows, date_col)
+    if parts:
+        left = only(read_facts(spark, base), date_col, parts).join(rows.select(key), key, "left_anti")
+        write_partitions(spread_by_date(left, date_col, key), base, date_col, drop=tuple(parts))
+
+
 def store_actions(spark: SparkSession, actions: DataFrame, purpose: str = "actions-store") -> str:
     """Store an action log (first delivery of each id) in a fresh date-partitioned table; return its folder."""
     base = scratch_path(spark, purpose)
@@ -122,50 +113,41 @@ def store_actions(spark: SparkSession, actions: DataFrame, purpose: str = "actio
 
 
 def read_facts(spark: SparkSession, base: str) -> DataFrame:
-    df = read_latest(spark, base)
+    df = read_partitions(spark, base)
     if df is None:
-        raise FileNotFoundError(f"no stored version under {base}")
+        raise FileNotFoundError(f"nothing stored under {base}")
     return df
 
 
-def _cutoff(as_of: str, days: int):
-    return F.expr(f"timestampadd(DAY, {-int(days)}, TIMESTAMP_NTZ'{as_of}')")
+def prune_facts(spark: SparkSession, base: str, cutoff: dt.datetime, time: Column, dry_run: bool = False) -> tuple[int, int]:
+    """Remove the rows whose ``time`` lies before ``cutoff``; return how many were deleted and kept.
 
-
-def retention_counts(actions: DataFrame, blocks: DataFrame, as_of: str, days: int) -> DataFrame:
-    """Deleted and kept rows per fact table for a cutoff of ``as_of - days`` (strictly older goes)."""
-    cutoff = _cutoff(as_of, days)
-    a = actions.agg(
-        F.count_if(F.col("block_timestamp") < cutoff).alias("deleted"),
-        F.count_if(~(F.col("block_timestamp") < cutoff) | F.col("block_timestamp").isNull()).alias("kept"),
-    ).select(F.lit("actions").alias("table_name"), "deleted", "kept")
-    b = blocks.agg(
-        F.count_if(F.col("timestamp") < ts_to_unix(cutoff)).alias("deleted"),
-        F.count_if(~(F.col("timestamp") < ts_to_unix(cutoff)) | F.col("timestamp").isNull()).alias("kept"),
-    ).select(F.lit("blocks").alias("table_name"), "deleted", "kept")
-    return a.unionByName(b)
+    Days before the cutoff's day are dropped whole: their rows are counted but not read. Only the
+    cutoff's own day is rewritten, and only if it has expired rows. Rows without a date stay.
+    """
+    table = read_facts(spark, base)
+    border = cutoff.date()
+    per_day = {r[0]: r[1] for r in table.groupBy(DATE).count().collect()}
+    edge = table.where(F.col(DATE) == border)
+    expired_today = edge.where(time < F.lit(cutoff).cast("timestamp_ntz")).count() if border in per_day else 0
+    expired = [day for day in per_day if day is not None and day < border]
+    deleted = sum(per_day[day] for day in expired) + expired_today
+    if deleted and not dry_run:
+        left = edge.where(~(time < F.lit(cutoff).cast("timestamp_ntz")))
+        write_partitions(spread_by_date(left, DATE, table.columns[0]), base, DATE, drop=(*expired, border))
+    return deleted, sum(per_day.values()) - deleted
 
 
 def retention_prune(spark: SparkSession, actions_base: str, blocks_base: str, as_of: str, days: int = 28,
                     dry_run: bool = False) -> DataFrame:
-    """Remove fact rows older than the cutoff by writing new table versions; report the counts.
+    """Remove fact rows older than ``as_of - days`` and report the rows that each table lost and kept.
 
-    With ``dry_run`` nothing is written. A table with nothing expired gets no new version, so a
-    second run writes nothing.
+    With ``dry_run`` nothing is written. A second run finds nothing to remove.
     """
-    actions, blocks = read_facts(spark, actions_base), read_facts(spark, blocks_base)
-    report = retention_counts(actions, blocks, as_of, days)
-    counts = {r.table_name: r.deleted for r in report.collect()}
-    if not dry_run:
-        cutoff = _cutoff(as_of, days)
-        if counts["actions"]:
-            kept = actions.filter(~(F.col("block_timestamp") < cutoff) | F.col("block_timestamp").isNull())
-            partitioned = DATE in actions.columns
-            write_version(spread_by_date(kept) if partitioned else kept, actions_base, DATE if partitioned else None)
-        if counts["blocks"]:
-            keep = ~(F.col("timestamp") < ts_to_unix(cutoff)) | F.col("timestamp").isNull()
-            write_version(blocks.filter(keep), blocks_base)
-    return report
+    cutoff = dt.datetime.fromisoformat(as_of) - dt.timedelta(days=days)
+    times = {"actions": (actions_base, F.col("block_timestamp")), "blocks": (blocks_base, unix_to_ts(F.col("timestamp")))}
+    rows = [(name, *prune_facts(spark, base, cutoff, time, dry_run)) for name, (base, time) in times.items()]
+    return spark.createDataFrame(rows, "table_name string, deleted bigint, kept bigint")
 
 
 def snapshot_export(spark: SparkSession, tables: dict[str, DataFrame], dest: str, parallel: int = 4) -> DataFrame:

@@ -150,8 +150,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "room_catalog": T.StructType([T.StructField("room_index", T.LongType()), T.StructField("name", T.StringType())]),
 }
 
-#: The tables of an export. The list of rooms comes from outside and is only read.
-TABLES = tuple(name for name in SCHEMAS if name != "room_catalog")
+SCHEMAS["receipt_refetches"] = T.StructType([*SCHEMAS["receipts"], T.StructField("fetched_at", T.TimestampNTZType())])
+
+#: The tables of an export. The list of rooms and the receipts fetched again come from outside and are only read.
+TABLES = tuple(name for name in SCHEMAS if name not in ("room_catalog", "receipt_refetches"))
 
 
 def table_path(root: str, name: str) -> str:

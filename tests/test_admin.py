@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 import oracle
+from chainlens.functions.common import unix_to_ts
 from chainlens.operators import admin as op
 from chainlens.plans import admin as plans
 from chainlens.session import scratch_path
 from chainlens.sinks import facts
-from chainlens.sinks.versions import write_version
+from chainlens.sinks.partitions import read_partitions, write_partitions
 from chainlens.sources.tables import SCHEMAS, TABLES, Tables
 
 
@@ -54,8 +55,8 @@ def test_retention_dry_run_and_rerun(spark):
     acts = _actions(spark, [("old", 0, 1), ("new", 20, 1)]).withColumn(facts.DATE, F.to_date("block_timestamp"))
     blocks = spark.createDataFrame([(1, 1789000000, []), (2, 1791900000, [])], SCHEMAS["blocks"])
     a_base, b_base = scratch_path(spark, "test-ret-a"), scratch_path(spark, "test-ret-b")
-    write_version(acts, a_base, facts.DATE)
-    write_version(blocks, b_base)
+    write_partitions(acts, a_base, facts.DATE)
+    write_partitions(blocks.withColumn(facts.DATE, F.to_date(unix_to_ts(F.col("timestamp")))), b_base, facts.DATE)
     as_of = "2026-10-15 00:00:00"
     dry = {r.table_name: (r.deleted, r.kept) for r in facts.retention_prune(spark, a_base, b_base, as_of, 10, True).collect()}
     assert dry == {"actions": (1, 1), "blocks": (1, 1)}
@@ -66,6 +67,17 @@ def test_retention_dry_run_and_rerun(spark):
     assert again == {"actions": (0, 1), "blocks": (0, 1)}
 
 
+def test_retention_rewrites_only_the_day_of_the_cutoff(spark):
+    base = facts.store_actions(spark, _actions(spark, [("a", 0, 1), ("b", 3, 1), ("c", 5, 1)]), "test-ret")
+    later = _actions(spark, [("d", 3, 1)]).withColumn("block_timestamp", F.expr("block_timestamp + INTERVAL 9 HOURS"))
+    facts.append_if_absent(spark, base, later)
+    kept_day = _files(spark, base, "2026-09-25")
+    cutoff = dt.datetime(2026, 9, 23, 6)
+    assert facts.prune_facts(spark, base, cutoff, F.col("block_timestamp")) == (2, 2)
+    assert {r.id for r in facts.read_facts(spark, base).collect()} == {"c", "d"}
+    assert _files(spark, base, "2026-09-25") == kept_day and not _files(spark, base, "2026-09-20")
+
+
 def test_export_round_trip(spark, sf001):
     t = Tables(spark, sf001)
     manifest = {r.table_name: r.rows for r in plans.snapshot_export(spark, sf001).collect()}
@@ -112,23 +124,40 @@ def test_adhoc_sql_leaves_literals_alone(spark):
     assert [r[0] for r in op.adhoc_sql(spark, {}, "SELECT 'a--b;/*c*/' -- a remark").collect()] == ["a--b;/*c*/"]
 
 
-def _files(path):
-    import os
-    return {os.path.join(d, f) for d, _, fs in os.walk(path) for f in fs if f.endswith(".parquet")}
+def _files(spark, base, day):
+    return {f for f in facts.read_facts(spark, base).inputFiles() if f"={day}/" in f}
+
+
+def test_a_failed_write_leaves_the_table_as_it_was(spark):
+    base = facts.store_actions(spark, _actions(spark, [("a", 0, 1), ("b", 1, 1)]), "test-crash")
+    bad = _actions(spark, [("c", 0, 1), ("d", 1, 1)]).withColumn(
+        "entity_id", F.when(F.col("id") == "d", F.raise_error(F.lit("lost"))).otherwise("e"))
+    with pytest.raises(Exception, match="lost"):
+        facts.append_if_absent(spark, base, bad)
+    assert {r.id for r in facts.read_facts(spark, base).collect()} == {"a", "b"}
+    assert facts.append_if_absent(spark, base, _actions(spark, [("c", 0, 1)]))["rows_added"] == 1
+    assert {r.id for r in facts.read_facts(spark, base).collect()} == {"a", "b", "c"}
+
+
+def test_new_columns_read_as_null_in_older_partitions(spark):
+    base = scratch_path(spark, "test-columns")
+    write_partitions(spark.createDataFrame([(1, "x")], "part int, a string"), base, "part")
+    write_partitions(spark.createDataFrame([(2, "y", 5)], "part int, a string, b int"), base, "part")
+    assert sorted(map(tuple, read_partitions(spark, base).select("part", "a", "b").collect())) == [(1, "x", None), (2, "y", 5)]
+    write_partitions(spark.createDataFrame([], "part int, a string"), base, "part", drop=(1, 2))
+    assert read_partitions(spark, base).collect() == []
 
 
 def test_update_facts_rewrites_only_touched_dates(spark):
     acts = _actions(spark, [("a", 0, 1), ("b", 1, 1), ("c", 2, 1)])
     base = facts.store_actions(spark, acts, "test-update")
-    current = facts.latest_path(spark, base)
-    before = {f for f in _files(current) if "2026-09-20" in f or "2026-09-22" in f}
+    before = [_files(spark, base, day) for day in ("2026-09-20", "2026-09-22")]
     updates = spark.createDataFrame([("b", "e9"), ("zz", "e0")], "id string, entity_id string")
     report = facts.update_facts(spark, base, updates, ["entity_id"])
     assert report["rows_updated"] == 1 and [str(d) for d in report["dates"]] == ["2026-09-21"]
     got = {r.id: r.entity_id for r in facts.read_facts(spark, base).collect()}
     assert got == {"a": None, "b": "e9", "c": None}
-    after = {f for f in _files(current) if "2026-09-20" in f or "2026-09-22" in f}
-    assert before == after
+    assert all(before) and before == [_files(spark, base, day) for day in ("2026-09-20", "2026-09-22")]
     none = facts.update_facts(spark, base, updates.filter("id = 'zz'"), ["entity_id"])
     assert none == {"rows_updated": 0, "dates_rewritten": 0, "dates": []}
 
