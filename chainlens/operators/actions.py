@@ -13,14 +13,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Partition column of the stored log.
+BLOCK_DATE = "block_date"
+
 # DuckDB form of the same rule, used by the SQL statements that state what the queries return.
 STORED_ACTIONS_SQL = (
     "SELECT * FROM actions QUALIFY row_number() OVER (PARTITION BY id ORDER BY inserted_at) = 1"
 )
 
 
-def stored_actions(actions: DataFrame, where: Column | None = None) -> DataFrame:
-    """One row per action id, the earliest ``inserted_at`` winning; optionally filtered first."""
+def stored_actions(actions: DataFrame, where: Column | None = None, since: Column | None = None,
+                   until: Column | None = None) -> DataFrame:
+    """One row per action id, the earliest ``inserted_at`` winning; optionally filtered first.
+
+    A log with the column ``block_date`` comes from the store (:mod:`chainlens.sinks.log`), where each
+    action lies once, so nothing is shuffled. ``since`` and ``until`` are the times that ``where`` keeps; in the
+    stored log they spare the scan all other days.
+    """
+    if BLOCK_DATE in actions.columns:
+        for bound, keep in ((since, F.col(BLOCK_DATE).__ge__), (until, F.col(BLOCK_DATE).__le__)):
+            actions = actions if bound is None else actions.where(keep(F.to_date(bound)))
+        return actions if where is None else actions.where(where)
     if where is None:
         w = Window.partitionBy("id").orderBy("inserted_at")
         return actions.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")

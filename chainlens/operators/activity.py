@@ -35,7 +35,7 @@ def _window(actions: DataFrame, as_of: str, days: int, lo_inclusive: bool = True
     cond = in_window("block_timestamp", days_before(as_of, days), ts(as_of), lo_inclusive)
     if extra is not None:
         cond = cond & extra
-    return stored_actions(actions, cond)
+    return stored_actions(actions, cond, days_before(as_of, days), ts(as_of))
 
 
 # ------------------------------------------------------------------ summaries
@@ -130,7 +130,7 @@ def action_mix_compare(
     c = F.col("block_timestamp")
     in_left = (c >= ts(left[0])) & (c < ts(left[1]))
     in_right = (c >= ts(right[0])) & (c < ts(right[1]))
-    rows = stored_actions(actions, in_left | in_right)
+    rows = stored_actions(actions, in_left | in_right, F.least(ts(left[0]), ts(right[0])), F.greatest(ts(left[1]), ts(right[1])))
     out = rows.groupBy("action_type").agg(
         F.count_if(in_left).alias("left_n"), F.count_if(in_right).alias("right_n")
     )
@@ -305,12 +305,11 @@ def entity_actions(actions: DataFrame, entity: str | None = None, as_of: str = L
     """One entity's actions in the window, newest first, capped at ``limit``."""
     _check("days", days)
     _check("limit", limit)
-    window = in_window("block_timestamp", days_before(as_of, days), ts(as_of))
     if entity is None:
         pick = most_active(actions, F.col("entity_id"), "entity_id")
-        rows = stored_actions(actions, window & F.col("entity_id").isNotNull()).join(F.broadcast(pick), "entity_id", "left_semi")
+        rows = _window(actions, as_of, days).join(F.broadcast(pick), "entity_id", "left_semi")
     else:
-        rows = stored_actions(actions, window & (F.col("entity_id") == entity))
+        rows = _window(actions, as_of, days, extra=F.col("entity_id") == entity)
     return _ranked(rows, _newest() + [F.desc("id")], limit, ["id", "action_type", "block_timestamp", "node_id", "amount"])
 
 
@@ -343,12 +342,11 @@ def operator_timeline(actions: DataFrame, addr: str | None = None, as_of: str =
     """One signer's actions over the window, newest first, capped."""
     _check("days", days)
     _check("limit", limit)
-    window = in_window("block_timestamp", days_before(as_of, days), ts(as_of))
     if addr is None:
         pick = most_active(actions, signer(), "signer")
-        rows = stored_actions(actions, window).withColumn("signer", signer()).join(F.broadcast(pick), "signer", "left_semi")
+        rows = _window(actions, as_of, days).withColumn("signer", signer()).join(F.broadcast(pick), "signer", "left_semi")
     else:
-        rows = stored_actions(actions, window & (signer() == addr.lower()))
+        rows = _window(actions, as_of, days, extra=signer() == addr.lower())
     return _ranked(rows, _newest() + [F.asc("id")], limit, ["id", "action_type", "entity_id", "block_timestamp"])
 
 

@@ -80,8 +80,7 @@ FROM a l JOIN v USING (harvest_id) WHERE l.action_type = 'harvest_liquidate'
 
 def harvest_end_events(actions: DataFrame) -> DataFrame:
     """Own stops plus liquidations suffered, one row per (ending, entity)."""
-    rows = stored_actions(actions)
-    stops = rows.filter((F.col("action_type") == "harvest_stop") & F.col("entity_id").isNotNull()).select(
+    stops = stored_actions(actions, (F.col("action_type") == "harvest_stop") & F.col("entity_id").isNotNull()).select(
         "id", "entity_id", F.lit("stop").alias("kind"), "block_timestamp"
     )
     suffered = liquidation_victims(actions).select(
@@ -106,10 +105,8 @@ def location_state(actions: DataFrame, as_of: str = LOG_AS_OF, only: DataFrame |
     ``only`` (a frame of ``entity_id``) restricts the work to those entities before aggregating.
     """
     upto = F.col("block_timestamp") <= ts(as_of)
-    rows = stored_actions(actions, upto)
-    own = rows.filter(
-        F.col("entity_id").isNotNull() & F.col("action_type").isin("harvest_start", "harvest_collect", "harvest_stop")
-    ).select("entity_id", "action_type", "block_timestamp", "node_id", *[F.col(c) for c in chain_order()])
+    harvests = F.col("entity_id").isNotNull() & F.col("action_type").isin("harvest_start", "harvest_collect", "harvest_stop")
+    own = stored_actions(actions, upto & harvests, until=ts(as_of)).select("entity_id", "action_type", "block_timestamp", "node_id", *[F.col(c) for c in chain_order()])
     if only is not None:
         own = own.join(only.select("entity_id"), "entity_id", "left_semi")
     suffered = liquidation_victims(actions, upto, only).select(
@@ -310,7 +307,7 @@ def _with_bucket(rows: DataFrame) -> DataFrame:
 
 def liquidation_pairs(actions: DataFrame) -> DataFrame:
     """Attacker, victim, node and payout per liquidation, from the victim's latest earlier start."""
-    rows = _with_bucket(stored_actions(actions))
+    rows = _with_bucket(stored_actions(actions, F.col("action_type").isin("harvest_liquidate", "harvest_start")))
     liq = rows.filter(F.col("action_type") == "harvest_liquidate").withColumn("_key", harvest_key("victim_harvest_id"))
     starts = rows.filter(F.col("action_type") == "harvest_start").withColumn("_key", F.col("harvest_id"))
     m = latest_before(liq, starts, "_key", chain_order()[:3], ["entity_id", "node_id"])
@@ -335,7 +332,7 @@ FROM l LEFT JOIN m USING (id)
 
 def net_of_tax(actions: DataFrame) -> DataFrame:
     """Net payout of each paying collect and stop after the tax set on its harvest's latest earlier start."""
-    rows = _with_bucket(stored_actions(actions))
+    rows = _with_bucket(stored_actions(actions, F.col("action_type").isin("harvest_start", "harvest_collect", "harvest_stop")))
     pay = rows.filter(
         F.col("action_type").isin("harvest_collect", "harvest_stop") & F.col("amount").isNotNull()
         & F.col("harvest_id").isNotNull()
@@ -404,7 +401,7 @@ def harvest_stays(actions: DataFrame) -> DataFrame:
 
     A start without an entity begins no stay, but it ends the one before it under its harvest id.
     """
-    rows = _with_bucket(stored_actions(actions))
+    rows = _with_bucket(stored_actions(actions, F.col("action_type").startswith("harvest_")))
     begun = rows.filter((F.col("action_type") == "harvest_start") & F.col("harvest_id").isNotNull()).withColumns(
         {"_key": F.col("harvest_id"), "start_id": F.when(F.col("entity_id").isNotNull(), F.col("id"))})
     starts = begun.filter(F.col("entity_id").isNotNull())
@@ -663,7 +660,7 @@ def entity_profile(actions: DataFrame, entities: DataFrame, nodes: DataFrame, en
         pick = actions.sparkSession.createDataFrame([(entity,)], "entity_id string")
     # Every part is cut to the one picked entity (a one-row frame) before it aggregates.
     window = in_window("block_timestamp", days_before(LOG_AS_OF, 28), ts(LOG_AS_OF)) & F.col("entity_id").isNotNull()
-    totals = stored_actions(actions, window).join(F.broadcast(pick), "entity_id", "left_semi").groupBy("entity_id").agg(
+    totals = stored_actions(actions, window, days_before(LOG_AS_OF, 28), ts(LOG_AS_OF)).join(F.broadcast(pick), "entity_id", "left_semi").groupBy("entity_id").agg(
         F.count(F.lit(1)).alias("actions_28d")
     )
     loc = current_location(actions, entities, nodes, only=F.broadcast(pick)).select(

@@ -55,10 +55,10 @@ def snapshot_export(spark: SparkSession, root: str) -> DataFrame:
 def _views(t: Tables) -> dict[str, DataFrame]:
     items, skills, nodes = cat.items_load(t.item_catalog), cat.skills_load(t.skill_catalog), cat.nodes_load(t.node_catalog)
     return {
-        "actions": t.actions, "entities": t.entities, "items": items, "skills": skills, "nodes": nodes,
+        "actions": t.log, "entities": t.entities, "items": items, "skills": skills, "nodes": nodes,
         "entity_equipment": dim.equipment_view(t.entities, items).select(*dim.EQUIPMENT_VIEW_COLUMNS),
         "entity_skills": dim.skills_view(t.entities, skills),
-        "entity_location": harvest.current_location(t.actions, t.entities, nodes),
+        "entity_location": harvest.current_location(t.log, t.entities, nodes),
     }
 
 

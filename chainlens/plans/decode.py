@@ -116,7 +116,7 @@ def payout_patch(spark: SparkSession, root: str) -> DataFrame:
 
 def payout_drift(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return pay.payout_drift(t.actions, t.receipt_refetches, WORLD_ADDRESS)
+    return pay.payout_drift(t.log, t.receipt_refetches, WORLD_ADDRESS)
 
 
 def repair_store(spark: SparkSession, base: str, receipts: DataFrame) -> tuple[DataFrame, dict]:
@@ -144,4 +144,4 @@ def log_repair(spark: SparkSession, root: str) -> DataFrame:
 
 def payout_reconcile(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return pay.payout_reconcile(t.actions, t.entities, t.account_reads)
+    return pay.payout_reconcile(t.log, t.entities, t.account_reads)

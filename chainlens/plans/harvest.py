@@ -13,15 +13,15 @@ from chainlens.sources.tables import Tables
 
 
 def _location(t: Tables) -> DataFrame:
-    return op.current_location(t.actions, t.entities, cat.nodes_load(t.node_catalog))
+    return op.current_location(t.log, t.entities, cat.nodes_load(t.node_catalog))
 
 
 def liquidation_victims(spark: SparkSession, root: str) -> DataFrame:
-    return op.liquidation_victims(Tables(spark, root).actions)
+    return op.liquidation_victims(Tables(spark, root).log)
 
 
 def harvest_end_events(spark: SparkSession, root: str) -> DataFrame:
-    return op.harvest_end_events(Tables(spark, root).actions)
+    return op.harvest_end_events(Tables(spark, root).log)
 
 
 def current_location(spark: SparkSession, root: str) -> DataFrame:
@@ -39,41 +39,41 @@ def location_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def resting_location(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return op.resting_location(_location(t), t.entities, t.account_reads, t.actions)
+    return op.resting_location(_location(t), t.entities, t.account_reads, t.log)
 
 
 def liquidation_pairs(spark: SparkSession, root: str) -> DataFrame:
-    return op.liquidation_pairs(Tables(spark, root).actions)
+    return op.liquidation_pairs(Tables(spark, root).log)
 
 
 def liquidation_matrix(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return op.liquidation_matrix(op.liquidation_pairs(t.actions), t.entities)
+    return op.liquidation_matrix(op.liquidation_pairs(t.log), t.entities)
 
 
 def net_of_tax(spark: SparkSession, root: str) -> DataFrame:
-    return op.net_of_tax(Tables(spark, root).actions)
+    return op.net_of_tax(Tables(spark, root).log)
 
 
 def harvest_stays(spark: SparkSession, root: str) -> DataFrame:
-    return op.harvest_stays(Tables(spark, root).actions)
+    return op.harvest_stays(Tables(spark, root).log)
 
 
 def build_yield(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return op.build_yield(op.harvest_stays(t.actions), t.entities)
+    return op.build_yield(op.harvest_stays(t.log), t.entities)
 
 
 def node_contention(spark: SparkSession, root: str) -> DataFrame:
-    return op.node_contention(op.harvest_stays(Tables(spark, root).actions))
+    return op.node_contention(op.harvest_stays(Tables(spark, root).log))
 
 
 def node_stay_stats(spark: SparkSession, root: str) -> DataFrame:
-    return op.node_stay_stats(op.harvest_stays(Tables(spark, root).actions))
+    return op.node_stay_stats(op.harvest_stays(Tables(spark, root).log))
 
 
 def metadata_promote(spark: SparkSession, root: str) -> DataFrame:
-    return op.metadata_promote(Tables(spark, root).actions)
+    return op.metadata_promote(Tables(spark, root).log)
 
 
 def harvest_key_map(spark: SparkSession, root: str) -> DataFrame:
@@ -104,4 +104,4 @@ def stale_entities(spark: SparkSession, root: str) -> DataFrame:
 
 def entity_profile(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return op.entity_profile(t.actions, t.entities, cat.nodes_load(t.node_catalog))
+    return op.entity_profile(t.log, t.entities, cat.nodes_load(t.node_catalog))

@@ -201,6 +201,13 @@ class Tables:
         self.spark = spark
         self.root = root
 
+    @property
+    def log(self) -> DataFrame:
+        """The action log as it is stored for queries: each action once, by day (:mod:`chainlens.sinks.log`)."""
+        from chainlens.sinks.log import stored_log
+
+        return stored_log(self.spark, table_path(self.root, "actions"), self.actions)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
             return read_table(self.spark, self.root, name)
