@@ -5,19 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chainlens.operators import activity as op
+from chainlens.operators import rollup
 from chainlens.sources.tables import Tables
 
 
+def _totals(spark: SparkSession, root: str, days: int, lo_inclusive: bool = True) -> DataFrame:
+    """The log's totals over the last ``days``, read from the stored daily totals."""
+    t = Tables(spark, root)
+    return rollup.window_totals(t.log, t.daily_totals, op.LOG_AS_OF, days, lo_inclusive)
+
+
+def daily_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """The stored daily totals that the windowed summaries add up."""
+    return Tables(spark, root).daily_totals
+
+
 def entity_summary(spark: SparkSession, root: str) -> DataFrame:
-    return op.entity_summary(Tables(spark, root).log)
+    return rollup.entity_summary(_totals(spark, root, 28))
 
 
 def operator_summary(spark: SparkSession, root: str) -> DataFrame:
-    return op.operator_summary(Tables(spark, root).log)
+    return rollup.operator_summary(_totals(spark, root, 28))
 
 
 def action_mix(spark: SparkSession, root: str) -> DataFrame:
-    return op.action_mix(Tables(spark, root).log)
+    return rollup.action_mix(_totals(spark, root, 28))
 
 
 def action_mix_compare(spark: SparkSession, root: str) -> DataFrame:
@@ -73,7 +85,7 @@ def operator_timeline(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_nodes(spark: SparkSession, root: str) -> DataFrame:
-    return op.top_nodes(Tables(spark, root).log)
+    return rollup.most_starts(_totals(spark, root, 28), "node_id", 20)
 
 
 def harvest_leaderboard(spark: SparkSession, root: str) -> DataFrame:
@@ -92,11 +104,11 @@ def liquidation_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 
 
 def operator_leaderboard(spark: SparkSession, root: str) -> DataFrame:
-    return op.operator_leaderboard(Tables(spark, root).log)
+    return rollup.operator_leaderboard(_totals(spark, root, 7, lo_inclusive=False))
 
 
 def top_starters(spark: SparkSession, root: str) -> DataFrame:
-    return op.top_starters(Tables(spark, root).log)
+    return rollup.most_starts(_totals(spark, root, 7, lo_inclusive=False), "entity_id", 5)
 
 
 def top_harvest_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -208,6 +208,13 @@ class Tables:
 
         return stored_log(self.spark, table_path(self.root, "actions"), self.actions)
 
+    @property
+    def daily_totals(self) -> DataFrame:
+        """Totals of the stored log by day, signer, type, entity and node (:mod:`chainlens.operators.rollup`)."""
+        from chainlens.sinks.log import stored_daily_totals
+
+        return stored_daily_totals(self.spark, table_path(self.root, "actions"), self.log)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
             return read_table(self.spark, self.root, name)
