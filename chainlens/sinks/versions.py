@@ -19,7 +19,7 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return fs.exists(p)
 
@@ -33,7 +33,7 @@ def complete_versions(spark: SparkSession, base: str) -> list[int]:
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("v=") and name[2:].isdigit():
-            if _exists(spark, f"{base.rstrip('/')}/{name}/_SUCCESS"):
+            if path_exists(spark, f"{base.rstrip('/')}/{name}/_SUCCESS"):
                 out.append(int(name[2:]))
     return sorted(out)
 
