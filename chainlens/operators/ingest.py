@@ -9,9 +9,10 @@ history and the new rows.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.functions.common import ts
@@ -22,6 +23,8 @@ from chainlens.operators.payouts import attach_drains, drain_detect
 from chainlens.session import cut_lineage
 from chainlens.sinks import facts
 
+DEAD_LETTER_REASONS = ("unknown_system", "decode_error", "unknown_selector")
+DECODE_FAILURES = ("decode_error", "no_input")
 ACTION_COLUMNS = (
     "id", "tx_hash", "sub_index", "block_number", "block_timestamp", "tx_index", "action_type", "system_id",
     "from_addr", "entity_id", "target_entity_id", "node_id", "amount", "item_index", "harvest_id",
@@ -29,6 +32,43 @@ ACTION_COLUMNS = (
 )
 
 
+class RunCounts:
+    """Counts taken by Spark while an ingest run writes its results, so that its audit reads nothing again.
+
+    Each stage reports once, when it is first written. Systems are those of the function table, a
+    few dozen, with one count each.
+    """
+
+    def __init__(self, functions: DataFrame):
+        self.systems = sorted(r[0] for r in functions.select("system_id").distinct().collect())
+        self.stages = {name: Observation() for name in ("landed", "dispatched", "decoded", "actions")}
+
+    def watch(self, df: DataFrame, stage: str) -> DataFrame:
+        def tally(column: str, values) -> list:
+            return [F.count_if(F.col(column) == v).alias(v) for v in values]
+
+        metrics = {
+            "landed": lambda: [F.count(F.lit(1)).alias("blocks"), F.coalesce(F.sum(F.size("transactions")), F.lit(0)).alias("transactions")],
+            "dispatched": lambda: [F.count(F.lit(1)).alias("matched"), *tally("outcome", DEAD_LETTER_REASONS)],
+            "decoded": lambda: [F.count_if(F.col("decode_status") == "ok").alias("ok"), *tally("decode_status", DECODE_FAILURES)],
+            "actions": lambda: tally("system_id", self.systems) or [F.count(F.lit(1)).alias("none")],
+        }
+        return df.observe(self.stages[stage], *metrics[stage]())
+
+    def rows(self) -> list[tuple[str, str, int]]:
+        """``(section, label, n)``; failures, action types and systems that did not occur are left out."""
+        landed, dispatched, decoded, systems = (self.stages[s].get for s in ("landed", "dispatched", "decoded", "actions"))
+        actions = {name: systems[name] for name in self.systems}
+        failures = Counter({r: dispatched[r] for r in DEAD_LETTER_REASONS}) + Counter({r: decoded[r] for r in DECODE_FAILURES})
+        types = Counter()
+        for system, n in actions.items():
+            types[dec.ACTION_RULES[system][0] if system in dec.ACTION_RULES else system] += n
+        volumes = {"blocks_delivered": landed["blocks"], "transactions_delivered": landed["transactions"],
+                   "transactions_matched": dispatched["matched"], "transactions_decoded": decoded["ok"], "actions": sum(actions.values())}
+        mixes = {"failure": failures, "action_type": types, "system": actions}
+        return [("volume", *v) for v in volumes.items()] + [(s, *v) for s, mix in mixes.items() for v in mix.items() if v[1]]
+
+
 @dataclass
 class IngestResult:
     raw_tx: DataFrame
@@ -36,14 +76,16 @@ class IngestResult:
     dead_letters: DataFrame
     decode_failures: DataFrame
     dispatched: DataFrame
+    counts: RunCounts
 
 
-def decode_actions(raw_tx: DataFrame, abi: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+def decode_actions(raw_tx: DataFrame, abi: DataFrame, counts: RunCounts | None = None) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Dispatch, decode, fan out and map raw transactions: (actions, dead letters, failures, dispatched)."""
     functions = reg.abi_function_table(abi)
-    dispatched = cut_lineage(reg.selector_dispatch(raw_tx, functions), "dispatched")
+    watch = counts.watch if counts else lambda df, stage: df
+    dispatched = cut_lineage(watch(reg.selector_dispatch(raw_tx, functions), "dispatched"), "dispatched")
     dead = reg.decode_dead_letters(dispatched)
-    decoded = dec.calldata_decode(dispatched, functions)
+    decoded = watch(dec.calldata_decode(dispatched, functions), "decoded")
     failures = decoded.filter(F.col("decode_status") != "ok").select(
         "tx_hash", "to_addr", "system_id", "selector", F.col("decode_status").alias("reason")
     )
@@ -68,9 +110,11 @@ def ingest_batch(
     started before this batch get their entity. ``inserted_at`` stamps the new rows. A caller that
     keeps its own key map (the streaming ingest) passes ``stitch=False`` and stitches afterwards.
     """
-    raw = reg.raw_tx_build(blocks, receipts, probes)
-    actions, dead, failures, dispatched = decode_actions(raw, abi)
-    actions = cut_lineage(attach_drains(actions, drain_detect(receipts, world)).drop("patched"), "decoded")
+    counts = RunCounts(reg.abi_function_table(abi))
+    raw = reg.raw_tx_build(counts.watch(blocks, "landed"), receipts, probes)
+    actions, dead, failures, dispatched = decode_actions(raw, abi, counts)
+    actions = attach_drains(actions, drain_detect(receipts, world)).drop("patched")
+    actions = cut_lineage(counts.watch(actions, "actions"), "decoded")
     if stitch:
         pairs = actions.select("action_type", "entity_id", "harvest_id")
         if history is not None:
@@ -78,7 +122,7 @@ def ingest_batch(
         actions = stitch_entities(actions, harvest_key_map(pairs)).drop("stitched")
     stamp = ts(inserted_at) if inserted_at else F.localtimestamp()
     actions = actions.withColumn("inserted_at", stamp).select(*ACTION_COLUMNS)
-    return IngestResult(raw, actions, dead, failures, dispatched)
+    return IngestResult(raw, actions, dead, failures, dispatched, counts)
 
 
 def set_aside(dispatched: DataFrame) -> DataFrame:
@@ -118,27 +162,6 @@ def recover_backlog(spark: SparkSession, backlog_base: str, log_base: str, abi:
     return recovered
 
 
-def decode_coverage(blocks: DataFrame, result: IngestResult) -> DataFrame:
-    """Audit of one decode run as (section, label, n) rows: volumes, failures, and mixes by type and system."""
-    txs = reg.block_range_scan(blocks)
-
-    def one(label: str, df: DataFrame, expr) -> DataFrame:
-        return df.agg(expr.alias("n")).select(F.lit("volume").alias("section"), F.lit(label).alias("label"), "n")
-
-    parts = [
-        one("blocks", blocks, F.countDistinct("number")),
-        one("transactions_seen", txs, F.countDistinct("hash")),
-        one("transactions_matched", result.raw_tx, F.countDistinct("tx_hash")),
-        one("transactions_decoded", result.actions, F.countDistinct("tx_hash")),
-        one("actions", result.actions, F.count(F.lit(1))),
-        result.dead_letters.unionByName(result.decode_failures).groupBy("reason").agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit("failure").alias("section"), F.col("reason").alias("label"), "n"),
-        result.actions.groupBy("action_type").agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit("action_type").alias("section"), F.col("action_type").alias("label"), "n"),
-        result.actions.groupBy("system_id").agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit("system").alias("section"), F.col("system_id").alias("label"), "n"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("n", F.col("n").cast("bigint"))
+def decode_coverage(result: IngestResult) -> DataFrame:
+    """Audit of one ingest run as (section, label, n) rows: volumes, failures, and mixes by type and system."""
+    return result.actions.sparkSession.createDataFrame(result.counts.rows(), "section string, label string, n bigint")

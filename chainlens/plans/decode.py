@@ -67,8 +67,7 @@ def ingest_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_coverage(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return ingest.decode_coverage(t.blocks, _ingest(t))
+    return ingest.decode_coverage(_ingest(Tables(spark, root)))
 
 
 def payout_attach(spark: SparkSession, root: str) -> DataFrame:

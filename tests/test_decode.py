@@ -205,3 +205,39 @@ def test_decode_drift_adds_up(spark, sf001):
     for r in rows:
         share = (r.dead_letters + r.decode_errors) / r.matched * 100
         assert abs(float(r.failed_pct) - share) <= 0.005 + 1e-9
+
+
+def test_coverage_counts_the_run(spark, table_root):
+    from collections import Counter
+
+    from chainlens.operators import ingest
+    from chainlens.operators import registry as reg
+    from chainlens.plans.decode import WORLD_ADDRESS
+
+    t = Tables(spark, table_root)
+    run = ingest.ingest_batch(t.blocks, t.receipts, t.registry_probes, t.abi_functions, WORLD_ADDRESS, history=t.actions)
+    got = {(r.section, r.label): r.n for r in ingest.decode_coverage(run).collect()}
+    actions, failures = run.actions.collect(), run.dead_letters.unionByName(run.decode_failures).collect()
+    want = {("volume", "blocks_delivered"): t.blocks.count(),
+            ("volume", "transactions_delivered"): sum(len(r.transactions) for r in t.blocks.collect()),
+            ("volume", "transactions_matched"): run.raw_tx.count(),
+            ("volume", "transactions_decoded"): len({r.tx_hash for r in actions}), ("volume", "actions"): len(actions)}
+    for section, labels in {"failure": [r.reason for r in failures], "action_type": [r.action_type for r in actions],
+                            "system": [r.system_id for r in actions]}.items():
+        want |= {(section, label): n for label, n in Counter(labels).items()}
+    assert got == want
+    summary = reg.unknown_selector_summary(run.dead_letters).collect()
+    letters = Counter((r.system_id, r.selector, r.reason) for r in run.dead_letters.collect())
+    assert {(r.system_id, r.selector, r.reason): r.failures for r in summary} == letters and letters
+
+
+def test_leaderboard_from_blocks_adds_up_the_decoded_payouts(spark, sf001):
+    from chainlens.plans import decode as plans
+
+    paid = {}
+    for r in plans.ingest_batch(spark, sf001).collect():
+        if r.action_type in ("harvest_collect", "harvest_stop") and r.amount is not None:
+            paid[r.entity_id] = paid.get(r.entity_id, 0) + int(r.amount)
+    best = sorted(((-v, k is None, k) for k, v in paid.items()))[:20]
+    board = plans.harvest_leaderboard_from_blocks(spark, sf001).collect()
+    assert sorted((-int(r.payout), r.entity_id is None, r.entity_id) for r in board) == best
