@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainlens.operators import archetypes
 from chainlens.operators import catalogs as cat
 from chainlens.operators import dimension as dim
 from chainlens.session import scratch_path
@@ -87,6 +88,11 @@ def stat_histogram(spark: SparkSession, root: str) -> DataFrame:
     return dim.stat_histogram(Tables(spark, root).entities)
 
 
+def entity_archetypes(spark: SparkSession, root: str, k: int = 6) -> DataFrame:
+    """Which entities have similar builds, in ``k`` groups."""
+    return archetypes.entity_archetypes(Tables(spark, root).entities, k)
+
+
 def affinity_split(spark: SparkSession, root: str) -> DataFrame:
     return dim.affinity_split(Tables(spark, root).entities)
 
