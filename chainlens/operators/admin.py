@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import re
+from functools import reduce
 
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,6 +17,7 @@ from chainlens.operators.registry import deployment_history
 
 HEALTH_AS_OF = "2026-10-07 00:00:00"
 MAX_ROW_CAP = 10_000
+CALLS_JAVA = re.compile(r"(?i)(?<!')\b(?:(?:try_)?reflect|java_method|identifier)\b|\b(?:(?:try_)?reflect|java_method|identifier)\b(?!')")
 # A closing semicolon, and white space and remarks behind it.
 CLOSING = re.compile(r";(?:[\s;]|--[^\n]*+|/\*(?:[^*]|\*(?!/))*+\*/)*+$")
 
@@ -68,13 +72,26 @@ def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
 
 
 def read_only(spark: SparkSession, text: str) -> DataFrame:
-    """The result of one plain query. Inside the brackets Spark's grammar allows nothing else."""
+    """The result of one plain query. Inside two pairs of brackets Spark's grammar allows nothing else.
+
+    A query can still call Java methods or start a program. The functions that do the former are refused by
+    name, before Spark sees the text, since planning alone may call them; so is ``IDENTIFIER``, which could
+    spell such a name. Either may appear as a whole quoted word. Programs show in the query's plan.
+    """
+    if CALLS_JAVA.search(text):
+        raise ValueError("reflect, java_method and IDENTIFIER are not accepted in queries")
     ends = [m.start() for m in re.finditer(";", text) if CLOSING.match(text, m.start())]
     for end in [*ends[::-1], len(text)]:  # a literal may look like a semicolon with a remark
         try:
-            return spark.sql(f"WITH asked AS (\n{text[:end]}\n) SELECT * FROM asked")
+            found = spark.sql(f"SELECT * FROM (WITH asked AS (\n{text[:end]}\n) SELECT * FROM asked)")
         except ParseException as error:
             refused = error
+            continue
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            found.explain("extended")
+        if "ScriptTransformation" in plan.getvalue():
+            raise ValueError("a query may not start programs")
+        return found
     raise ValueError(f"only a single read-only query is accepted: {str(refused)[:200]}") from refused
 
 
@@ -91,3 +108,10 @@ def adhoc_sql(spark: SparkSession, tables: dict[str, DataFrame], text: str, row_
     w = Window.partitionBy()  # over at most row_cap + 1 rows
     marked = result.withColumn("_n", F.count(F.lit(1)).over(w)).withColumn("_i", F.monotonically_increasing_id())
     return marked.withColumn("truncated", F.col("_n") > row_cap).orderBy("_i").limit(row_cap).drop("_n", "_i")
+
+
+def sql_view_index(views: dict[str, DataFrame]) -> DataFrame:
+    """One row per view that user SQL can read: the rows that ``count(*)`` gives, and its columns."""
+    rows = [df.agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(name).alias("view_name"), "row_count", F.array(*map(F.lit, df.columns)).alias("column_names")) for name, df in views.items()]
+    return reduce(DataFrame.unionByName, rows)

@@ -228,8 +228,10 @@ FROM c
 LOCATION_SUMMARY_SQL = _location_summary_sql()
 
 
-def location_lookup(location: DataFrame, node: str = "1") -> DataFrame:
-    """Fresh occupants of a node (stale or unknown staleness excluded)."""
+def location_lookup(location: DataFrame, node: str = "1", roster: DataFrame | None = None) -> DataFrame:
+    """Fresh occupants of a node (stale or unknown staleness excluded), of all entities or those in ``roster``."""
+    if roster is not None:
+        location = location.join(roster.select("entity_id"), "entity_id", "left_semi")
     return location.filter((F.col("current_node_id") == node) & (F.col("is_stale") == F.lit(False))).select(
         "entity_id", "current_node_id", "since_ts", "freshness_seconds"
     )
@@ -262,6 +264,21 @@ def resting_location(location: DataFrame, entities: DataFrame, account_reads: Da
     )
 
 
+def roster_location(actions: DataFrame, entities: DataFrame, account_reads: DataFrame, nodes: DataFrame,
+                    roster: DataFrame | None = None, as_of: str = LOG_AS_OF) -> DataFrame:
+    """Where each entity of a roster is: on the node it harvests, or resting in the room of its operator.
+
+    ``roster`` has a column ``entity_id``; without one, all entities of the dimension are looked up. Only the
+    roster's own actions are aggregated. Ids listed twice give one row, unknown ones none.
+    """
+    here = current_location(actions, entities, nodes, as_of, roster)
+    resting = resting_location(here, entities, account_reads, actions).select("entity_id", F.col("room_index").alias("_resting"))
+    room = F.when(F.col("currently_harvesting"), F.col("current_room_index")).otherwise(F.col("_resting"))
+    return here.join(resting, "entity_id", "left").select(
+        "entity_id", "currently_harvesting", "current_node_id", "last_harvest_node_id", room.cast("int").alias("room_index"),
+        "freshness_seconds", "is_stale")
+
+
 def _resting_location_sql() -> str:
     return f"""
 WITH c AS ({CURRENT_LOCATION_SQL}), e AS ({LATEST_ENTITIES_SQL}), a AS ({STORED_ACTIONS_SQL}),
@@ -281,6 +298,15 @@ WHERE NOT c.currently_harvesting
 RESTING_LOCATION_SQL = _resting_location_sql()
 
 
+ROSTER_LOCATION_SQL = f"""
+WITH c AS ({CURRENT_LOCATION_SQL}), r AS ({RESTING_LOCATION_SQL})
+SELECT c.entity_id, c.currently_harvesting, c.current_node_id, c.last_harvest_node_id,
+       CASE WHEN c.currently_harvesting THEN c.current_room_index ELSE r.room_index END::INTEGER AS room_index,
+       c.freshness_seconds, c.is_stale
+FROM c LEFT JOIN r USING (entity_id)
+"""
+
+
 def _entity_profile_sql() -> str:
     from chainlens.operators.activity import ENTITY_SUMMARY_SQL
 

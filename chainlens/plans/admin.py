@@ -10,6 +10,8 @@ from chainlens.operators import admin as op
 from chainlens.operators import catalogs as cat
 from chainlens.operators import dimension as dim
 from chainlens.operators import harvest
+from chainlens.operators import registry as reg
+from chainlens.operators.actions import latest_entities
 from chainlens.session import scratch_path
 from chainlens.sinks import facts
 from chainlens.sinks.partitions import write_partitions
@@ -53,15 +55,23 @@ def snapshot_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _views(t: Tables) -> dict[str, DataFrame]:
+    """What user SQL can read. Repeated deliveries and superseded rows are gone, so ``count(*)`` counts things once."""
     items, skills, nodes = cat.items_load(t.item_catalog), cat.skills_load(t.skill_catalog), cat.nodes_load(t.node_catalog)
     return {
-        "actions": t.log, "entities": t.entities, "items": items, "skills": skills, "nodes": nodes,
+        "actions": t.log.drop(facts.DATE), "raw_tx": reg.raw_tx_build(t.blocks, t.receipts, t.registry_probes),
+        "deployments": reg.deployment_history(t.registry_probes), "entities": latest_entities(t.entities),
+        "items": items, "skills": skills, "nodes": nodes,
         "entity_equipment": dim.equipment_view(t.entities, items).select(*dim.EQUIPMENT_VIEW_COLUMNS),
         "entity_skills": dim.skills_view(t.entities, skills),
         "entity_location": harvest.current_location(t.log, t.entities, nodes),
     }
 
 
+def sql_view_index(spark: SparkSession, root: str) -> DataFrame:
+    """The tables and views that :func:`adhoc_sql` offers, with their sizes."""
+    return op.sql_view_index(_views(Tables(spark, root)))
+
+
 def adhoc_sql(spark: SparkSession, root: str, text: str = SAMPLE_SQL, row_cap: int = 1000) -> DataFrame:
     return op.adhoc_sql(spark, _views(Tables(spark, root)), text, row_cap)
 

@@ -10,6 +10,7 @@ from chainlens.session import scratch_path
 from chainlens.sinks.versions import read_latest, write_version
 from chainlens.sources.tables import Tables
 
+AFFINITY_COLUMNS = ("affinities", "body_affinity", "hand_affinity")
 UPSERT_COLUMNS = ("entity_id", "name", "level", "xp", "base_health", "body", "first_seen_ts", "last_refreshed_ts")
 BUILD_PATCH_COLUMNS = ("entity_id", "skills", "equipment", "build_refreshed_ts", "last_refreshed_ts", "name")
 
@@ -65,6 +66,13 @@ def entity_build_patch(spark: SparkSession, root: str) -> DataFrame:
     return _store(spark, new, "entities").select(*BUILD_PATCH_COLUMNS)
 
 
+def dimension_patch(spark: SparkSession, root: str, columns: tuple[str, ...] = AFFINITY_COLUMNS) -> DataFrame:
+    """Take the affinities, or other columns, of all entities from their latest state read; leave the rest alone."""
+    t = Tables(spark, root)
+    new = op.dimension_patch(t.entities, op.fresh_entities(t.state_reads), columns)
+    return _store(spark, new, "entities").select("entity_id", "name", "level", *AFFINITY_COLUMNS, "last_refreshed_ts", "patched")
+
+
 def entity_refresh(spark: SparkSession, root: str, mode: str = "incremental") -> DataFrame:
     t = Tables(spark, root)
     skills, items = _effects(t)
@@ -75,8 +83,6 @@ def entity_refresh(spark: SparkSession, root: str, mode: str = "incremental") ->
     return _store(spark, dimension, "entities")
 
 
-
-
 def refresh_report(spark: SparkSession, root: str) -> DataFrame:
     """What an incremental and a full refresh have to read, and how many of those reads are good."""
     t = Tables(spark, root)

@@ -42,6 +42,13 @@ def resting_location(spark: SparkSession, root: str) -> DataFrame:
     return op.resting_location(_location(t), t.entities, t.account_reads, t.log)
 
 
+def roster_location(spark: SparkSession, root: str, roster: list[str] | None = None) -> DataFrame:
+    """Node and room of each entity in ``roster``, or of all entities."""
+    t = Tables(spark, root)
+    ids = None if roster is None else spark.createDataFrame([(e,) for e in roster], "entity_id string")
+    return op.roster_location(t.log, t.entities, t.account_reads, cat.nodes_load(t.node_catalog), ids)
+
+
 def liquidation_pairs(spark: SparkSession, root: str) -> DataFrame:
     return op.liquidation_pairs(Tables(spark, root).log)
 

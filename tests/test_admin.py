@@ -114,6 +114,36 @@ def test_adhoc_sql_cap_and_refusal(spark, sf001):
         op.adhoc_sql(spark, views, "SELECT 1", row_cap=10_001)
 
 
+@pytest.mark.parametrize("text", [
+    "SELECT id FROM actions) INSERT OVERWRITE DIRECTORY '{path}' USING parquet OPTIONS (a 'b'",
+    "SELECT TRANSFORM(id) USING 'tee {path}' AS (x string) FROM actions",
+    "SELECT * FROM (FROM actions MAP id USING 'tee {path}' AS x)",
+    "SELECT reflect('java.lang.System', 'setProperty', 'chainlens.trial', 'set')",
+    "SELECT `java_method` /* a */ ('java.lang.System', 'setProperty', 'chainlens.trial', 'set')",
+    "SELECT IDENTIFIER('ref' || 'lect')('java.lang.System', 'setProperty', 'chainlens.trial', 'set')",
+])
+def test_queries_cannot_write_or_start_anything(spark, tmp_path, text):
+    views = {"actions": spark.createDataFrame([("a",)], "id string")}
+    with pytest.raises(ValueError):
+        op.adhoc_sql(spark, views, text.format(path=tmp_path / "out")).collect()
+    assert not list(tmp_path.iterdir())
+    assert spark.sql("SELECT reflect('java.lang.System', 'getProperty', 'chainlens.trial', 'unset')").collect()[0][0] == "unset"
+
+
+def test_the_names_of_refused_functions_may_be_quoted(spark):
+    text = "SELECT transform(array(1), x -> x + 1)[0] AS n, 'reflect' AS name"
+    assert [tuple(r)[:2] for r in op.adhoc_sql(spark, {}, text).collect()] == [(2, "reflect")]
+
+
+def test_view_index_counts_what_a_query_counts(spark, table_root):
+    rows = {r.view_name: r for r in plans.sql_view_index(spark, table_root).collect()}
+    assert len(rows) == 10
+    for name, row in rows.items():
+        got = plans.adhoc_sql(spark, table_root, f"SELECT count(*) AS n FROM {name}").collect()[0].n
+        assert got == row.row_count and row.column_names
+    assert rows["actions"].row_count == Tables(spark, table_root).actions.select("id").distinct().count()
+
+
 def test_read_only_needs_nothing_but_the_sql_method(spark):
     session = SimpleNamespace(sql=spark.sql)
     for text in ("SELECT 'x;--y' AS a", "SELECT 'x;--y' AS a;", "SELECT 'x;--y' AS a; -- done", "WITH t AS (SELECT 'x;--y' AS a) SELECT * FROM t ORDER BY a"):

@@ -314,3 +314,13 @@ def test_build_yield_bands_add_up(spark, table_root):
         assert sum(pays, Decimal(0)) == sum((ended.get(e.entity_id, (0, Decimal(0)))[1] for e in valued), Decimal(0))
         for lower, upper in zip(bands, bands[1:]):
             assert lower.quartile < upper.quartile and lower.max_value < upper.min_value
+
+
+def test_roster_location(spark, table_root):
+    from chainlens.plans import harvest as plans
+
+    everyone = plans.roster_location(spark, table_root)
+    oracle.assert_same(everyone, table_root, op.ROSTER_LOCATION_SQL)
+    rows = {r.entity_id: r for r in everyone.collect()}
+    some = sorted(rows)[:5]
+    assert {r.entity_id: r for r in plans.roster_location(spark, table_root, [*some, some[0], "nobody"]).collect()} == {e: rows[e] for e in some}
