@@ -31,6 +31,7 @@ REMEMBERED_WORDS = 500_000
 
 #: Character classes. The letters that can follow an apostrophe in a contraction have their own.
 LETTER, DIGIT, OTHER, SPACE, BLANK, QUOTE, END, *_ = range(7)
+UNKNOWN = 255
 TAILS = {c: 7 + i for i, c in enumerate("stmdrvle")}
 WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 #: States: what the current word looks like so far.
@@ -41,9 +42,10 @@ HERE, BEFORE = 1, 2
 
 @cache
 def character_classes() -> np.ndarray:
-    """Class of every code point."""
-    kind = {"L": LETTER, "N": DIGIT}
-    table = np.array([kind.get(unicodedata.category(chr(c))[0], OTHER) for c in range(sys.maxunicode + 1)], np.uint8)
+    """Class of every code point, UNKNOWN for those that Python's Unicode tables don't assign."""
+    kind = {"L": LETTER, "N": DIGIT, "Cn": UNKNOWN}
+    categories = map(unicodedata.category, map(chr, range(sys.maxunicode + 1)))
+    table = np.array([kind.get(c, kind.get(c[0], OTHER)) for c in categories], np.uint8)
     table[WHITE_SPACE] = BLANK
     table[0x20], table[ord("'")] = SPACE, QUOTE
     for c, n in TAILS.items():
@@ -118,6 +120,17 @@ class TokenCounter:
         self.tokenizer = Tokenizer.from_str(spec)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.tokens: dict[str, int] = {}
+        self.classes = character_classes().copy()
+
+    def _classify(self, codes: np.ndarray) -> np.ndarray:
+        """Character classes of a stream. The tokenizer may know newer characters than Python does, so it is asked."""
+        found = self.classes[codes]
+        for code in np.unique(codes[found == UNKNOWN]).tolist():
+            joins = {kind: len(self.tokenizer.pre_tokenizer.pre_tokenize_str(f"{c}{chr(code)}{c}")) == 1
+                     for kind, c in ((LETTER, "x"), (DIGIT, "1"), (OTHER, "!"))}
+            self.classes[code] = next((kind for kind, joined in joins.items() if joined), BLANK)
+            found[codes == code] = self.classes[code]
+        return found
 
     def _emitted(self, words: list[str]) -> np.ndarray:
         if new := list({w for w in words if w not in self.tokens}):
@@ -143,7 +156,7 @@ class TokenCounter:
         for first, last in _streams(pieces):
             stream = "\n".join(pieces[first:last]) + "\n"
             ends = np.cumsum([len(p) + 1 for p in pieces[first:last]]) - 1
-            classes = character_classes()[np.frombuffer(stream.encode("utf-32-le"), np.uint32)]
+            classes = self._classify(np.frombuffer(stream.encode("utf-32-le"), np.uint32))
             classes[ends] = END
             starts = word_starts(classes)
             words = [stream[a:b] for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(stream)])]

@@ -30,6 +30,14 @@ def test_random_strings_of_awkward_pieces(counter):
     assert list(counter.count(texts)) == by_library(texts)
 
 
+def test_every_character_between_letters_digits_and_signs(counter):
+    """The tables of the tokenizer may be newer than Python's; planes that hold no characters are left out."""
+    codes = [c for c in (*range(0x34000), *range(0xE0000, 0xE0200), 0x10FFFF) if not 0xD800 <= c < 0xE000]
+    texts = [f"a{chr(c)}b1{chr(c)}2!{chr(c)}? {chr(c)}" for c in codes]
+    wrong = [hex(c) for c, got, want in zip(codes, counter.count(texts), by_library(texts)) if got != want]
+    assert not wrong
+
+
 def test_long_text_over_many_chunks(counter):
     rng = random.Random(4)
     text = "".join(rng.choices(["the ", "we're", "  \n", "x'll ", "9", "--", "über"], k=300_000))
