@@ -59,7 +59,3 @@ def pct_half_up(n: Column, total: Column) -> Column:
     """100·n/total rounded half up to two places, as decimal(5,2), with exact integer arithmetic."""
     hundredths = F.floor((n.cast("decimal(38,0)") * 20000 + total) / (total * 2))
     return (hundredths.cast("decimal(20,0)") / F.lit(100)).cast("decimal(5,2)")
-
-
-def chain_key(*extra: str) -> list[str]:
-    return ["block_number", "tx_index", "sub_index", *extra]

@@ -562,13 +562,16 @@ SELECT b.entity_id, e.name, e.owner_address, b.collects, b.stops, b.payout FROM
 def top_earners(actions: DataFrame, entities: DataFrame, as_of: str = LOG_AS_OF, days: int = 7, limit: int = 20) -> DataFrame:
     """Known entities' (name, owner) by collect and stop payout, counting rows without an amount."""
     rows = _window(actions, as_of, days, lo_inclusive=False, extra=F.col("action_type").isin(list(PAYOUT_TYPES)))
+    # summed per entity first, so that a busy entity sends one row per task to the join
+    per_entity = rows.groupBy("entity_id").agg(
+        F.count_if(F.col("action_type") == "harvest_collect").alias("collects"),
+        F.count_if(F.col("action_type") == "harvest_stop").alias("stops"),
+        F.sum(money(F.col("amount"))).alias("payout"),
+    )
     known = latest_entities(entities).select("entity_id", "name", "owner_address")
-    joined = rows.join(known, "entity_id", "inner")
     return (
-        joined.groupBy("name", "owner_address").agg(
-            F.count_if(F.col("action_type") == "harvest_collect").alias("collects"),
-            F.count_if(F.col("action_type") == "harvest_stop").alias("stops"),
-            F.sum(money(F.col("amount"))).cast(MONEY).alias("payout"),
+        per_entity.join(known, "entity_id", "inner").groupBy("name", "owner_address").agg(
+            F.sum("collects").alias("collects"), F.sum("stops").alias("stops"), F.sum("payout").cast(MONEY).alias("payout"),
         )
         .orderBy(F.desc_nulls_last("payout"), F.asc_nulls_last("name"), F.asc_nulls_last("owner_address")).limit(limit)
     )
@@ -589,12 +592,11 @@ GROUP BY e.name, e.owner_address ORDER BY payout DESC NULLS LAST, name ASC NULLS
 def liquidation_leaderboard(actions: DataFrame, entities: DataFrame, as_of: str = LOG_AS_OF, days: int = 7, limit: int = 20) -> DataFrame:
     """Killers (by name) ranked by liquidations and payout taken."""
     rows = _window(actions, as_of, days, lo_inclusive=False, extra=F.col("action_type") == "harvest_liquidate")
+    per_entity = rows.groupBy("entity_id").agg(F.count(F.lit(1)).alias("hits"), F.sum(money(F.col("amount"))).alias("taken"))
     known = latest_entities(entities).select("entity_id", "name")
     return (
-        rows.join(known, "entity_id", "inner")
-        .groupBy("name").agg(
-            F.count(F.lit(1)).alias("hits"),
-            F.coalesce(F.sum(money(F.col("amount"))), F.lit(0)).cast(MONEY).alias("taken"),
+        per_entity.join(known, "entity_id", "inner").groupBy("name").agg(
+            F.sum("hits").alias("hits"), F.coalesce(F.sum("taken"), F.lit(0)).cast(MONEY).alias("taken"),
         )
         .orderBy(F.desc("hits"), F.desc("taken"), F.asc_nulls_last("name")).limit(limit)
     )

@@ -165,11 +165,11 @@ def payout_reconcile(actions: DataFrame, entities: DataFrame, account_reads: Dat
     owners = latest_entities(entities).select("entity_id", "account_id").filter(
         F.col("account_id").isNotNull() & (F.col("account_id") != "0")
     )
-    rows = pay.join(owners, "entity_id", "inner").join(nets, "id", "left")
-    per_tx = rows.groupBy("tx_hash", "block_number", "account_id").agg(
-        F.sum(money(F.col("amount"))).cast(MONEY).alias("gross"),
-        F.sum(F.coalesce(F.col("_net"), money(F.col("amount")))).cast(MONEY).alias("net"),
-    )
+    # summed per transaction and entity first, so that a busy entity is no hot key of the join with its owner
+    per_entity = pay.join(nets, "id", "left").groupBy("tx_hash", "block_number", "entity_id").agg(
+        F.sum(money(F.col("amount"))).alias("gross"), F.sum(F.coalesce(F.col("_net"), money(F.col("amount")))).alias("net"))
+    per_tx = per_entity.join(owners, "entity_id", "inner").groupBy("tx_hash", "block_number", "account_id").agg(
+        F.sum("gross").cast(MONEY).alias("gross"), F.sum("net").cast(MONEY).alias("net"))
     bal = account_reads.groupBy("account_id", "block_number").agg(F.max("balance").alias("balance"))
     now = bal.select("account_id", "block_number", F.col("balance").alias("_after"))
     before = bal.select("account_id", (F.col("block_number") + 1).alias("block_number"), F.col("balance").alias("_before"))

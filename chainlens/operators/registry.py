@@ -239,10 +239,6 @@ FROM t JOIN k ON lower(t.to_addr) = k.address WHERE regexp_matches(to_addr, '^0x
 """
 
 
-def matched_tx(blocks: DataFrame, probes: DataFrame) -> DataFrame:
-    return contract_match(blocks, probes)
-
-
 def receipt_enrich(matched: DataFrame, receipts: DataFrame) -> DataFrame:
     """Receipt status and gas on matched transactions; no receipt means status 1, gas NULL."""
     r = distinct_receipts(receipts).select(
