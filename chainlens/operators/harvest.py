@@ -422,11 +422,8 @@ GROUP BY 1, 2
 LIQUIDATION_MATRIX_SQL = _liquidation_matrix_sql()
 
 
-def harvest_stays(actions: DataFrame) -> DataFrame:
-    """Stays per entity: each start, its collects, payout, and how and when it ended.
-
-    A start without an entity begins no stay, but it ends the one before it under its harvest id.
-    """
+def stays_in_order(actions: DataFrame) -> DataFrame:
+    """The rows of :func:`harvest_stays` with the chain position of each start."""
     rows = _with_bucket(stored_actions(actions, F.col("action_type").startswith("harvest_")))
     begun = rows.filter((F.col("action_type") == "harvest_start") & F.col("harvest_id").isNotNull()).withColumns(
         {"_key": F.col("harvest_id"), "start_id": F.when(F.col("entity_id").isNotNull(), F.col("id"))})
@@ -455,17 +452,25 @@ def harvest_stays(actions: DataFrame) -> DataFrame:
         F.coalesce(F.col("_collect_pay"), F.lit(0)) + F.coalesce(end_pay, F.lit(0))
     )
     return starts.select(
-        "start_id", "entity_id", "node_id", F.col("block_timestamp").alias("started_at")
+        "start_id", "entity_id", "node_id", F.col("block_timestamp").alias("started_at"), *chain_order()[:3]
     ).join(per, "start_id", "left").select(
         "start_id", "entity_id", "node_id", "started_at",
         F.coalesce(F.col("collects"), F.lit(0)).cast("bigint").alias("collects"),
         payout.cast(MONEY).alias("payout"),
         F.when(F.col("_end.action_type") == "harvest_stop", "stop")
         .when(F.col("_end.action_type") == "harvest_liquidate", "liquidated").alias("end_kind"),
-        F.col("_end.block_timestamp").alias("ended_at"),
+        F.col("_end.block_timestamp").alias("ended_at"), *chain_order()[:3],
     )
 
 
+def harvest_stays(actions: DataFrame) -> DataFrame:
+    """Stays per entity: each start, its collects, payout, and how and when it ended.
+
+    A start without an entity begins no stay, but it ends the one before it under its harvest id.
+    """
+    return stays_in_order(actions).drop(*chain_order()[:3])
+
+
 def node_stay_stats(stays: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per node: stays, how many ended and how, typical stay length, and payout per hour of stay.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chainlens.operators import activity
 from chainlens.operators import decode as dec
-from chainlens.operators import ingest
+from chainlens.operators import gaps, gas, ingest
 from chainlens.operators import payouts as pay
 from chainlens.operators import registry as reg
 from chainlens.operators.repair import REPAIRED_COLUMNS, repair_log
@@ -144,3 +144,13 @@ def log_repair(spark: SparkSession, root: str) -> DataFrame:
 def payout_reconcile(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return pay.payout_reconcile(t.log, t.entities, t.account_reads)
+
+
+def fetch_worklist(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return gaps.fetch_worklist(t.blocks, t.receipts, t.receipt_refetches, t.registry_probes, t.log)
+
+
+def gas_efficiency(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return gas.gas_efficiency(t.log, t.receipts, t.entities, WORLD_ADDRESS)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chainlens.operators import accounts
 from chainlens.operators import catalogs as cat
 from chainlens.operators import entities as op
 from chainlens.session import scratch_path
@@ -95,3 +96,9 @@ def entity_history(spark: SparkSession, root: str) -> DataFrame:
     """When each entity changed its name, owner account or level."""
     t = Tables(spark, root)
     return op.entity_history(t.entities, t.state_reads)
+
+
+def account_directory(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store the account table."""
+    t = Tables(spark, root)
+    return _store(spark, accounts.account_directory(t.log, t.entities, t.account_reads), "accounts")

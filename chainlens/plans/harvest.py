@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chainlens.operators import catalogs as cat
 from chainlens.operators import harvest as op
+from chainlens.operators import nodes
 from chainlens.session import cut_lineage
 from chainlens.sinks import facts
 from chainlens.sources.tables import Tables
@@ -79,6 +80,15 @@ def node_stay_stats(spark: SparkSession, root: str) -> DataFrame:
     return op.node_stay_stats(op.harvest_stays(Tables(spark, root).log))
 
 
+def predator_scan(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return nodes.predator_scan(t.log, t.entities, cat.nodes_load(t.node_catalog))
+
+
+def node_rotation(spark: SparkSession, root: str) -> DataFrame:
+    return nodes.node_rotation(Tables(spark, root).log)
+
+
 def metadata_promote(spark: SparkSession, root: str) -> DataFrame:
     return op.metadata_promote(Tables(spark, root).log)
 
