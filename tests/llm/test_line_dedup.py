@@ -3,19 +3,15 @@
 import random
 from collections import defaultdict
 
-from chainlens.llm.line_dedup import TOGETHER, _masks, _minima, fuzzy_lines
+from chainlens.llm import line_dedup
+from chainlens.llm.line_dedup import fuzzy_lines
 
 SCHEMA = "doc_id long, text string, kept string"
 
 
-def shingles(line, size):
-    return {line[i:i + size] for i in range(max(1, len(line) - size + 1))}
-
-
 def similar(a, b):
-    sizes = (8, 4) if max(len(a), len(b)) <= 80 else (8,)
-    pairs = [(shingles(a, n), shingles(b, n)) for n in sizes]
-    return any(len(x & y) >= 0.8 * len(x | y) for x, y in pairs)
+    x, y = ({line[i:i + 8] for i in range(max(1, len(line) - 7))} for line in (a, b))
+    return 10 * len(x & y) >= 6 * len(x | y)
 
 
 def test_matches_all_pairs(spark):
@@ -62,11 +58,19 @@ def test_one_changed_character_links_short_lines(spark):
     assert {(r.doc_id, r.line_no) for r in out if r.kept} == {(i, 0) for i in range(62)}
 
 
-def test_minima_of_one_hash_come_from_both_signs(spark):
-    rng = random.Random(5)
-    hashes = spark.createDataFrame([(rng.getrandbits(64) - 2**63,) for _ in range(50)], "h long")
-    found = hashes.agg(*_minima()).first()
-    assert {(found[i] ^ _masks()[i]) < 0 for i in range(TOGETHER)} == {True, False}
+def test_lines_unlike_the_first_of_their_band_still_meet(spark, monkeypatch):
+    """One band holds all lines; its first line is like one other, and blocks hold a few lines each."""
+    monkeypatch.setattr(line_dedup, "BLOCK", 300)
+    rng = random.Random(8)
+    lines = []
+    for _ in range(40):
+        line = "".join(rng.choice("abcdefghijklmnop ") for _ in range(60))
+        lines += [line, f"{line[:45]}7{line[46:]}"]
+    texts = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(lines)], "id long, line string, chars int")
+    tied = spark.createDataFrame([(5, i, 0) for i in range(1, 80)], "band long, key long, first long")
+    known = spark.createDataFrame([(1, 0), (0, 0)], "node long, component long")
+    found = line_dedup._with_all_lines(tied, known, texts, 0.6).collect()
+    assert {(min(r), max(r)) for r in found} == {(i, i + 1) for i in range(2, 80, 2)}
 
 
 def test_empty_table(spark):
