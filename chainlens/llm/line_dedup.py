@@ -190,8 +190,8 @@ def _similar_lines(lines: DataFrame, threshold: float) -> DataFrame:
                   .select("band", "key").mapInArrow(_tied, "band long, key long, first long"), "shared-bands")
     suspects = tied.select(F.explode(F.array("key", "first")).alias("id")).distinct()
     texts = stored(lines.join(suspects, F.col("key") == F.col("id")).dropDuplicates(["id"]).select("id", "line", F.length("line").alias("chars")), "candidate-lines")
-    linked = stored(_with_first_lines(tied, texts, threshold), "first-links")
-    return linked.union(_with_all_lines(tied, stored(connected_components(linked), "first-components"), texts, threshold))
+    linked = stored(connected_components(_with_first_lines(tied, texts, threshold)), "first-components")
+    return linked.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_with_all_lines(tied, linked, texts, threshold))
 
 
 def fuzzy_lines(docs: DataFrame, threshold: float = 0.6) -> DataFrame:
