@@ -205,3 +205,10 @@ def test_a_busy_day_is_written_by_many_tasks(spark):
         spark.conf.set(key, before)
     assert sum(sizes) == 2000
     assert sum(1 for n in sizes if n) > 1
+
+
+def test_stored_rows_are_shuffled_once_and_sorted_after_it(spark):
+    rows = spark.range(10).select(F.col("id").cast("string"), F.lit(1).alias("inserted_at"), F.lit("2026-09-20").cast("date").alias(facts.DATE))
+    plan = facts.spread_by_date(facts.first_delivery(rows))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Sort [" not in plan.split("Exchange hashpartitioning")[1]
