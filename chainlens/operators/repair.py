@@ -13,19 +13,22 @@ from pyspark.sql import functions as F
 from chainlens.operators.actions import stored_actions
 from chainlens.operators.decode import fill_start_keys
 from chainlens.operators.harvest import harvest_key_map, promoted_harvest_id, stitch_entities
-from chainlens.operators.payouts import attach_drains, drain_detect
+from chainlens.operators.payouts import PAYOUT_TYPES, attach_drains, drain_detect
 
 REPAIRED_COLUMNS = ("harvest_id", "entity_id", "amount")
 
 
-def repair_log(actions: DataFrame, receipts: DataFrame, world: str) -> DataFrame:
+def repair_log(actions: DataFrame, receipts: DataFrame, world: str, only_gaps: bool = False) -> DataFrame:
     """Every stored action once, its gaps filled; ``repaired`` names the columns filled in each row.
 
+    With ``only_gaps``, actions that have nothing to fill are left out before any of them is shuffled.
+
     Starts get the harvest id that follows from their entity; stops, collects and liquidations the one in
     their metadata. Stops and collects get the entity of their harvest id. Payouts come from the
     drains in ``receipts``; where there is none, the amount stays null and never becomes 0.
     """
-    rows = stored_actions(actions).withColumns({f"_old_{c}": F.col(c) for c in REPAIRED_COLUMNS})
+    gaps = F.col("action_type").isin("harvest_start", *PAYOUT_TYPES) & F.greatest(*[F.col(c).isNull() for c in REPAIRED_COLUMNS])
+    rows = stored_actions(actions, gaps if only_gaps else None).withColumns({f"_old_{c}": F.col(c) for c in REPAIRED_COLUMNS})
     rows = fill_start_keys(rows.withColumn("harvest_id", promoted_harvest_id()))
     rows = stitch_entities(rows, harvest_key_map(actions)).drop("stitched")
     rows = attach_drains(rows, drain_detect(receipts, world)).drop("patched")

@@ -90,6 +90,14 @@ def test_repair_fills_only_gaps_and_finds_a_fixed_point(spark, hashed):
     assert {r.id: (r.harvest_id, r.entity_id, r.amount, r.repaired) for r in twice.collect()} == {k: (*v[:3], []) for k, v in got.items()}
 
 
+def test_repair_can_leave_out_actions_without_gaps(spark, hashed):
+    every = repair_log(gaps(spark, hashed), drained(spark, hashed), WORLD_ADDRESS)
+    some = repair_log(gaps(spark, hashed), drained(spark, hashed), WORLD_ADDRESS, only_gaps=True).collect()
+    assert {r.id for r in some} == {"start", "odd start", "stop", "orphan", "kill"}
+    repaired = {r.id: r for r in every.collect() if r.repaired}
+    assert {r.id: r for r in some if r.repaired} == repaired
+
+
 def test_the_stored_log_is_repaired_once(spark, hashed):
     base = facts.store_actions(spark, gaps(spark, hashed), "test-repair")
     filled, counts = repair_store(spark, base, drained(spark, hashed))
