@@ -94,8 +94,8 @@ def test_repair_can_leave_out_actions_without_gaps(spark, hashed):
     every = repair_log(gaps(spark, hashed), drained(spark, hashed), WORLD_ADDRESS)
     some = repair_log(gaps(spark, hashed), drained(spark, hashed), WORLD_ADDRESS, only_gaps=True).collect()
     assert {r.id for r in some} == {"start", "odd start", "stop", "orphan", "kill"}
-    repaired = {r.id: r for r in every.collect() if r.repaired}
-    assert {r.id: r for r in some if r.repaired} == repaired
+    repaired = {r.id: r.asDict() for r in every.collect() if r.repaired}
+    assert {r.id: r.asDict() for r in some if r.repaired} == repaired
 
 
 def test_the_stored_log_is_repaired_once(spark, hashed):
