@@ -212,3 +212,14 @@ def test_stored_rows_are_shuffled_once_and_sorted_after_it(spark):
     plan = facts.spread_by_date(facts.first_delivery(rows))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert "Sort [" not in plan.split("Exchange hashpartitioning")[1]
+
+
+def test_a_landed_log_is_stored_without_moving_rows_that_came_once(spark):
+    days = [_actions(spark, [(f"{day}-{i}", day, 1) for i in range(5)]).coalesce(1) for day in range(3)]
+    copies = _actions(spark, [("0-3", 0, 0), ("0-4", 0, 7), ("0-4", 0, 7)]).coalesce(1)
+    base = facts.store_actions(spark, days[0].union(days[1]).union(days[2]).union(copies), "test-landed")
+    stored = facts.read_facts(spark, base).withColumn("task", F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1))
+    rows = stored.collect()
+    assert {r.id: r.inserted_at.minute for r in rows} == {f"{day}-{i}": 1 for day in range(3) for i in range(5)} | {"0-3": 0}
+    assert len(rows) == 15
+    assert len({r.task for r in rows if r.id in ("0-0", "1-0", "2-0")}) == 3  # each day landed in a partition of its own
