@@ -291,6 +291,22 @@ def test_stitching_a_store_twice_changes_nothing(spark):
     assert facts.update_facts(spark, base, again, ["entity_id"]) == {"rows_updated": 0, "dates_rewritten": 0, "dates": []}
 
 
+def test_an_update_leaves_rows_alone_that_it_is_not_for(spark):
+    from chainlens.sinks import facts
+
+    # Made-up log: a stop that lacks its entity, a stop that has one, and a start, all on one day.
+    acts = make_actions(spark, [
+        ("a:0", 1, 30, "harvest_stop", None, None, "1", "h7", None),
+        ("b:0", 2, 20, "harvest_stop", "8", None, "2", "h8", None),
+        ("c:0", 3, 10, "harvest_start", None, "3", None, "h9", None),
+    ])
+    base = facts.store_actions(spark, acts, "test-update-among")
+    new = spark.createDataFrame([("a:0", "7"), ("b:0", "7"), ("c:0", "7")], "id string, entity_id string")
+    assert facts.update_facts(spark, base, new, ["entity_id"], among=op.lacks_entity())["rows_updated"] == 1
+    assert sorted((r.id, r.entity_id, r.harvest_id) for r in facts.read_facts(spark, base).collect()) == [
+        ("a:0", "7", "h7"), ("b:0", "8", "h8"), ("c:0", None, "h9")]
+
+
 def test_build_yield_bands_add_up(spark, table_root):
     from decimal import Decimal
 
