@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 import oracle
+from chainlens.functions.common import ts
 from chainlens.operators import catalogs as cat
 from chainlens.operators import harvest as op
 from chainlens.operators.asof import latest_before
@@ -340,3 +342,17 @@ def test_roster_location(spark, table_root):
     rows = {r.entity_id: r for r in everyone.collect()}
     some = sorted(rows)[:5]
     assert {r.entity_id: r for r in plans.roster_location(spark, table_root, [*some, some[0], "nobody"]).collect()} == {e: rows[e] for e in some}
+
+
+def test_long_ids_are_not_shuffle_keys(spark, sf001):
+    """Stays are matched and put together by short fingerprints."""
+    stays = op.harvest_stays(Tables(spark, sf001).log)
+    keys = set(re.findall(r"hashpartitioning\((\w+)#", stays._jdf.queryExecution().executedPlan().toString()))
+    assert keys and "start_id" not in keys
+
+
+def test_picked_liquidations_keep_their_victims(spark, table_root):
+    actions = Tables(spark, table_root).actions
+    picked = F.col("block_timestamp") > ts("2026-09-20 00:00:00")
+    want = sorted(map(repr, op.liquidation_pairs(actions).where(picked).collect()))
+    assert want == sorted(map(repr, op.liquidation_pairs(actions, picked).collect()))
