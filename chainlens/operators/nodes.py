@@ -16,7 +16,8 @@ def predator_scan(actions: DataFrame, entities: DataFrame, nodes: DataFrame, as_
                   node: str | None = None) -> DataFrame:
     """Who liquidated on each node (or on ``node``) in the last ``hours``, how much they took, and whether they are still there."""
     recent = (F.col("block_timestamp") > hours_before(as_of, hours)) & (F.col("block_timestamp") <= ts(as_of))
-    pairs = liquidation_pairs(actions).where(recent if node is None else recent & (F.col("node_id") == node))
+    pairs = liquidation_pairs(actions, recent)
+    pairs = pairs if node is None else pairs.where(F.col("node_id") == node)
     # distinct victims come from a first aggregation, so that a busy hunter sends few rows
     found = pairs.groupBy("node_id", "attacker_entity_id", "victim_entity_id").agg(
         F.count(F.lit(1)).alias("hits"), F.sum(money(F.col("amount"))).alias("taken"), F.max("block_timestamp").alias("last_hit_ts"),
