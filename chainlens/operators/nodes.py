@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainlens.functions.common import MONEY, hours_before, micros_between, money, ts
+from chainlens.functions.common import MONEY, fingerprint, hours_before, micros_between, money, ts
 from chainlens.operators.asof import latest_before, time_bucket
 from chainlens.operators.harvest import (
     CURRENT_LOCATION_SQL, HARVEST_STAYS_SQL, LIQUIDATION_PAIRS_SQL, LOG_AS_OF, current_location, liquidation_pairs, stays_in_order,
@@ -63,19 +63,20 @@ def node_rotation(actions: DataFrame, top: int = 20) -> DataFrame:
     ``top_rotations`` and ``top_entities`` cover the ``top`` entities with the greatest payout per time of
     ended stays, among those with two stays or more.
     """
-    stays = stays_in_order(actions).withColumn("_bucket", time_bucket("started_at"))
+    stays = stays_in_order(actions).withColumns({"_bucket": time_bucket("started_at"), "_entity": fingerprint(F.col("entity_id"))})
     # as a candidate, a stay comes just after itself, so that none is its own predecessor
     place = F.col("sub_index") * 2
-    moves = latest_before(stays.withColumn("_place", place), stays.withColumn("_place", place + 1), "entity_id",
-                          ["block_number", "tx_index", "_place"], ["node_id", "start_id"]).where("match is not null").groupBy(
-        "entity_id", F.col("match.node_id").alias("from_node_id"), F.col("node_id").alias("to_node_id")).agg(F.count(F.lit(1)).alias("n"))
-    ended = stays.where("ended_at is not null").groupBy("entity_id").agg(
-        F.coalesce(F.sum("payout"), F.lit(0)).alias("_pay"), F.sum(micros_between(F.col("started_at"), F.col("ended_at"))).alias("_time"))
+    visits = stays.select("_entity", "_bucket", "block_number", "tx_index", "sub_index", "node_id")
+    moves = latest_before(visits.withColumn("_place", place).drop("sub_index"), visits.withColumn("_place", place + 1), "_entity",
+                          ["block_number", "tx_index", "_place"], ["node_id"]).where("match is not null").groupBy(
+        "_entity", F.col("match.node_id").alias("from_node_id"), F.col("node_id").alias("to_node_id")).agg(F.count(F.lit(1)).alias("n"))
+    ended = stays.where("ended_at is not null").groupBy("_entity").agg(
+        F.min("entity_id").alias("entity_id"), F.coalesce(F.sum("payout"), F.lit(0)).alias("_pay"), F.sum(micros_between(F.col("started_at"), F.col("ended_at"))).alias("_time"))
     rate = F.col("_pay").cast("double") / F.col("_time")
-    best = moves.select("entity_id").distinct().join(ended.where("_time > 0"), "entity_id").orderBy(
-        rate.desc(), "entity_id").limit(top).select("entity_id", F.lit(True).alias("_top"))
+    best = moves.select("_entity").distinct().join(ended.where("_time > 0"), "_entity").orderBy(
+        rate.desc(), "entity_id").limit(top).select("_entity", F.lit(True).alias("_top"))
     is_top = F.col("_top").isNotNull()
-    return moves.join(best, "entity_id", "left").groupBy("from_node_id", "to_node_id").agg(
+    return moves.join(best, "_entity", "left").groupBy("from_node_id", "to_node_id").agg(
         F.sum("n").alias("rotations"), F.count(F.lit(1)).alias("entities"),
         F.coalesce(F.sum(F.when(is_top, F.col("n"))), F.lit(0)).alias("top_rotations"), F.count_if(is_top).alias("top_entities"))
 
