@@ -12,13 +12,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from chainlens.llm import language_model
 from chainlens.llm.language_model import EliasFano, SpellingModel, Trie, score_texts
 
 
 @pytest.mark.parametrize("values", [[], [0], [5], [0, 0, 0, 7], list(range(300)), sorted(random.Random(1).choices(range(10**6), k=5000))])
 def test_elias_fano_round_trip(values):
     coded = EliasFano(np.array(values, np.int64))
-    assert coded[np.arange(len(values))].tolist() == values
+    assert coded[np.arange(len(values))].tolist() == values and coded.decoded().tolist() == values
 
 
 def test_spellings_share_one_unit_of_probability(spark):
@@ -38,6 +39,25 @@ def test_trie_keeps_every_ngram(spark):
         assert level.size == len(want) and level.count.values.tolist() == [want[g] for g in sorted(want)]
 
 
+def test_ngrams_that_go_on_in_the_next_range(spark, monkeypatch):
+    """Ranges of about 50 n-grams, while one word begins half of them and one pair a quarter."""
+    monkeypatch.setattr(language_model, "_RANGE", 50)
+    monkeypatch.setattr(language_model, "_BLOCK", 64)
+    rng = random.Random(5)
+    texts = [(7 if i % 2 else rng.randrange(300), 7 if i % 4 == 1 else rng.randrange(300), rng.randrange(70_000)) for i in range(3000)] + [(7, 7, 7)] * 70
+    trie = Trie(spark.createDataFrame(pa.table(dict(zip(("g0", "g1", "g2"), map(pa.array, zip(*texts)))))), 3, "test-ranges")
+    below = None
+    for n, level in reversed([*enumerate(trie.levels, 1)]):
+        want = Counter(tuple(t[:n]) for t in texts)
+        grams, times = sorted(want), Counter(want.values())
+        assert level.count.values.tolist() == [want[g] for g in grams] and level.last.values.tolist() == [g[-1] for g in grams]
+        assert level.discount == (times[1] + 1) / (times[1] + 2 * times[2] + 2)
+        if below:
+            first, end = level.children(np.arange(len(grams)))
+            assert [below[a][:n] for a in first] == grams and [*end[:-1], len(below)] == [*first[1:], end[-1]]
+        below = grams
+
+
 def test_words_depend_on_those_before_them(spark):
     rows = [(i, "the old cat sat on a red mat") for i in range(30)] + [(100, "the old cat sat on a red mat"), (101, "mat a cat on the red sat old")]
     out = {r.doc_id: r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 100).collect()}
