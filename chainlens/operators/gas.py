gas_efficiency: look up only the actions with gaps

Symptom: the traffic of gas_efficiency grew with the whole action log, because the repair before it shuffled every action.
Evidence: two joins of the repair sent all 780,000 actions, though 243,196 had a gap; counting a transaction's actions ran a repair join again.
Fix: complete actions now pass the repair without a shuffle, and actions are counted on the stored log.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 786 -> 568 s, shuffle 4.02 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 3.33 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 439 -> 439 MB; at 6 GB of input CPU 3380 -> 1873 s, shuffle 24.52 -> 14.21 GB, spill 0.00 -> 0.00 GB, read 19.05 -> 20.01 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 795 -> 795 MB; with hot keys, at 1 GB of input CPU 830 -> 754 s, shuffle 4.02 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 3.33 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 439 -> 439 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.functions.common import MONEY, money
+from chainlens.operators.actions import stored_actions
 from chainlens.operators.payouts import PAYOUT_TYPES
 from chainlens.operators.repair import repair_log
 
@@ -21,7 +22,7 @@ def gas_efficiency(actions: DataFrame, receipts: DataFrame, entities: DataFrame,
     """
     log = repair_log(actions, receipts, world)
     spent = receipts.where("gasUsed > 0").groupBy(F.col("transactionHash").alias("tx_hash")).agg(F.max("gasUsed").alias("_gas"))
-    share = log.groupBy("tx_hash").agg(F.count(F.lit(1)).alias("_n")).join(spent, "tx_hash").select(
+    share = stored_actions(actions).groupBy("tx_hash").agg(F.count(F.lit(1)).alias("_n")).join(spent, "tx_hash").select(
         "tx_hash", (F.col("_gas") / F.col("_n")).alias("_share"))
     pay = F.when(F.col("action_type").isin(*PAYOUT_TYPES), F.col("amount"))
     per_entity = log.where("entity_id is not null").select("entity_id", "tx_hash", money(pay).alias("_pay")).join(share, "tx_hash").groupBy(

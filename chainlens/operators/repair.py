@@ -7,7 +7,7 @@ comes out of a second repair unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.operators.actions import stored_actions
@@ -18,19 +18,30 @@ from chainlens.operators.payouts import PAYOUT_TYPES, attach_drains, drain_detec
 REPAIRED_COLUMNS = ("harvest_id", "entity_id", "amount")
 
 
+def has_gap() -> Column:
+    """Rows that a repair may fill: starts without a harvest id, and payouts that lack any of the three values."""
+    kind, missing = F.col("action_type"), {c: F.col(c).isNull() for c in REPAIRED_COLUMNS}
+    start = (kind == "harvest_start") & missing["harvest_id"] & ~missing["entity_id"]
+    return F.coalesce(start | kind.isin(*PAYOUT_TYPES) & F.greatest(*missing.values()), F.lit(False))
+
+
 def repair_log(actions: DataFrame, receipts: DataFrame, world: str, only_gaps: bool = False) -> DataFrame:
     """Every stored action once, its gaps filled; ``repaired`` names the columns filled in each row.
 
-    With ``only_gaps``, actions that have nothing to fill are left out before any of them is shuffled.
+    Only actions with a gap are looked up and shuffled. All others pass as they are, or are left out
+    with ``only_gaps``.
 
     Starts get the harvest id that follows from their entity; stops, collects and liquidations the one in
     their metadata. Stops and collects get the entity of their harvest id. Payouts come from the
     drains in ``receipts``; where there is none, the amount stays null and never becomes 0.
     """
-    gaps = F.col("action_type").isin("harvest_start", *PAYOUT_TYPES) & F.greatest(*[F.col(c).isNull() for c in REPAIRED_COLUMNS])
-    rows = stored_actions(actions, gaps if only_gaps else None).withColumns({f"_old_{c}": F.col(c) for c in REPAIRED_COLUMNS})
+    log = stored_actions(actions, has_gap() if only_gaps else None)
+    rows = log.where(has_gap()).withColumns({f"_old_{c}": F.col(c) for c in REPAIRED_COLUMNS})
     rows = fill_start_keys(rows.withColumn("harvest_id", promoted_harvest_id()))
     rows = stitch_entities(rows, harvest_key_map(actions)).drop("stitched")
     rows = attach_drains(rows, drain_detect(receipts, world)).drop("patched")
     filled = [F.when(F.col(f"_old_{c}").isNull() & F.col(c).isNotNull(), c) for c in REPAIRED_COLUMNS]
-    return rows.withColumn("repaired", F.array_compact(F.array(*filled))).drop(*[f"_old_{c}" for c in REPAIRED_COLUMNS])
+    rows = rows.withColumn("repaired", F.array_compact(F.array(*filled))).drop(*[f"_old_{c}" for c in REPAIRED_COLUMNS])
+    if only_gaps:
+        return rows
+    return rows.unionByName(log.where(~has_gap()).withColumn("repaired", F.array().cast("array<string>")))

@@ -98,6 +98,16 @@ def test_repair_can_leave_out_actions_without_gaps(spark, hashed):
     assert {r.id: r.asDict() for r in some if r.repaired} == repaired
 
 
+def test_actions_without_gaps_are_not_shuffled_for_the_repair(spark, hashed):
+    rows = gaps(spark, hashed).unionByName(actions(spark, {"id": "no type"}, {"id": "known", "action_type": "harvest_start", "harvest_id": "2", "entity_id": "5"}))
+    log = facts.read_facts(spark, facts.store_actions(spark, rows, "test-repair"))
+    repaired = repair_log(log, drained(spark, hashed), WORLD_ADDRESS)
+    with_gaps, complete = (repaired._jdf.queryExecution().executedPlan().initialPlan().children().apply(i).toString() for i in (0, 1))
+    assert "Join" in with_gaps and "Join" not in complete and "Exchange" not in complete
+    assert sorted(r.id for r in repaired.collect()) == sorted({r.id for r in rows.collect()})
+    assert {r.id for r in repaired.collect() if r.repaired} == {"start", "stop", "kill"}
+
+
 def test_the_stored_log_is_repaired_once(spark, hashed):
     base = facts.store_actions(spark, gaps(spark, hashed), "test-repair")
     filled, counts = repair_store(spark, base, drained(spark, hashed))
