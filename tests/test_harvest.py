@@ -164,6 +164,24 @@ def test_harvest_key_vector(spark):
     assert got == {"99": "3152713718116068291850846292363592282784675493090322616117034406623212915688"}
 
 
+def test_keys_are_hashed_from_one_scan_of_distinct_entities(spark, tmp_path):
+    # Made-up log: repeated entities, ids that are no uint256, and rows without an entity, type or key.
+    big = str(2**256)
+    acts = make_actions(spark, [
+        ("a:0", 1, 10, "feed", "99", None, None, None, None), ("a:0", 1, 10, "feed", "99", None, None, None, None),
+        ("b:0", 2, 10, "harvest_start", "99", None, None, "h1", None), ("c:0", 3, 10, "harvest_start", "odd", None, None, "h2", None),
+        ("d:0", 4, 10, "harvest_stop", "odd", None, None, "h3", None), ("e:0", 5, 10, "harvest_start", None, None, None, "h4", None),
+        ("f:0", 6, 10, None, big, None, None, "h5", None), ("g:0", 7, 10, "harvest_start", "odd", None, None, None, None),
+    ])
+    acts.write.parquet(f"{tmp_path}/log")
+    keys = op.resolve_keys(op.harvest_key_map(spark.read.parquet(f"{tmp_path}/log"))).where("harvest_id is not null")
+    plan = keys._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Exchange" in plan[plan.rindex("ArrowEvalPython"):]
+    hashed = "3152713718116068291850846292363592282784675493090322616117034406623212915688"
+    assert sorted(map(tuple, op.harvest_key_map(acts).collect())) == [(hashed, "99"), ("h1", "99"), ("h2", "odd")]
+    assert op.harvest_key_map(acts.limit(0)).collect() == []
+
+
 def _stored(t):
     rows = {}
     for r in t.actions.collect():
@@ -356,3 +374,21 @@ def test_picked_liquidations_keep_their_victims(spark, table_root):
     picked = F.col("block_timestamp") > ts("2026-09-20 00:00:00")
     want = sorted(map(repr, op.liquidation_pairs(actions).where(picked).collect()))
     assert want == sorted(map(repr, op.liquidation_pairs(actions, picked).collect()))
+
+
+def test_an_update_read_from_the_table_needs_no_lookup(spark):
+    from chainlens.sinks import facts
+
+    # Made-up log: two stops that lack their entity, and one row without an id.
+    acts = make_actions(spark, [
+        ("a:0", 1, 200_000, "harvest_stop", None, None, "1", "h7", None), ("b:0", 2, 20, "harvest_stop", None, None, "2", "h8", None),
+        ("none:0", 3, 10, "harvest_stop", None, None, "3", "h9", None),
+    ]).withColumn("id", F.nullif("id", F.lit("none:0")))
+    reports, tables = [], []
+    for known in (False, True):
+        base = facts.store_actions(spark, acts, "test-update-stored")
+        new = facts.read_facts(spark, base).where("amount <> 2").select("id", facts.DATE, F.lit("7").alias("entity_id"))
+        reports.append(facts.update_facts(spark, base, new, ["entity_id"], all_stored=known))
+        tables.append(sorted((r.amount, r.entity_id) for r in facts.read_facts(spark, base).collect()))
+    assert reports[0] == reports[1] and reports[0]["rows_updated"] == 1
+    assert tables[0] == tables[1] == [("1", "7"), ("2", None), ("3", None)]
